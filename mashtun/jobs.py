@@ -8,10 +8,22 @@ returns a DataFrame; relational jobs stay lazy until the caller acts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mashtun.plans import analytics
+from mashtun.operators import keyed
+from mashtun.operators.keyed import KeyedTableSpec
+from mashtun.plans import analytics, keyed_tables, searches
+from mashtun.plans.searches import Search
 from mashtun.sources import tables
+from mashtun.sources.storage import output_root
+
+
+def keyed_table_path(root: str, spec: KeyedTableSpec, state: str = "loaded") -> str:
+    """Folder of one state of a stored keyed table: ``loaded`` after the load,
+    then one folder per delete or merge step."""
+    return f"{root}/keyed/{spec.name}/{state}"
 
 # ---------------------------------------------------------------- analytics
 
@@ -58,3 +70,188 @@ def style_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def style_name_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.style_name_counts_approx(tables.beer_recipes(spark, data_dir))
+
+
+# ---------------------------------------------------------------- keyed tables
+
+
+def _load_table(spark: SparkSession, recipes: DataFrame, spec: KeyedTableSpec, root: str) -> DataFrame:
+    path = keyed_table_path(root, spec)
+    keyed.write(keyed.build(recipes, spec), spec, path)
+    return keyed.read(spark, spec, path)
+
+
+def _table_job(spec: KeyedTableSpec):
+    def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+        root = output_root(spark, data_dir, out_dir)
+        return _load_table(spark, tables.beer_recipes(spark, data_dir), spec, root)
+
+    job.__name__ = spec.name
+    job.__doc__ = f"Build and store the keyed table {spec.name}; return it as stored."
+    return job
+
+
+table_by_all = _table_job(keyed_tables.BY_ALL)
+table_by_abv = _table_job(keyed_tables.BY_ABV)
+table_by_ibu = _table_job(keyed_tables.BY_IBU)
+table_by_color = _table_job(keyed_tables.BY_COLOR)
+table_by_gravity = _table_job(keyed_tables.BY_GRAVITY)
+table_by_style = _table_job(keyed_tables.BY_STYLE)
+
+
+def table_custom(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = keyed_tables.CUSTOM_EXAMPLE.columns,
+    n_key: int = keyed_tables.CUSTOM_EXAMPLE.n_key,
+    n_partition: int = keyed_tables.CUSTOM_EXAMPLE.n_partition,
+    name: str = keyed_tables.CUSTOM_EXAMPLE.name,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Build and store a user-defined keyed table.
+
+    Raises KeyedTableError, writing nothing, unless
+    1 <= n_partition <= n_key <= len(columns) and every column exists.
+    """
+    recipes = tables.beer_recipes(spark, data_dir)
+    spec = KeyedTableSpec(name, tuple(columns), n_key, n_partition).validate(recipes.columns)
+    return _load_table(spark, recipes, spec, output_root(spark, data_dir, out_dir))
+
+
+def build_keyed_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store the six keyed tables; one row per table with rows written.
+
+    Each table is written with overwrite semantics, so a rerun after a stop
+    replaces partial output and no table mixes rows of two runs.
+    """
+    recipes = tables.beer_recipes(spark, data_dir)
+    root = output_root(spark, data_dir, out_dir)
+    return _build_all(spark, recipes, root)
+
+
+def _build_all(spark: SparkSession, recipes: DataFrame, root: str) -> DataFrame:
+    counts = []
+    for spec in keyed_tables.STANDARD_TABLES:
+        counts.append((spec.name, _load_table(spark, recipes, spec, root).count()))
+    return spark.createDataFrame(counts, "table_name STRING, n_rows BIGINT")
+
+
+# ---------------------------------------------------------------- deletes
+
+
+def _delete_job(spec: KeyedTableSpec, deletes: tuple[searches.Delete, ...], name: str):
+    def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+        root = output_root(spark, data_dir, out_dir)
+        table = _load_table(spark, tables.beer_recipes(spark, data_dir), spec, root)
+        for d in deletes:
+            path = keyed_table_path(root, spec, d.step)
+            keyed.write(keyed.delete_where(table, d.predicate()), spec, path, already_clustered=True)
+            table = keyed.read(spark, spec, path)
+        return table
+
+    job.__name__ = name
+    steps = ", then ".join(d.step for d in deletes)
+    job.__doc__ = f"Load {spec.name}, run {steps} and store each result; return what remains."
+    return job
+
+
+abv_delete_low = _delete_job(keyed_tables.BY_ABV, searches.ABV_DELETES, "abv_delete_low")
+ibu_delete_low = _delete_job(keyed_tables.BY_IBU, searches.IBU_DELETES[:1], "ibu_delete_low")
+ibu_delete_high = _delete_job(keyed_tables.BY_IBU, searches.IBU_DELETES, "ibu_delete_high")
+color_delete_low = _delete_job(keyed_tables.BY_COLOR, searches.COLOR_DELETES, "color_delete_low")
+gravity_delete_high = _delete_job(keyed_tables.BY_GRAVITY, searches.GRAVITY_DELETES[:1], "gravity_delete_high")
+gravity_delete_low = _delete_job(keyed_tables.BY_GRAVITY, searches.GRAVITY_DELETES, "gravity_delete_low")
+
+
+# ---------------------------------------------------------------- merges
+
+
+def _merge_job(spec: KeyedTableSpec, name: str):
+    def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+        root = output_root(spark, data_dir, out_dir)
+        table = _load_table(spark, tables.beer_recipes(spark, data_dir), spec, root)
+        merged = keyed.merge(table, tables.recipe_batch(spark, data_dir), spec)
+        path = keyed_table_path(root, spec, "merged")
+        keyed.write(merged, spec, path)
+        return keyed.read(spark, spec, path)
+
+    job.__name__ = name
+    job.__doc__ = f"Load {spec.name}, upsert the later delivery into it and store the result."
+    return job
+
+
+merge_batch_by_style = _merge_job(keyed_tables.BY_STYLE, "merge_batch_by_style")
+merge_batch_by_gravity = _merge_job(keyed_tables.BY_GRAVITY, "merge_batch_by_gravity")
+
+
+# ---------------------------------------------------------------- searches
+
+
+def _search_job(search: Search, name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return searches.run(tables.beer_recipes(spark, data_dir), search)
+
+    job.__name__ = name
+    job.__doc__ = f"Search {search.table.name} after its deletes ({search.kind})."
+    return job
+
+
+abv_range = _search_job(searches.ABV_RANGE, "abv_range")
+abv_summary = _search_job(searches.ABV_SUMMARY, "abv_summary")
+ibu_range = _search_job(searches.IBU_RANGE, "ibu_range")
+ibu_summary = _search_job(searches.IBU_SUMMARY, "ibu_summary")
+color_range = _search_job(searches.COLOR_RANGE, "color_range")
+color_summary = _search_job(searches.COLOR_SUMMARY, "color_summary")
+color_band_counts = _search_job(searches.COLOR_BAND_COUNTS, "color_band_counts")
+gravity_band_counts = _search_job(searches.GRAVITY_BAND_COUNTS, "gravity_band_counts")
+color_pale_straw = _search_job(searches.COLOR_PALE_STRAW, "color_pale_straw")
+color_straw = _search_job(searches.COLOR_STRAW, "color_straw")
+color_pale_gold = _search_job(searches.COLOR_PALE_GOLD, "color_pale_gold")
+color_deep_gold = _search_job(searches.COLOR_DEEP_GOLD, "color_deep_gold")
+color_pale_amber = _search_job(searches.COLOR_PALE_AMBER, "color_pale_amber")
+color_medium_amber = _search_job(searches.COLOR_MEDIUM_AMBER, "color_medium_amber")
+color_deep_amber = _search_job(searches.COLOR_DEEP_AMBER, "color_deep_amber")
+color_amber_brown = _search_job(searches.COLOR_AMBER_BROWN, "color_amber_brown")
+color_brown = _search_job(searches.COLOR_BROWN, "color_brown")
+color_ruby_brown = _search_job(searches.COLOR_RUBY_BROWN, "color_ruby_brown")
+color_deep_brown = _search_job(searches.COLOR_DEEP_BROWN, "color_deep_brown")
+color_black = _search_job(searches.COLOR_BLACK, "color_black")
+gravity_non_alcoholic = _search_job(searches.GRAVITY_NON_ALCOHOLIC, "gravity_non_alcoholic")
+gravity_light = _search_job(searches.GRAVITY_LIGHT, "gravity_light")
+gravity_normal = _search_job(searches.GRAVITY_NORMAL, "gravity_normal")
+gravity_special = _search_job(searches.GRAVITY_SPECIAL, "gravity_special")
+gravity_double_malt = _search_job(searches.GRAVITY_DOUBLE_MALT, "gravity_double_malt")
+
+
+def name_prefix(spark: SparkSession, data_dir: str, prefix: str = searches.DEFAULT_NAME_PREFIX) -> DataFrame:
+    return searches.name_prefix(tables.beer_recipes(spark, data_dir), prefix)
+
+
+def style_contains(spark: SparkSession, data_dir: str, text: str = searches.DEFAULT_STYLE_TEXT) -> DataFrame:
+    return searches.style_contains(tables.beer_recipes(spark, data_dir), text)
+
+
+def style_avg_abv(spark: SparkSession, data_dir: str, style: str = searches.DEFAULT_AVG_STYLE) -> DataFrame:
+    return searches.style_avg_abv(tables.beer_recipes(spark, data_dir), style)
+
+
+def style_color_extremes(
+    spark: SparkSession, data_dir: str, style: str = searches.DEFAULT_EXTREMES_STYLE
+) -> DataFrame:
+    return searches.style_color_extremes(tables.beer_recipes(spark, data_dir), style)
+
+
+def style_listing(spark: SparkSession, data_dir: str, style: str = searches.DEFAULT_LISTING_STYLE) -> DataFrame:
+    return searches.style_listing(tables.beer_recipes(spark, data_dir), style)
+
+
+def style_count(spark: SparkSession, data_dir: str, style: str = searches.DEFAULT_COUNT_STYLE) -> DataFrame:
+    return searches.style_count(tables.beer_recipes(spark, data_dir), style)
+
+
+def style_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return searches.style_distinct(tables.beer_recipes(spark, data_dir))
+
+
+def recipe_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return searches.recipe_bands(tables.beer_recipes(spark, data_dir))

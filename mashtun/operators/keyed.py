@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mashtun.sources.storage import read_table, write_table
+from mashtun.schema import schema_for
+from mashtun.sources.storage import write_table
 
 ORDER_COLUMN = "row_id"
 
@@ -123,17 +124,27 @@ def delete_where(table: DataFrame, predicate: Column) -> DataFrame:
     return table.filter(~F.coalesce(predicate, F.lit(False)))
 
 
-def write(table: DataFrame, spec: KeyedTableSpec, path: str, num_partitions: int | None = None) -> None:
-    """Store a keyed table partitioned by its partition key, sorted by its key."""
-    write_table(
-        table.select(*spec.columns),
-        path,
-        partition_by=spec.partition_key,
-        sort_by=spec.key,
-        num_partitions=num_partitions,
-    )
+def write(
+    table: DataFrame,
+    spec: KeyedTableSpec,
+    path: str,
+    num_partitions: int | None = None,
+    already_clustered: bool = False,
+) -> None:
+    """Store a keyed table partitioned by its partition key, sorted by its key.
+
+    ``already_clustered`` says the rows come from a stored table of the same
+    key with rows removed (a delete): its files already hold disjoint key
+    ranges, so a local sort suffices and nothing is shuffled.
+    """
+    rows = table.select(*spec.columns)
+    if already_clustered:
+        rows.sortWithinPartitions(*spec.key).write.mode("overwrite").partitionBy(*spec.partition_key).parquet(path)
+        return
+    write_table(rows, path, partition_by=spec.partition_key, sort_by=spec.key, num_partitions=num_partitions)
 
 
 def read(spark, spec: KeyedTableSpec, path: str) -> DataFrame:
-    """Read a stored keyed table back with its declared column order."""
-    return read_table(spark, path, spec.columns)
+    """Read a stored keyed table back with its declared column order and types."""
+    schema = schema_for(spec.columns)
+    return spark.read.schema(schema).parquet(path).select(*spec.columns)

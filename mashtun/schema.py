@@ -115,3 +115,9 @@ GRAVITY_BANDS = (
     ("special", 12.5, 14.5),
     ("double malt", 14.5, None),
 )
+
+
+def schema_for(columns, source: T.StructType = RECIPE_SCHEMA) -> T.StructType:
+    """The sub-schema of ``source`` holding ``columns`` in the given order."""
+    fields = {f.name: f for f in source.fields}
+    return T.StructType([fields[c] for c in columns])
