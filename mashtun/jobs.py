@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mashtun.operators import keyed
 from mashtun.operators.keyed import KeyedTableSpec
-from mashtun.plans import analytics, keyed_tables, searches
+from mashtun.plans import analytics, cleaning, keyed_tables, searches
 from mashtun.plans.searches import Search
 from mashtun.sources import tables
-from mashtun.sources.storage import output_root
+from mashtun.sources.csv import write_csv
+from mashtun.sources.storage import output_root, write_table
 
 
 def keyed_table_path(root: str, spec: KeyedTableSpec, state: str = "loaded") -> str:
@@ -255,3 +256,45 @@ def style_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipe_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.recipe_bands(tables.beer_recipes(spark, data_dir))
+
+
+# ---------------------------------------------------------------- cleaning
+
+
+def _clean_and_store(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    path = f"{root}/clean/recipes"
+    clean = cleaning.clean_recipes(tables.recipe_raw(spark, data_dir))
+    write_table(clean, path, sort_by=["row_id"])
+    return tables.read_recipes(spark, path)
+
+
+def clean_recipes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the raw export, store the clean recipe table and return it."""
+    return _clean_and_store(spark, data_dir, output_root(spark, data_dir, out_dir))
+
+
+def clean_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every raw row the cleaning drops, with its reason, in a
+    quarantine table and return it."""
+    path = f"{output_root(spark, data_dir, out_dir)}/clean/rejects"
+    write_table(cleaning.clean_rejects(tables.recipe_raw(spark, data_dir)), path, sort_by=["row_id"])
+    return spark.read.schema("row_id BIGINT, reason STRING").parquet(path)
+
+
+def export_to_keyed_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the raw export, store it, then build and store the six keyed
+    tables from the stored clean rows; one row per table with rows written.
+
+    Every step overwrites its own folder, so a rerun after a stop at any
+    point ends with the same tables.
+    """
+    root = f"{output_root(spark, data_dir, out_dir)}/export"
+    clean = _clean_and_store(spark, data_dir, root)
+    return _build_all(spark, clean, root)
+
+
+def ml_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled feature rows; also written as a headerless CSV sorted by label."""
+    labelled = cleaning.ml_dataset(tables.beer_recipes(spark, data_dir), tables.style_codes(spark, data_dir))
+    write_csv(labelled.orderBy("label", "row_id"), f"{output_root(spark, data_dir, out_dir)}/ml/features_csv")
+    return labelled

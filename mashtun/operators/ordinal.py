@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from mashtun.sources.storage import shared_dir
 
 DEFAULT_MAX_BLOCKS = 1 << 16
+# Narrower blocks only add per-block overhead; wider ones start only when the
+# key range exceeds max_blocks * this width.
+DEFAULT_MIN_BLOCK_WIDTH = 1 << 13
 
 # monotonically_increasing_id puts the partition index above bit 33.
 _POSITION_BITS = 33
@@ -42,6 +45,7 @@ def number_by_integer_key(
     key: str,
     name: str = "ordinal",
     max_blocks: int = DEFAULT_MAX_BLOCKS,
+    min_block_width: int = DEFAULT_MIN_BLOCK_WIDTH,
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ascending ``key`` order.
 
@@ -50,7 +54,7 @@ def number_by_integer_key(
     lo, hi = df.agg(F.min(key), F.max(key)).first()
     if lo is None:
         return df.withColumn(name, F.lit(None).cast("long")).limit(0)
-    width = max(1, math.ceil((hi - lo + 1) / max_blocks))
+    width = max(min_block_width, math.ceil((hi - lo + 1) / max_blocks))
     block = F.expr(f"(CAST(`{key}` AS BIGINT) - {int(lo)}) div {int(width)}")
     tagged = df.withColumn("_block", block)
     counts = tagged.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
