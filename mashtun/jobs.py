@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mashtun.operators import keyed
 from mashtun.operators.keyed import KeyedTableSpec
-from mashtun.plans import analytics, cleaning, keyed_tables, searches
+from mashtun.plans import analytics, cleaning, clustering, keyed_tables, searches
 from mashtun.plans.searches import Search
 from mashtun.sources import tables
+from mashtun.sources.points import parse_points
 from mashtun.sources.csv import write_csv
 from mashtun.sources.storage import output_root, write_table
 
@@ -298,3 +299,104 @@ def ml_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     labelled = cleaning.ml_dataset(tables.beer_recipes(spark, data_dir), tables.style_codes(spark, data_dir))
     write_csv(labelled.orderBy("label", "row_id"), f"{output_root(spark, data_dir, out_dir)}/ml/features_csv")
     return labelled
+
+
+# ---------------------------------------------------------------- clustering
+
+# Fitted models by (application, input folder, algorithm, settings), so the
+# five outputs of one fit share it within an application.
+_FITS: dict[tuple, object] = {}
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    points, _ = parse_points(tables.point_lines(spark, data_dir))
+    return points
+
+
+def parse_points_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the point file; store invalid lines (row_id, line) in a
+    quarantine table and return the valid points."""
+    points, rejected = parse_points(tables.point_lines(spark, data_dir))
+    write_table(rejected, f"{output_root(spark, data_dir, out_dir)}/points/quarantine", sort_by=["row_id"])
+    return points
+
+
+def _kmeans_centers(spark: SparkSession, data_dir: str, k: int, max_iter: int, seed: int) -> clustering.Centers:
+    key = (spark.sparkContext.applicationId, data_dir, "kmeans", k, max_iter, seed)
+    if key not in _FITS:
+        _FITS[key] = clustering.fit_kmeans(_points(spark, data_dir), k, max_iter, seed)
+    return _FITS[key]
+
+
+def _bisecting_model(spark: SparkSession, data_dir: str, k: int, seed: int):
+    key = (spark.sparkContext.applicationId, data_dir, "bisecting", k, seed)
+    if key not in _FITS:
+        _FITS[key] = clustering.fit_bisecting(_points(spark, data_dir), k, seed)
+    return _FITS[key]
+
+
+def kmeans_centers(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = clustering.DEFAULT_K,
+    max_iter: int = clustering.DEFAULT_MAX_ITER,
+    seed: int = clustering.DEFAULT_SEED,
+) -> DataFrame:
+    return clustering.centers_frame(spark, _kmeans_centers(spark, data_dir, k, max_iter, seed))
+
+
+def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    centers = _kmeans_centers(spark, data_dir, clustering.DEFAULT_K, clustering.DEFAULT_MAX_ITER, clustering.DEFAULT_SEED)
+    return clustering.kmeans_cost(_points(spark, data_dir), centers)
+
+
+def kmeans_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one cluster id per point, with its row_id, replacing earlier
+    output; return the stored assignments."""
+    centers = _kmeans_centers(spark, data_dir, clustering.DEFAULT_K, clustering.DEFAULT_MAX_ITER, clustering.DEFAULT_SEED)
+    path = f"{output_root(spark, data_dir, out_dir)}/kmeans/assignments"
+    write_table(clustering.kmeans_assignments(_points(spark, data_dir), centers), path, sort_by=["row_id"])
+    return spark.read.schema("row_id BIGINT, cluster INT").parquet(path)
+
+
+def kmeans_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    centers = _kmeans_centers(spark, data_dir, clustering.DEFAULT_K, clustering.DEFAULT_MAX_ITER, clustering.DEFAULT_SEED)
+    return clustering.cluster_sizes(clustering.kmeans_assignments(_points(spark, data_dir), centers))
+
+
+def kmeans_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    centers = _kmeans_centers(spark, data_dir, clustering.DEFAULT_K, clustering.DEFAULT_MAX_ITER, clustering.DEFAULT_SEED)
+    points = _points(spark, data_dir)
+    assigned = points.select("row_id", "features", clustering.nearest_cluster(centers).alias("cluster"))
+    return clustering.preview(assigned)
+
+
+def bisect_centers(
+    spark: SparkSession, data_dir: str, k: int = clustering.DEFAULT_K, seed: int = clustering.DEFAULT_SEED
+) -> DataFrame:
+    model = _bisecting_model(spark, data_dir, k, seed)
+    return clustering.centers_frame(spark, [[float(x) for x in c] for c in model.clusterCenters()])
+
+
+def bisect_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = _bisecting_model(spark, data_dir, clustering.DEFAULT_K, clustering.DEFAULT_SEED)
+    return clustering.bisecting_cost(_points(spark, data_dir), model)
+
+
+def bisect_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the leaf of every point, with its row_id, replacing earlier
+    output; return the stored assignments."""
+    model = _bisecting_model(spark, data_dir, clustering.DEFAULT_K, clustering.DEFAULT_SEED)
+    path = f"{output_root(spark, data_dir, out_dir)}/bisecting/assignments"
+    write_table(clustering.bisecting_assignments(_points(spark, data_dir), model), path, sort_by=["row_id"])
+    return spark.read.schema("row_id BIGINT, cluster INT").parquet(path)
+
+
+def bisect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = _bisecting_model(spark, data_dir, clustering.DEFAULT_K, clustering.DEFAULT_SEED)
+    return clustering.cluster_sizes(clustering.bisecting_assignments(_points(spark, data_dir), model))
+
+
+def bisect_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = _bisecting_model(spark, data_dir, clustering.DEFAULT_K, clustering.DEFAULT_SEED)
+    return clustering.preview(clustering.bisecting_scored(_points(spark, data_dir), model))
