@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from mashtun.operators import keyed
 from mashtun.operators.keyed import KeyedTableSpec
-from mashtun.plans import analytics, cleaning, clustering, keyed_tables, searches
+from mashtun.plans import analytics, classification, cleaning, clustering, keyed_tables, searches
 from mashtun.plans.searches import Search
 from mashtun.sources import tables
 from mashtun.sources.points import parse_points
@@ -400,3 +401,58 @@ def bisect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bisect_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _bisecting_model(spark, data_dir, clustering.DEFAULT_K, clustering.DEFAULT_SEED)
     return clustering.preview(clustering.bisecting_scored(_points(spark, data_dir), model))
+
+
+# ---------------------------------------------------------------- style prediction
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.ml_dataset(tables.beer_recipes(spark, data_dir), tables.style_codes(spark, data_dir))
+
+
+def tree_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_id, split): the repeatable training and test sets."""
+    return classification.split_assignments(_labelled(spark, data_dir))
+
+
+def _tree_search(spark: SparkSession, data_dir: str, parallelism: int):
+    """Fit and score the fifty trials once per application and input."""
+    key = (spark.sparkContext.applicationId, data_dir, "tree")
+    if key in _FITS:
+        return _FITS[key]
+    n_classes = classification.class_count(tables.style_codes(spark, data_dir))
+    train, test = classification.split(_labelled(spark, data_dir))
+    train = classification.as_training_rows(train, n_classes).persist(StorageLevel.MEMORY_AND_DISK)
+    test = classification.as_training_rows(test, n_classes).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        trials = classification.trial_grid()
+        models = classification.fit_trials(train, trials, parallelism)
+        scores = classification.score_trials(spark, test, trials, models)
+        rows = scores.collect()
+        grid = spark.createDataFrame(rows, scores.schema)
+        best = max(rows, key=lambda r: (r.accuracy if r.accuracy is not None else float("-inf"), -r.trial))
+        _FITS[key] = (grid, models[best.trial])
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return _FITS[key]
+
+
+def tree_grid(spark: SparkSession, data_dir: str, parallelism: int = classification.DEFAULT_PARALLELISM) -> DataFrame:
+    """Accuracy and error of the fifty tree settings on the holdout."""
+    return _tree_search(spark, data_dir, parallelism)[0]
+
+
+def tree_best(spark: SparkSession, data_dir: str, parallelism: int = classification.DEFAULT_PARALLELISM) -> DataFrame:
+    """The best setting by holdout accuracy."""
+    return classification.best_trial(_tree_search(spark, data_dir, parallelism)[0])
+
+
+def tree_predictions(
+    spark: SparkSession, data_dir: str, parallelism: int = classification.DEFAULT_PARALLELISM
+) -> DataFrame:
+    """Predicted label of every test row, by the best tree."""
+    _, model = _tree_search(spark, data_dir, parallelism)
+    n_classes = classification.class_count(tables.style_codes(spark, data_dir))
+    _, test = classification.split(_labelled(spark, data_dir))
+    return classification.predictions(classification.as_training_rows(test, n_classes), model)

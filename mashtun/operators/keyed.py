@@ -144,6 +144,17 @@ def write(
     write_table(rows, path, partition_by=spec.partition_key, sort_by=spec.key, num_partitions=num_partitions)
 
 
+def write_with_order(table: DataFrame, spec: KeyedTableSpec, path: str, num_partitions: int | None = None) -> None:
+    """Store a keyed table together with the winning ``row_id`` of each key,
+    for tables that later upserts must compare against."""
+    write_table(
+        table.select(*spec.columns, ORDER_COLUMN),
+        path,
+        sort_by=spec.key,
+        num_partitions=num_partitions,
+    )
+
+
 def read(spark, spec: KeyedTableSpec, path: str) -> DataFrame:
     """Read a stored keyed table back with its declared column order and types."""
     schema = schema_for(spec.columns)

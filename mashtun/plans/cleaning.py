@@ -25,6 +25,7 @@ from mashtun.functions.brewing import normalize_gravity
 from mashtun.functions.text import is_valid_label, parse_decimal, squeeze_blanks
 from mashtun.operators.joins import broadcast_if_small
 from mashtun.operators.ordinal import number_by_integer_key
+from mashtun.plans.keyed_tables import table_counts_sql
 from mashtun.schema import BUCKETS, MEASURES, MISSING_TOKEN, RAW_NUMBERS, RECIPE_COLUMNS
 
 REASON_TEXT = "text"
@@ -46,14 +47,16 @@ def _text_ok() -> Column:
     return is_valid_label(F.col("name")) & is_valid_label(F.col("style"))
 
 
-def _typed_columns() -> list[Column]:
-    cols = []
-    for c in RAW_NUMBERS:
-        value = parse_decimal(F.col(c))
-        if c == "boil_gravity":
-            value = normalize_gravity(value, F.col("sugar_scale"))
-        cols.append(value.alias(c))
-    return cols
+def _typed(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse the numeric text fields and put boil gravity in degrees Plato.
+
+    Two projections on purpose: each field is parsed once, and the
+    conversion then reads the parsed gravity instead of re-parsing it for
+    every term of the cubic.
+    """
+    parsed = rows.select(*keep, *[parse_decimal(F.col(c)).alias(c) for c in RAW_NUMBERS], "sugar_scale", "brew_method")
+    gravity = normalize_gravity(F.col("boil_gravity"), F.col("sugar_scale")).alias("boil_gravity")
+    return parsed.select(*keep, *[gravity if c == "boil_gravity" else c for c in RAW_NUMBERS], "brew_method")
 
 
 def _complete(columns: list[str]) -> Column:
@@ -63,27 +66,28 @@ def _complete(columns: list[str]) -> Column:
     return cond & ~F.col("brew_method").contains(MISSING_TOKEN)
 
 
-def clean_recipes(raw: DataFrame, n_buckets: int = len(BUCKETS)) -> DataFrame:
-    """The clean recipe table: one row per surviving raw row, repeats kept."""
-    valid = _squeezed(raw).filter(_text_ok())
-    numbered = number_by_integer_key(valid, "row_id", "_n")
-    typed = numbered.select(
-        "row_id",
-        ((F.col("_n") - 1) % n_buckets + 1).cast("int").alias("clustering_id"),
-        "name",
-        "style",
-        *_typed_columns(),
-        "brew_method",
-    )
-    return typed.filter(_complete(list(RECIPE_COLUMNS))).select(*RECIPE_COLUMNS)
+def clean_recipes(raw: DataFrame, n_buckets: int = len(BUCKETS), start: int = 0) -> DataFrame:
+    """The clean recipe table: one row per surviving raw row, repeats kept.
+
+    ``start`` is the number of validated rows that came before ``raw`` (for
+    an export cleaned in pieces); bucket numbering continues after them.
+    """
+    # Parse before numbering, so the numbering shuffle carries doubles, not
+    # text; drop incomplete rows only after numbering, which counts them.
+    typed = _typed(_squeezed(raw).filter(_text_ok()), ["row_id", "name", "style"])
+    numbered = number_by_integer_key(typed, "row_id", "_n")
+    bucket = ((F.col("_n") + (start - 1)) % n_buckets + 1).cast("int").alias("clustering_id")
+    return numbered.select(bucket, *[c for c in RECIPE_COLUMNS if c != "clustering_id"]).filter(
+        _complete(list(RECIPE_COLUMNS))
+    ).select(*RECIPE_COLUMNS)
 
 
 def clean_rejects(raw: DataFrame) -> DataFrame:
     """Every raw row the cleaning drops, with the first check it fails:
     ``text`` (name or style invalid), else ``missing`` (a value missing or
     unparseable). One pass, no shuffle."""
-    squeezed = _squeezed(raw)
-    typed = squeezed.select("row_id", _text_ok().alias("_text_ok"), *_typed_columns(), "brew_method")
+    squeezed = _squeezed(raw).withColumn("_text_ok", _text_ok())
+    typed = _typed(squeezed, ["row_id", "_text_ok"])
     complete = F.coalesce(_complete([*RAW_NUMBERS, "brew_method"]), F.lit(False))
     reason = F.when(~F.col("_text_ok"), F.lit(REASON_TEXT)).when(~complete, F.lit(REASON_MISSING))
     return typed.select("row_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
@@ -149,3 +153,7 @@ SELECT r.row_id, {', '.join('r.' + c for c in MEASURES)}, s.label
 FROM beer_recipes r JOIN style_codes s ON r.style = s.style
 WHERE {' AND '.join(f'r.{c} IS NOT NULL' for c in MEASURES)}
 """
+
+EXPORT_TO_KEYED_TABLES_SQL = (
+    f"WITH clean_recipes AS ({CLEAN_RECIPES_SQL}) " + table_counts_sql("clean_recipes")
+)

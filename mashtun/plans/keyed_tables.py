@@ -72,3 +72,14 @@ def merged_table_sql(spec: KeyedTableSpec, base: str = "beer_recipes", batch: st
         f"SELECT {cols} FROM ({both}) "
         f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY delivery DESC, row_id DESC) = 1"
     )
+
+
+def table_counts_sql(source: str = "beer_recipes") -> str:
+    """Rows of each of the six tables, as SQL over a recipe view."""
+    return " UNION ALL ".join(
+        f"SELECT '{spec.name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM ({keyed_table_sql(spec, source)})"
+        for spec in STANDARD_TABLES
+    )
+
+
+BUILD_KEYED_TABLES_SQL = table_counts_sql()

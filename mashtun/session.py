@@ -17,11 +17,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """A local session for development and tests."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int | None = None, driver_memory: str = "8g", **conf: str
+) -> SparkSession:
+    """A local session for development and tests.
+
+    In local mode the driver JVM runs every task, so its heap is the
+    executors' memory too; tree fitting needs more than the 1g default.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName("mashtun")
     settings = dict(RECOMMENDED_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions or cores)
+    settings["spark.driver.memory"] = driver_memory
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)

@@ -33,3 +33,12 @@ def parse_points(lines: DataFrame, width: int = POINT_WIDTH) -> tuple[DataFrame,
     points = lines.filter(ok).select("row_id", features.alias("features"))
     rejected = lines.filter(~ok).select("row_id", "line")
     return points, rejected
+
+
+PARSE_POINTS_SQL = """
+WITH f AS (SELECT row_id, string_split(line, ',') AS fields FROM point_lines)
+SELECT row_id, list_transform(fields, lambda x: CAST(trim(x) AS DOUBLE)) AS features
+FROM f
+WHERE len(fields) = 10
+  AND list_bool_and(list_transform(fields, lambda x: regexp_full_match(trim(x), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')))
+"""
