@@ -416,25 +416,29 @@ def tree_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tree_search(spark: SparkSession, data_dir: str, parallelism: int):
-    """Fit and score the fifty trials once per application and input."""
+    """Fit and score the fifty settings once per application and input.
+
+    Returns the grid, the best trial and the training rows' class count.
+    """
     key = (spark.sparkContext.applicationId, data_dir, "tree")
     if key in _FITS:
         return _FITS[key]
     n_classes = classification.class_count(tables.style_codes(spark, data_dir))
     train, test = classification.split(_labelled(spark, data_dir))
-    train = classification.as_training_rows(train, n_classes).persist(StorageLevel.MEMORY_AND_DISK)
-    test = classification.as_training_rows(test, n_classes).persist(StorageLevel.MEMORY_AND_DISK)
+    train = classification.as_training_rows(train, n_classes)
+    train = train.repartition(classification.training_partitions(train.count()))
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         trials = classification.trial_grid()
-        models = classification.fit_trials(train, trials, parallelism)
-        scores = classification.score_trials(spark, test, trials, models)
-        rows = scores.collect()
-        grid = spark.createDataFrame(rows, scores.schema)
-        best = max(rows, key=lambda r: (r.accuracy if r.accuracy is not None else float("-inf"), -r.trial))
-        _FITS[key] = (grid, models[best.trial])
+        models = classification.fit_grid(train, trials, parallelism)
+        rows = classification.score_trials(spark, test, trials, models).collect()
     finally:
         train.unpersist()
         test.unpersist()
+    grid = spark.createDataFrame(rows, "trial INT, impurity STRING, max_depth INT, max_bins INT, accuracy DOUBLE, error DOUBLE")
+    best = max(rows, key=lambda r: (r.accuracy if r.accuracy is not None else float("-inf"), -r.trial))
+    _FITS[key] = (grid, best, n_classes)
     return _FITS[key]
 
 
@@ -451,8 +455,9 @@ def tree_best(spark: SparkSession, data_dir: str, parallelism: int = classificat
 def tree_predictions(
     spark: SparkSession, data_dir: str, parallelism: int = classification.DEFAULT_PARALLELISM
 ) -> DataFrame:
-    """Predicted label of every test row, by the best tree."""
-    _, model = _tree_search(spark, data_dir, parallelism)
-    n_classes = classification.class_count(tables.style_codes(spark, data_dir))
-    _, test = classification.split(_labelled(spark, data_dir))
+    """Train the tree of the best setting and predict every test row."""
+    _, best, n_classes = _tree_search(spark, data_dir, parallelism)
+    train, test = classification.split(_labelled(spark, data_dir))
+    trial = classification.Trial(best.trial, best.impurity, best.max_depth, best.max_bins)
+    model = classification.fit_trial(classification.as_training_rows(train, n_classes), trial)
     return classification.predictions(classification.as_training_rows(test, n_classes), model)

@@ -6,30 +6,43 @@ about 65% of each style trains. Test rows are the other rows whose label and
 features match no training row (an anti join), so an unsampled copy of a
 training row is in neither set.
 
-Fifty trees are fitted on the persisted training rows, a few at a time, and
-all fifty are scored in a single pass over the test rows. The best setting
-is chosen on that same holdout, so its accuracy is a validation accuracy.
+Spark grows a tree level by level, and a node's split depends only on the
+rows reaching it, the impurity and the bins, never on the depth limit. A
+tree limited to depth d is therefore the deepest tree of the same impurity
+and bins cut at depth d, each cut node predicting its own majority class.
+So only one tree per (impurity, bins) is fitted, at the largest depth; the
+shallower settings are scored by cutting it. The fitted trees are read back
+from their saved form and compiled into column expressions, so all fifty
+settings are scored in one pass over the test rows, inside the JVM. The best
+setting is chosen on that same holdout, so its accuracy is a validation
+accuracy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mashtun.operators.sampling import DEFAULT_SEED, DEFAULT_THRESHOLD, hash_sample_flag, subtract_by_value
 from mashtun.schema import MEASURES
+from mashtun.sources.storage import shared_dir
 
 IMPURITIES = ("gini", "entropy")
 MAX_DEPTHS = (3, 5, 7, 10, 12)
 MAX_BINS = (16, 32, 64, 128, 256)
 DEFAULT_PARALLELISM = 4
+# Tree fitting merges one class histogram per node per partition on every
+# pass, so partitions beyond what the data needs only add merge work.
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+MIN_TRAINING_PARTITIONS = 2
 
 SPLIT_TRAIN = "train"
 SPLIT_TEST = "test"
@@ -87,7 +100,13 @@ def as_training_rows(labelled: DataFrame, n_classes: int) -> DataFrame:
     absent from the sample (and beyond the 100 it would otherwise infer)."""
     meta = {"ml_attr": {"type": "nominal", "num_vals": n_classes, "name": "label"}}
     assembled = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(labelled)
-    return assembled.select("row_id", F.col("label").cast("double").alias("label", metadata=meta), "features")
+    label = F.col("label").cast("double").alias("label", metadata=meta)
+    return assembled.select("row_id", *MEASURES, label, "features")
+
+
+def training_partitions(n_rows: int, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> int:
+    """Partitions for the persisted training rows: enough for the data, no more."""
+    return max(MIN_TRAINING_PARTITIONS, -(-n_rows // rows_per_partition))
 
 
 def fit_trial(train: DataFrame, t: Trial, seed: int = DEFAULT_SEED) -> DecisionTreeClassificationModel:
@@ -108,24 +127,131 @@ def fit_trials(
     return {t.trial: m for t, m in zip(trials, models)}
 
 
+@dataclass(frozen=True)
+class TreeNode:
+    prediction: float
+    feature: int  # -1 for a leaf
+    threshold: float
+    left: int
+    right: int
+
+
+def tree_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> dict[int, TreeNode]:
+    """The fitted tree as {node id: node}, read from the model's saved form.
+
+    A tree of depth d has fewer than 2^(d+1) nodes, so this is bounded by the
+    depth limit, not by the data.
+    """
+    path = f"{shared_dir(spark)}/models/tree-{uuid.uuid4().hex}"
+    model.write().save(path)
+    rows = spark.read.parquet(f"{path}/data").select(
+        "id", "prediction", "leftChild", "rightChild", "split.featureIndex", "split.leftCategoriesOrThreshold"
+    ).collect()
+    nodes = {}
+    for r in rows:
+        leaf = r.leftChild < 0
+        threshold = float("nan") if leaf else float(r.leftCategoriesOrThreshold[0])
+        nodes[r.id] = TreeNode(r.prediction, -1 if leaf else r.featureIndex, threshold, r.leftChild, r.rightChild)
+    return nodes
+
+
+def fit_grid(
+    train: DataFrame, trials: Sequence[Trial], parallelism: int = DEFAULT_PARALLELISM
+) -> dict[tuple[str, int], DecisionTreeClassificationModel]:
+    """One tree per (impurity, bins), at the largest depth any trial asks for."""
+    deepest: dict[tuple[str, int], int] = {}
+    for t in trials:
+        deepest[(t.impurity, t.max_bins)] = max(deepest.get((t.impurity, t.max_bins), 0), t.max_depth)
+    groups = [Trial(0, imp, depth, bins) for (imp, bins), depth in deepest.items()]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        models = list(pool.map(lambda t: fit_trial(train, t), groups))
+    return {(t.impurity, t.max_bins): m for t, m in zip(groups, models)}
+
+
+def _as_arrays(nodes: dict[int, TreeNode]) -> dict[str, list]:
+    ids = sorted(nodes)
+    pos = {node_id: i for i, node_id in enumerate(ids)}
+    root = pos[0]
+    order = [root] + [i for i in range(len(ids)) if i != root]
+    index = {old: new for new, old in enumerate(order)}
+    arr = {"prediction": [], "feature": [], "threshold": [], "left": [], "right": []}
+    for old in order:
+        n = nodes[ids[old]]
+        arr["prediction"].append(n.prediction)
+        arr["feature"].append(n.feature)
+        arr["threshold"].append(n.threshold)
+        arr["left"].append(index[pos[n.left]] if n.feature >= 0 else 0)
+        arr["right"].append(index[pos[n.right]] if n.feature >= 0 else 0)
+    return arr
+
+
+def _hit_counter(groups, features: Sequence[str]):
+    """mapInPandas function: per task, how many rows each trial predicts right.
+
+    ``groups`` is [(tree arrays, [(trial number, depth), ...]), ...]. Each
+    tree is walked level by level for the whole Arrow batch at once; the
+    prediction of the node reached at depth d is the cut tree's prediction.
+    """
+
+    def count(batches):
+        import numpy as np
+        import pandas as pd
+
+        trees = []
+        for arrays, trials in groups:
+            trees.append(({k: np.asarray(v) for k, v in arrays.items()}, trials))
+        totals: dict[int, float] = {t: 0.0 for _, trials in groups for t, _ in trials}
+        n_rows = 0
+        for pdf in batches:
+            x = pdf[list(features)].to_numpy(dtype="float64")
+            y = pdf["label"].to_numpy(dtype="float64")
+            rows = np.arange(len(y))
+            n_rows += len(y)
+            for tree, trials in trees:
+                feature, threshold = tree["feature"], tree["threshold"]
+                node = np.zeros(len(y), dtype=np.int64)
+                by_depth: dict[int, list[int]] = {}
+                for t, d in trials:
+                    by_depth.setdefault(d, []).append(t)
+                for depth in range(max(by_depth) + 1):
+                    for t in by_depth.get(depth, []):
+                        totals[t] += float(np.count_nonzero(tree["prediction"][node] == y))
+                    internal = feature[node] >= 0
+                    values = x[rows, np.where(internal, feature[node], 0)]
+                    step = np.where(values <= threshold[node], tree["left"][node], tree["right"][node])
+                    node = np.where(internal, step, node)
+        yield pd.DataFrame(
+            {"trial": list(totals), "hits": list(totals.values()), "n": [n_rows] * len(totals)}
+        )
+
+    return count
+
+
 def score_trials(
-    spark: SparkSession, test: DataFrame, trials: Sequence[Trial], models: dict[int, DecisionTreeClassificationModel]
+    spark: SparkSession,
+    test: DataFrame,
+    trials: Sequence[Trial],
+    models: dict[tuple[str, int], DecisionTreeClassificationModel],
 ) -> DataFrame:
     """(trial, impurity, max_depth, max_bins, accuracy, error) for every trial,
-    all from one pass over the test rows. Percentages; null with no test rows."""
-    scored = test
-    for t in trials:
-        m = models[t.trial].copy()
-        m.setPredictionCol(f"_p{t.trial}").setRawPredictionCol("").setProbabilityCol("")
-        scored = m.transform(scored)
-    hits = [
-        (F.avg((F.col(f"_p{t.trial}") == F.col("label")).cast("double")) * 100.0).alias(f"a{t.trial}")
-        for t in trials
-    ]
-    row = scored.agg(*hits).first()
+    from one pass over the test rows. Percentages; null with no test rows.
+
+    ``test`` needs the feature columns and ``label``. Each task returns one
+    row per trial (its hit count), so only 50 rows per task leave the
+    executors; the trees shipped to the tasks are bounded by the depth limit.
+    """
+    groups = []
+    for key, model in models.items():
+        members = [(t.trial, t.max_depth) for t in trials if (t.impurity, t.max_bins) == key]
+        groups.append((_as_arrays(tree_nodes(spark, model)), members))
+    partial = test.select(*MEASURES, "label").mapInPandas(
+        _hit_counter(groups, MEASURES), "trial INT, hits DOUBLE, n BIGINT"
+    )
+    sums = {r.trial: (r.hits, r.n) for r in partial.groupBy("trial").agg(F.sum("hits").alias("hits"), F.sum("n").alias("n")).collect()}
     out = []
     for t in trials:
-        acc = row[f"a{t.trial}"]
+        hits, n = sums.get(t.trial, (0.0, 0))
+        acc = hits / n * 100.0 if n else None
         out.append((t.trial, t.impurity, t.max_depth, t.max_bins, acc, None if acc is None else 100.0 - acc))
     schema = "trial INT, impurity STRING, max_depth INT, max_bins INT, accuracy DOUBLE, error DOUBLE"
     return spark.createDataFrame(out, schema)
