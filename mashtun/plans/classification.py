@@ -163,6 +163,9 @@ def fit_grid(
     for t in trials:
         deepest[(t.impurity, t.max_bins)] = max(deepest.get((t.impurity, t.max_bins), 0), t.max_depth)
     groups = [Trial(0, imp, depth, bins) for (imp, bins), depth in deepest.items()]
+    # Longest first: the cost grows with bins and depth, and the slowest fit
+    # bounds the whole search, so it should not start last.
+    groups.sort(key=lambda t: (-t.max_depth, -t.max_bins, t.impurity))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         models = list(pool.map(lambda t: fit_trial(train, t), groups))
     return {(t.impurity, t.max_bins): m for t, m in zip(groups, models)}
@@ -240,10 +243,13 @@ def score_trials(
     row per trial (its hit count), so only 50 rows per task leave the
     executors; the trees shipped to the tasks are bounded by the depth limit.
     """
+    keys = list(models)
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(keys)))) as pool:
+        arrays = list(pool.map(lambda k: _as_arrays(tree_nodes(spark, models[k])), keys))
     groups = []
-    for key, model in models.items():
+    for key, tree in zip(keys, arrays):
         members = [(t.trial, t.max_depth) for t in trials if (t.impurity, t.max_bins) == key]
-        groups.append((_as_arrays(tree_nodes(spark, model)), members))
+        groups.append((tree, members))
     partial = test.select(*MEASURES, "label").mapInPandas(
         _hit_counter(groups, MEASURES), "trial INT, hits DOUBLE, n BIGINT"
     )
