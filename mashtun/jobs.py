@@ -9,6 +9,7 @@ returns a DataFrame; relational jobs stay lazy until the caller acts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -132,10 +133,17 @@ def build_keyed_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _build_all(spark, recipes, root)
 
 
+# Table writes submitted at once; each is its own Spark job, so small tables
+# keep all task slots busy and large ones simply queue on the cluster.
+BUILD_PARALLELISM = 3
+
+
 def _build_all(spark: SparkSession, recipes: DataFrame, root: str) -> DataFrame:
-    counts = []
-    for spec in keyed_tables.STANDARD_TABLES:
-        counts.append((spec.name, _load_table(spark, recipes, spec, root).count()))
+    def load(spec: KeyedTableSpec) -> tuple[str, int]:
+        return spec.name, _load_table(spark, recipes, spec, root).count()
+
+    with ThreadPoolExecutor(max_workers=BUILD_PARALLELISM) as pool:
+        counts = list(pool.map(load, keyed_tables.STANDARD_TABLES))
     return spark.createDataFrame(counts, "table_name STRING, n_rows BIGINT")
 
 

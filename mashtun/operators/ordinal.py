@@ -46,24 +46,29 @@ def number_by_integer_key(
     name: str = "ordinal",
     max_blocks: int = DEFAULT_MAX_BLOCKS,
     min_block_width: int = DEFAULT_MIN_BLOCK_WIDTH,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ascending ``key`` order.
 
     ``key`` must be a unique, non-null integer column (a file position).
+    ``bounds`` (lowest, highest key) may be taken from a cheaper source, such
+    as the unfiltered table; any range covering the keys works.
+
+    The block sizes are read off the numbered rows themselves, so both uses
+    of the block shuffle share one exchange and ``df`` is computed once.
     """
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    lo, hi = bounds if bounds is not None else df.agg(F.min(key), F.max(key)).first()
     if lo is None:
         return df.withColumn(name, F.lit(None).cast("long")).limit(0)
     width = max(min_block_width, math.ceil((hi - lo + 1) / max_blocks))
     block = F.expr(f"(CAST(`{key}` AS BIGINT) - {int(lo)}) div {int(width)}")
-    tagged = df.withColumn("_block", block)
-    counts = tagged.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = _running_offsets(counts, "_block", "_size", "_offset")
     within = F.row_number().over(Window.partitionBy("_block").orderBy(key))
+    numbered = df.withColumn("_block", block).withColumn("_within", within)
+    counts = numbered.groupBy("_block").agg(F.max("_within").alias("_size"))
+    offsets = _running_offsets(counts, "_block", "_size", "_offset")
     # The offsets table has at most max_blocks rows: a proven bound for broadcast.
     return (
-        tagged.withColumn("_within", within)
-        .join(F.broadcast(offsets), "_block")
+        numbered.join(F.broadcast(offsets), "_block")
         .withColumn(name, (F.col("_offset") + F.col("_within")).cast("long"))
         .drop("_block", "_within", "_offset")
     )

@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mashtun.functions.brewing import normalize_gravity
-from mashtun.functions.text import is_valid_label, parse_decimal, squeeze_blanks
+from mashtun.functions.text import is_decimal, is_valid_label, parse_decimal, squeeze_blanks
 from mashtun.operators.joins import broadcast_if_small
 from mashtun.operators.ordinal import number_by_integer_key
+from mashtun.operators.partitioning import spread
 from mashtun.plans.keyed_tables import table_counts_sql
 from mashtun.schema import BUCKETS, MEASURES, MISSING_TOKEN, RAW_NUMBERS, RECIPE_COLUMNS
 
@@ -74,8 +75,11 @@ def clean_recipes(raw: DataFrame, n_buckets: int = len(BUCKETS), start: int = 0)
     """
     # Parse before numbering, so the numbering shuffle carries doubles, not
     # text; drop incomplete rows only after numbering, which counts them.
-    typed = _typed(_squeezed(raw).filter(_text_ok()), ["row_id", "name", "style"])
-    numbered = number_by_integer_key(typed, "row_id", "_n")
+    bounds = raw.agg(F.min("row_id"), F.max("row_id")).first()
+    if bounds[0] is None:
+        bounds = (0, 0)
+    typed = _typed(_squeezed(spread(raw, "row_id")).filter(_text_ok()), ["row_id", "name", "style"])
+    numbered = number_by_integer_key(typed, "row_id", "_n", bounds=bounds)
     bucket = ((F.col("_n") + (start - 1)) % n_buckets + 1).cast("int").alias("clustering_id")
     return numbered.select(bucket, *[c for c in RECIPE_COLUMNS if c != "clustering_id"]).filter(
         _complete(list(RECIPE_COLUMNS))
@@ -86,11 +90,17 @@ def clean_rejects(raw: DataFrame) -> DataFrame:
     """Every raw row the cleaning drops, with the first check it fails:
     ``text`` (name or style invalid), else ``missing`` (a value missing or
     unparseable). One pass, no shuffle."""
-    squeezed = _squeezed(raw).withColumn("_text_ok", _text_ok())
-    typed = _typed(squeezed, ["row_id", "_text_ok"])
-    complete = F.coalesce(_complete([*RAW_NUMBERS, "brew_method"]), F.lit(False))
-    reason = F.when(~F.col("_text_ok"), F.lit(REASON_TEXT)).when(~complete, F.lit(REASON_MISSING))
-    return typed.select("row_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    rows = _squeezed(spread(raw, "row_id"))
+    # A gravity that parses always converts, so completeness is decided on
+    # the text fields: one pattern test per field.
+    fields_ok = F.lit(True)
+    for c in RAW_NUMBERS:
+        fields_ok = fields_ok & is_decimal(F.col(c))
+    complete = fields_ok & F.coalesce(~F.col("brew_method").contains(MISSING_TOKEN), F.lit(False))
+    text_ok = _text_ok()
+    failed = rows.filter(~(text_ok & complete))
+    reason = F.when(~text_ok, F.lit(REASON_TEXT)).otherwise(F.lit(REASON_MISSING))
+    return failed.select("row_id", reason.alias("reason"))
 
 
 def ml_dataset(recipes: DataFrame, styles: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ cluster number, or for bisecting k-means the leaf the fitted tree assigns.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans
@@ -20,6 +21,12 @@ from pyspark.sql import functions as F
 DEFAULT_K = 5
 DEFAULT_MAX_ITER = 100
 DEFAULT_SEED = 42
+# k-means|| initialisation samples per partition, so one seed's local optimum
+# depends on how the points are partitioned; on data with outliers the optima
+# differ by tens of percent. Several initialisations (seeds seed, seed+1, ...)
+# are fitted and the one with the lowest cost is kept.
+DEFAULT_RESTARTS = 10
+DEFAULT_FIT_PARALLELISM = 4
 PREVIEW_OFFSET = 151
 PREVIEW_ROWS = 98
 
@@ -27,23 +34,37 @@ Centers = list[list[float]]
 
 
 def _vectors(points: DataFrame) -> DataFrame:
-    return points.select("row_id", array_to_vector("features").alias("vector"))
+    return points.select("row_id", "features", array_to_vector("features").alias("vector"))
 
 
 def fit_kmeans(
-    points: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER, seed: int = DEFAULT_SEED
+    points: DataFrame,
+    k: int = DEFAULT_K,
+    max_iter: int = DEFAULT_MAX_ITER,
+    seed: int = DEFAULT_SEED,
+    restarts: int = DEFAULT_RESTARTS,
+    parallelism: int = DEFAULT_FIT_PARALLELISM,
 ) -> Centers:
     """Fit k-means (k-means|| initialisation) and return the centres.
 
-    The parsed vectors are kept in memory (spilling to disk if needed) for
-    the iterations, then released.
+    ``restarts`` fits with seeds seed, seed + 1, ... run a few at a time;
+    the centres with the lowest total squared distance win (ties to the
+    earlier seed). The parsed vectors are kept in memory (spilling to disk if
+    needed) for all iterations of all fits, then released.
     """
     vectors = _vectors(points).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def one(s: int) -> tuple[float, Centers]:
+        model = KMeans(k=k, maxIter=max_iter, seed=s, featuresCol="vector").fit(vectors)
+        centers = [[float(x) for x in c] for c in model.clusterCenters()]
+        return kmeans_cost(vectors, centers).first()[0], centers
+
     try:
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="vector").fit(vectors)
-        return [[float(x) for x in c] for c in model.clusterCenters()]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fits = list(pool.map(one, [seed + i for i in range(max(1, restarts))]))
     finally:
         vectors.unpersist()
+    return min(fits, key=lambda f: f[0])[1] if fits else []
 
 
 def fit_bisecting(points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> BisectingKMeansModel:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mashtun.functions.text import DECIMAL_PATTERN, _full_match
+from mashtun.operators.partitioning import spread
 
 POINT_WIDTH = 10
 
@@ -28,6 +29,7 @@ def parse_points(lines: DataFrame, width: int = POINT_WIDTH) -> tuple[DataFrame,
     points: (row_id, features ARRAY<DOUBLE>) for every valid line, repeats
     kept. rejected: (row_id, line) for the rest. One narrow pass each.
     """
+    lines = spread(lines, "row_id")
     ok = valid_line(F.col("line"), width)
     features = F.transform(_fields(F.col("line")), lambda x: F.trim(x).cast("double"))
     points = lines.filter(ok).select("row_id", features.alias("features"))

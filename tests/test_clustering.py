@@ -76,7 +76,7 @@ def test_kmeans_cost_close_to_best_of_other_seeds(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     points = jobs._points(spark, data_dir)
     ours = jobs.kmeans_cost(spark, data_dir).first().cost
-    others = [clustering.kmeans_cost(points, clustering.fit_kmeans(points, seed=s)).first().cost for s in range(1, 11)]
+    others = [clustering.kmeans_cost(points, clustering.fit_kmeans(points, seed=s, restarts=1)).first().cost for s in range(1, 11)]
     assert ours <= 1.05 * min(others)
 
 
