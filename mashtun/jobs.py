@@ -434,12 +434,13 @@ def _tree_search(spark: SparkSession, data_dir: str, parallelism: int):
     n_classes = classification.class_count(tables.style_codes(spark, data_dir))
     train, test = classification.split(_labelled(spark, data_dir))
     train = classification.as_training_rows(train, n_classes)
-    train = train.repartition(classification.training_partitions(train.count()))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    n_parts = classification.training_partitions(train.count())
+    train = train.repartition(n_parts).persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    fits, histogram_mb = classification.fit_budget(spark, n_parts, parallelism)
     try:
         trials = classification.trial_grid()
-        models = classification.fit_grid(train, trials, parallelism)
+        models = classification.fit_grid(train, trials, fits, histogram_mb)
         rows = classification.score_trials(spark, test, trials, models).collect()
     finally:
         train.unpersist()
@@ -467,5 +468,6 @@ def tree_predictions(
     _, best, n_classes = _tree_search(spark, data_dir, parallelism)
     train, test = classification.split(_labelled(spark, data_dir))
     trial = classification.Trial(best.trial, best.impurity, best.max_depth, best.max_bins)
-    model = classification.fit_trial(classification.as_training_rows(train, n_classes), trial)
+    _, histogram_mb = classification.fit_budget(spark, classification.MIN_TRAINING_PARTITIONS, 1)
+    model = classification.fit_trial(classification.as_training_rows(train, n_classes), trial, histogram_mb=histogram_mb)
     return classification.predictions(classification.as_training_rows(test, n_classes), model)

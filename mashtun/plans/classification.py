@@ -109,10 +109,34 @@ def training_partitions(n_rows: int, rows_per_partition: int = ROWS_PER_TRAINING
     return max(MIN_TRAINING_PARTITIONS, -(-n_rows // rows_per_partition))
 
 
-def fit_trial(train: DataFrame, t: Trial, seed: int = DEFAULT_SEED) -> DecisionTreeClassificationModel:
+DEFAULT_HISTOGRAM_MB = 256  # Spark's default per-task budget for split statistics
+
+
+def fit_budget(spark: SparkSession, train_partitions: int, parallelism: int) -> tuple[int, int]:
+    """(parallel fits, histogram MB per task) that fit the memory at hand.
+
+    Each running fit holds up to ``histogram MB`` of split statistics per
+    training partition. In local mode every task shares the driver's heap,
+    so a small heap gets fewer concurrent fits and smaller histogram batches
+    (more passes, same tree). On a cluster the statistics live in executors
+    sized by the operator, and the defaults stand.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        return parallelism, DEFAULT_HISTOGRAM_MB
+    heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1 << 20)
+    budget_mb = heap_mb // 4
+    per_task = max(32, min(DEFAULT_HISTOGRAM_MB, budget_mb // max(1, train_partitions)))
+    fits = max(1, min(parallelism, budget_mb // (per_task * max(1, train_partitions))))
+    return fits, per_task
+
+
+def fit_trial(
+    train: DataFrame, t: Trial, seed: int = DEFAULT_SEED, histogram_mb: int = DEFAULT_HISTOGRAM_MB
+) -> DecisionTreeClassificationModel:
+    """Fit one tree. ``histogram_mb`` only batches the work; the tree is the same."""
     tree = DecisionTreeClassifier(
         labelCol="label", featuresCol="features", impurity=t.impurity, maxDepth=t.max_depth, maxBins=t.max_bins,
-        seed=seed,
+        seed=seed, maxMemoryInMB=histogram_mb,
     )
     return tree.fit(train)
 
@@ -156,7 +180,10 @@ def tree_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> d
 
 
 def fit_grid(
-    train: DataFrame, trials: Sequence[Trial], parallelism: int = DEFAULT_PARALLELISM
+    train: DataFrame,
+    trials: Sequence[Trial],
+    parallelism: int = DEFAULT_PARALLELISM,
+    histogram_mb: int = DEFAULT_HISTOGRAM_MB,
 ) -> dict[tuple[str, int], DecisionTreeClassificationModel]:
     """One tree per (impurity, bins), at the largest depth any trial asks for."""
     deepest: dict[tuple[str, int], int] = {}
@@ -167,7 +194,7 @@ def fit_grid(
     # bounds the whole search, so it should not start last.
     groups.sort(key=lambda t: (-t.max_depth, -t.max_bins, t.impurity))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = list(pool.map(lambda t: fit_trial(train, t), groups))
+        models = list(pool.map(lambda t: fit_trial(train, t, histogram_mb=histogram_mb), groups))
     return {(t.impurity, t.max_bins): m for t, m in zip(groups, models)}
 
 
