@@ -27,6 +27,9 @@ DEFAULT_SEED = 42
 # are fitted and the one with the lowest cost is kept.
 DEFAULT_RESTARTS = 10
 DEFAULT_FIT_PARALLELISM = 4
+# Each k-means iteration is one Spark job; for small inputs, fewer partitions
+# mean less scheduling per iteration, while large inputs keep ~1M points each.
+POINTS_PER_PARTITION = 1_000_000
 PREVIEW_OFFSET = 151
 PREVIEW_ROWS = 98
 
@@ -52,7 +55,9 @@ def fit_kmeans(
     earlier seed). The parsed vectors are kept in memory (spilling to disk if
     needed) for all iterations of all fits, then released.
     """
-    vectors = _vectors(points).persist(StorageLevel.MEMORY_AND_DISK)
+    n_points = points.count()
+    n_parts = max(2, -(-n_points // POINTS_PER_PARTITION))
+    vectors = _vectors(points).repartition(n_parts, "row_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(s: int) -> tuple[float, Centers]:
         model = KMeans(k=k, maxIter=max_iter, seed=s, featuresCol="vector").fit(vectors)
