@@ -212,3 +212,38 @@ def style_name_counts_approx(recipes: DataFrame, rsd: float = NAME_COUNT_RSD) ->
 STYLE_NAME_COUNTS_EXACT_SQL = """
 SELECT style, CAST(count(DISTINCT name) AS DOUBLE) AS n_names FROM beer_recipes GROUP BY style
 """
+
+
+def style_method_counts(recipes: DataFrame) -> DataFrame:
+    """Recipes per (style, brewing method), every row counted."""
+    return recipes.groupBy("style", "brew_method").agg(F.count(F.lit(1)).alias("n_recipes"))
+
+
+STYLE_METHOD_COUNTS_SQL = """
+SELECT style, brew_method, count(*) AS n_recipes FROM beer_recipes GROUP BY style, brew_method
+"""
+
+
+def color_name_counts(recipes: DataFrame, colors: DataFrame) -> DataFrame:
+    """Recipes per colour name of the lookup, by integer colour.
+
+    Rows without a colour are left out; colours missing from the lookup form
+    one group with a null name. Counting happens per integer colour first
+    (a few hundred values), so the lookup join touches only those.
+    """
+    per_id = (
+        recipes.select(color_id(F.col("color")).alias("color_id"))
+        .filter(F.col("color_id").isNotNull())
+        .groupBy("color_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    named = per_id.join(broadcast_if_small(colors), "color_id", "left")
+    return named.groupBy("color_name").agg(F.sum("n").alias("n_recipes"))
+
+
+COLOR_NAME_COUNTS_SQL = """
+SELECT c.color_name, count(*) AS n_recipes
+FROM beer_recipes r LEFT JOIN color_names c ON c.color_id = CAST(trunc(r.color) AS INTEGER)
+WHERE r.color IS NOT NULL
+GROUP BY c.color_name
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mashtun.operators.ordinal import number_in_order
-from mashtun.schema import MISSING_TOKEN, RAW_TEXT_COLUMNS, RECIPE_SCHEMA
+from mashtun.schema import MEASURES, MISSING_TOKEN, RAW_TEXT_COLUMNS, RECIPE_SCHEMA
 
 
 def with_file_order(df: DataFrame, name: str = "row_id") -> DataFrame:
@@ -60,6 +60,15 @@ def read_lookup(spark: SparkSession, path: str, schema: T.StructType | str) -> D
     return spark.read.schema(schema).option("header", False).csv(path)
 
 
+def read_labeled_csv(spark: SparkSession, path: str, with_row_id: bool = True) -> DataFrame:
+    """The headerless feature file: (row_id,) ten measures, then the integer label."""
+    cols = ([T.StructField("row_id", T.LongType())] if with_row_id else []) + [
+        T.StructField(c, T.DoubleType()) for c in MEASURES
+    ]
+    schema = T.StructType(cols + [T.StructField("label", T.IntegerType())])
+    return spark.read.schema(schema).option("header", False).option("mode", "FAILFAST").csv(path)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Replace the CSV at ``path``; ordering, if any, is the caller's."""
     df.write.mode("overwrite").option("header", header).csv(path)

@@ -69,3 +69,16 @@ def test_name_count_estimate_is_close(spark):
     rows = [dict(style="S", name=f"n{i % 700}") for i in range(2000)] + [dict(style="T", name="x")]
     got = {r.style: r.n_names for r in analytics.style_name_counts_approx(recipes(spark, rows)).collect()}
     assert abs(got["S"] - 700) <= 0.05 * 700 + 1 and got["T"] == 1.0
+
+
+def test_color_name_counts_group_by_lookup_name(spark):
+    df = recipes(spark, [dict(color=c) for c in [2.5, 3.9, 4.0, 500.0, None]])
+    colors = spark.createDataFrame([(2, "Pale Straw"), (3, "Straw"), (4, "Pale Gold")], "color_id INT, color_name STRING")
+    got = {r.color_name: r.n_recipes for r in analytics.color_name_counts(df, colors).collect()}
+    assert got == {"Pale Straw": 1, "Straw": 1, "Pale Gold": 1, None: 1}
+
+
+def test_style_method_counts(spark):
+    df = recipes(spark, [dict(style="A", brew_method="BIAB")] * 2 + [dict(style="A", brew_method="Extract")])
+    got = {(r.style, r.brew_method): r.n_recipes for r in analytics.style_method_counts(df).collect()}
+    assert got == {("A", "BIAB"): 2, ("A", "Extract"): 1}

@@ -22,6 +22,8 @@ ORACLES = {
     "double_malt_method_counts": (jobs.double_malt_method_counts, analytics.DOUBLE_MALT_METHOD_COUNTS_SQL),
     "closest_styles_by_abv": (jobs.closest_styles_by_abv, analytics.CLOSEST_STYLES_BY_ABV_SQL),
     "style_profile": (jobs.style_profile, analytics.STYLE_PROFILE_SQL),
+    "style_method_counts": (jobs.style_method_counts, analytics.STYLE_METHOD_COUNTS_SQL),
+    "color_name_counts": (jobs.color_name_counts, analytics.COLOR_NAME_COUNTS_SQL),
     "clean_recipes": (jobs.clean_recipes, cleaning.CLEAN_RECIPES_SQL),
     "clean_rejects": (jobs.clean_rejects, cleaning.CLEAN_REJECTS_SQL),
     "ml_dataset": (jobs.ml_dataset, cleaning.ML_DATASET_SQL),

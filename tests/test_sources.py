@@ -53,3 +53,20 @@ def test_output_root_is_under_shared_folder_and_per_input(spark):
     b = output_root(spark, "/data/two")
     assert a != b and a.startswith(shared_dir(spark))
     assert output_root(spark, "/data/one", "/elsewhere/") == "/elsewhere"
+
+
+def test_feature_file_round_trip_in_label_order(spark, scratch_dir):
+    from mashtun import jobs
+    from mashtun.sources.csv import read_labeled_csv
+
+    styles = spark.createDataFrame([(0, "Gose"), (1, "Saison")], "label INT, style STRING")
+    df = recipes(spark, [dict(style="Saison"), dict(style="Gose"), dict(style="Saison")])
+    data_dir = f"{scratch_dir}/in"
+    df.write.parquet(f"{data_dir}/beer_recipes.parquet")
+    styles.write.parquet(f"{data_dir}/style_codes.parquet")
+    out = jobs.ml_dataset(spark, data_dir, out_dir=f"{scratch_dir}/out")
+    back = read_labeled_csv(spark, f"{scratch_dir}/out/ml/features_csv")
+    assert sorted(back.collect()) == sorted(out.collect())
+    files = sorted(f for f in os.listdir(f"{scratch_dir}/out/ml/features_csv") if f.endswith(".csv"))
+    lines = [line for f in files for line in open(f"{scratch_dir}/out/ml/features_csv/{f}").read().splitlines()]
+    assert [int(line.split(",")[-1]) for line in lines] == [0, 1, 1]
