@@ -31,7 +31,10 @@ def subtract_by_value(df: DataFrame, other: DataFrame, columns: Sequence[str]) -
 
     Repeated rows of ``df`` that survive all stay (unlike ``subtract``), and a
     copy of a removed row is removed too (unlike ``exceptAll``). A left anti
-    join: both sides shuffle on the compared columns.
+    join: both sides shuffle on the compared columns. The probe side is first
+    reduced to distinct values (aggregated on the map side), so a value
+    repeated in a third of ``other`` still ships once per task; a hot value
+    on the ``df`` side is split by adaptive execution's skew handling.
     """
-    keys = other.select(*columns)
+    keys = other.select(*columns).distinct()
     return df.join(keys, list(columns), "left_anti")

@@ -22,7 +22,7 @@ from mashtun.functions.brewing import color_band, gravity_band
 from mashtun.operators import keyed
 from mashtun.operators.aggregates import band_counts, summarize
 from mashtun.operators.keyed import KeyedTableSpec
-from mashtun.operators.predicates import in_buckets
+from mashtun.operators.predicates import contains, in_buckets, starts_with
 from mashtun.plans.keyed_tables import BY_ABV, BY_ALL, BY_COLOR, BY_GRAVITY, BY_IBU, BY_STYLE, keyed_table_sql
 from mashtun.schema import BUCKETS, COLOR_BANDS, GRAVITY_BANDS
 
@@ -164,13 +164,13 @@ DEFAULT_STYLE_TEXT = "Exp"
 def name_prefix(recipes: DataFrame, prefix: str = DEFAULT_NAME_PREFIX) -> DataFrame:
     """All-measures table rows whose name starts with ``prefix`` (case-sensitive)."""
     table = keyed.build(recipes, BY_ALL)
-    return table.filter(F.col("name").startswith(prefix))
+    return table.filter(starts_with("name", prefix))
 
 
 def style_contains(recipes: DataFrame, text: str = DEFAULT_STYLE_TEXT) -> DataFrame:
     """All-measures table rows whose style contains ``text`` (case-sensitive)."""
     table = keyed.build(recipes, BY_ALL)
-    return table.filter(F.col("style").contains(text))
+    return table.filter(contains("style", text))
 
 
 _ALL_COLUMNS = ", ".join(BY_ALL.columns)
