@@ -67,15 +67,20 @@ def _complete(columns: list[str]) -> Column:
     return cond & ~F.col("brew_method").contains(MISSING_TOKEN)
 
 
-def clean_recipes(raw: DataFrame, n_buckets: int = len(BUCKETS), start: int = 0) -> DataFrame:
+def clean_recipes(
+    raw: DataFrame, n_buckets: int = len(BUCKETS), start: int = 0, bounds: tuple[int, int] | None = None
+) -> DataFrame:
     """The clean recipe table: one row per surviving raw row, repeats kept.
 
     ``start`` is the number of validated rows that came before ``raw`` (for
     an export cleaned in pieces); bucket numbering continues after them.
+    ``bounds`` (lowest, highest row_id), when the caller knows them, saves a
+    pass over ``raw``.
     """
     # Parse before numbering, so the numbering shuffle carries doubles, not
     # text; drop incomplete rows only after numbering, which counts them.
-    bounds = raw.agg(F.min("row_id"), F.max("row_id")).first()
+    if bounds is None:
+        bounds = raw.agg(F.min("row_id"), F.max("row_id")).first()
     if bounds[0] is None:
         bounds = (0, 0)
     typed = _typed(_squeezed(spread(raw, "row_id")).filter(_text_ok()), ["row_id", "name", "style"])

@@ -46,13 +46,16 @@ def process_batch(raw: DataFrame, batch_id: int, table_dir: str, progress_dir: s
 
 
 def _clean_batch(spark, raw, batch_id, offset, last_row, table_dir, progress_dir) -> None:
-    valid = raw.filter(
-        is_valid_label(squeeze_blanks(F.col("name"))) & is_valid_label(squeeze_blanks(F.col("style")))
-    )
-    n_valid, lo, hi = valid.agg(F.count(F.lit(1)), F.min("row_id"), F.max("row_id")).first()
+    ok = is_valid_label(squeeze_blanks(F.col("name"))) & is_valid_label(squeeze_blanks(F.col("style")))
+    valid_id = F.when(ok, F.col("row_id"))
+    # One pass for the batch's row range and its validated rows.
+    n_valid, lo, hi, raw_lo, raw_hi = raw.agg(
+        F.count(valid_id), F.min(valid_id), F.max(valid_id), F.min("row_id"), F.max("row_id")
+    ).first()
     if last_row is not None and lo is not None and lo <= last_row:
         raise OutOfOrderBatch(f"batch {batch_id} starts at row {lo}, not after row {last_row}")
-    clean = clean_recipes(raw, start=offset)
+    bounds = (raw_lo, raw_hi) if raw_lo is not None else (0, 0)
+    clean = clean_recipes(raw, start=offset, bounds=bounds)
     clean.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
     progress = spark.createDataFrame([(batch_id, n_valid, lo, hi)], PROGRESS_SCHEMA)
     progress.coalesce(1).write.mode("overwrite").parquet(f"{progress_dir}/batch={batch_id}")
