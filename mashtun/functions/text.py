@@ -16,7 +16,8 @@ VALID_LABEL_MIN_LENGTH = 3
 DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
-def _full_match(pattern: str) -> str:
+def anchored(pattern: str) -> str:
+    """The pattern with its final `$` anchored at the true end of the text."""
     # Java's `$` also matches just before a final line break; `\z` anchors at
     # the true end so a trailing newline never passes.
     return pattern[:-1] + "\\z" if pattern.endswith("$") else pattern
@@ -33,13 +34,13 @@ def is_valid_label(c: Column, min_length: int = VALID_LABEL_MIN_LENGTH) -> Colum
     Never null: a null input gives False, so the result can drive a filter
     and its negation alike.
     """
-    ok = c.isNotNull() & (F.length(c) >= min_length) & c.rlike(_full_match(VALID_LABEL_PATTERN))
+    ok = c.isNotNull() & (F.length(c) >= min_length) & c.rlike(anchored(VALID_LABEL_PATTERN))
     return F.coalesce(ok, F.lit(False))
 
 
 def is_decimal(c: Column) -> Column:
     """True when the trimmed text is a plain decimal number; False for null."""
-    return F.coalesce(F.trim(c).rlike(_full_match(DECIMAL_PATTERN)), F.lit(False))
+    return F.coalesce(F.trim(c).rlike(anchored(DECIMAL_PATTERN)), F.lit(False))
 
 
 def parse_decimal(c: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mashtun.functions.text import DECIMAL_PATTERN, _full_match
+from mashtun.functions.text import DECIMAL_PATTERN, anchored
 from mashtun.operators.partitioning import spread
 
 POINT_WIDTH = 10
@@ -19,7 +19,7 @@ def valid_line(line: Column | None = None, width: int = POINT_WIDTH) -> Column:
     """True when the line splits into exactly ``width`` decimal numbers
     (blanks around a field ignored)."""
     fields = _fields(F.col("line") if line is None else line)
-    numeric = F.forall(fields, lambda x: F.trim(x).rlike(_full_match(DECIMAL_PATTERN)))
+    numeric = F.forall(fields, lambda x: F.trim(x).rlike(anchored(DECIMAL_PATTERN)))
     return F.coalesce((F.size(fields) == width) & numeric, F.lit(False))
 
 
