@@ -21,7 +21,7 @@ from mashtun.plans.searches import Search
 from mashtun.sources import tables
 from mashtun.sources.points import parse_points
 from mashtun.sources.csv import write_csv
-from mashtun.sources.storage import output_root, write_table
+from mashtun.sources.storage import is_complete, output_root, write_table
 
 
 def keyed_table_path(root: str, spec: KeyedTableSpec, state: str = "loaded") -> str:
@@ -158,15 +158,21 @@ def _build_all(spark: SparkSession, recipes: DataFrame, root: str) -> DataFrame:
 # ---------------------------------------------------------------- deletes
 
 
+def _store_after_deletes(
+    spark: SparkSession, recipes: DataFrame, spec: KeyedTableSpec, deletes: tuple[searches.Delete, ...], root: str
+) -> DataFrame:
+    table = _load_table(spark, recipes, spec, root)
+    for d in deletes:
+        path = keyed_table_path(root, spec, d.step)
+        keyed.write(keyed.delete_where(table, d.predicate()), spec, path, already_clustered=True)
+        table = keyed.read(spark, spec, path)
+    return table
+
+
 def _delete_job(spec: KeyedTableSpec, deletes: tuple[searches.Delete, ...], name: str):
     def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
         root = output_root(spark, data_dir, out_dir)
-        table = _load_table(spark, tables.beer_recipes(spark, data_dir), spec, root)
-        for d in deletes:
-            path = keyed_table_path(root, spec, d.step)
-            keyed.write(keyed.delete_where(table, d.predicate()), spec, path, already_clustered=True)
-            table = keyed.read(spark, spec, path)
-        return table
+        return _store_after_deletes(spark, tables.beer_recipes(spark, data_dir), spec, deletes, root)
 
     job.__name__ = name
     steps = ", then ".join(d.step for d in deletes)
@@ -206,12 +212,29 @@ merge_batch_by_gravity = _merge_job(keyed_tables.BY_GRAVITY, "merge_batch_by_gra
 # ---------------------------------------------------------------- searches
 
 
+def stored_state(search: Search) -> str:
+    """Name of the stored table state a search reads: after its last delete."""
+    return search.deletes[-1].step if search.deletes else "loaded"
+
+
 def _search_job(search: Search, name: str):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return searches.run(tables.beer_recipes(spark, data_dir), search)
+    def job(spark: SparkSession, data_dir: str, out_dir: str | None = None, stored: bool = False) -> DataFrame:
+        recipes = tables.beer_recipes(spark, data_dir)
+        if not stored:
+            return searches.run(recipes, search)
+        # Serve from the table the delete jobs stored (sorted by key, so range
+        # filters skip row groups); build and store it first if it is missing.
+        root = output_root(spark, data_dir, out_dir)
+        path = keyed_table_path(root, search.table, stored_state(search))
+        if not is_complete(spark, path):
+            _store_after_deletes(spark, recipes, search.table, search.deletes, root)
+        return searches.run(recipes, search, table=keyed.read(spark, search.table, path))
 
     job.__name__ = name
-    job.__doc__ = f"Search {search.table.name} after its deletes ({search.kind})."
+    job.__doc__ = (
+        f"Search {search.table.name} after its deletes ({search.kind}); with ``stored`` "
+        "read the stored table state instead of recomputing it from the recipes."
+    )
     return job
 
 

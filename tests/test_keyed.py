@@ -93,3 +93,17 @@ def test_write_and_read_round_trip_with_odd_partition_values(spark, scratch_dir)
     back = keyed.read(spark, keyed_tables.BY_STYLE, path)
     assert back.columns == list(keyed_tables.BY_STYLE.columns)
     assert sorted(back.collect()) == sorted(table.collect())
+
+
+def test_stored_search_equals_recomputed(spark, data_root, scratch_dir):
+    from mashtun import jobs
+
+    def rounded(rows):
+        # sums may add in another order; compare to 9 decimals
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+
+    data_dir = f"{data_root}/odd"
+    for job in (jobs.abv_range, jobs.ibu_summary, jobs.color_black, jobs.gravity_band_counts):
+        fresh = job(spark, data_dir).collect()
+        served = job(spark, data_dir, out_dir=scratch_dir, stored=True).collect()
+        assert rounded(served) == rounded(fresh)
