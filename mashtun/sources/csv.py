@@ -2,18 +2,17 @@
 the headerless feature file.
 
 CSV rows carry no position of their own. ``with_file_order`` recovers the
-line order across files and splits from the scan's file metadata, numbered
-with the distributed ordinal, so the raw export gets the ``row_id`` that
-bucketing and upserts rely on.
+line order across files and splits from the scan's file metadata, so the raw
+export gets the ``row_id`` that bucketing and upserts rely on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mashtun.operators.ordinal import number_in_order
+from mashtun.operators.joins import broadcast_if_small
 from mashtun.schema import MEASURES, MISSING_TOKEN, RAW_TEXT_COLUMNS, RECIPE_SCHEMA
 
 
@@ -21,7 +20,10 @@ def with_file_order(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Add a 0-based line position in (file, offset, line) order.
 
     Must be applied directly on a file scan, before any shuffle, so that each
-    task still reads its file split from start to end.
+    task still reads its file splits from start to end. A line's position is
+    the number of lines in the splits before its own, in (file, offset)
+    order, plus its place inside its split. Only a one-row-per-split table is
+    aggregated and ordered; the lines themselves are never shuffled.
     """
     tagged = df.select(
         "*",
@@ -29,8 +31,15 @@ def with_file_order(df: DataFrame, name: str = "row_id") -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_line"),
     )
-    numbered = number_in_order(tagged, ["_file", "_block", "_line"], name="_ordinal")
-    return numbered.withColumn(name, F.col("_ordinal") - 1).drop("_file", "_block", "_line", "_ordinal")
+    splits = tagged.groupBy("_file", "_block").agg(
+        F.min("_line").alias("_first"), F.count(F.lit(1)).alias("_size")
+    )
+    # One row per file split: bounded by input size / split size.
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    numbered = tagged.join(broadcast_if_small(offsets), ["_file", "_block"])
+    position = F.col("_offset") + F.col("_line") - F.col("_first")
+    return numbered.withColumn(name, position).drop("_file", "_block", "_line", "_first", "_offset")
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -70,3 +70,20 @@ def test_feature_file_round_trip_in_label_order(spark, scratch_dir):
     files = sorted(f for f in os.listdir(f"{scratch_dir}/out/ml/features_csv") if f.endswith(".csv"))
     lines = [line for f in files for line in open(f"{scratch_dir}/out/ml/features_csv/{f}").read().splitlines()]
     assert [int(line.split(",")[-1]) for line in lines] == [0, 1, 1]
+
+
+def test_file_order_across_many_splits(spark, scratch_dir):
+    def line(i):
+        return ",".join([f"v{i}"] * len(RAW_TEXT_COLUMNS))
+
+    folder = f"{scratch_dir}/export"
+    _write_export(folder, "a.csv", [line(i) for i in range(0, 400)])
+    _write_export(folder, "b.csv", [line(i) for i in range(400, 700)])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # several splits per file
+    try:
+        df = read_raw_csv(spark, folder)
+        got = sorted((r.row_id, r.beer_id) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i, f"v{i}") for i in range(700)]
