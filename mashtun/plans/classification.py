@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from mashtun.operators.sampling import DEFAULT_SEED, DEFAULT_THRESHOLD, hash_sample_flag, subtract_by_value
 from mashtun.schema import MEASURES
-from mashtun.sources.storage import shared_dir
+from mashtun.sources.storage import remove_own_folder, shared_dir
 
 IMPURITIES = ("gini", "entropy")
 MAX_DEPTHS = (3, 5, 7, 10, 12)
@@ -168,9 +168,12 @@ def tree_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> d
     """
     path = f"{shared_dir(spark)}/models/tree-{uuid.uuid4().hex}"
     model.write().save(path)
-    rows = spark.read.parquet(f"{path}/data").select(
-        "id", "prediction", "leftChild", "rightChild", "split.featureIndex", "split.leftCategoriesOrThreshold"
-    ).collect()
+    try:
+        rows = spark.read.parquet(f"{path}/data").select(
+            "id", "prediction", "leftChild", "rightChild", "split.featureIndex", "split.leftCategoriesOrThreshold"
+        ).collect()
+    finally:
+        remove_own_folder(spark, path)
     nodes = {}
     for r in rows:
         leaf = r.leftChild < 0

@@ -77,6 +77,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created itself moments before.
+
+    Callers pass only paths they generated (a fresh unique name) in the same
+    run; never a path from an argument, a setting or the data.
+    """
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty if it is missing."""
     fs, hpath = _fs(spark, path)
