@@ -81,3 +81,12 @@ def test_style_listing_is_in_name_order(spark, data_root):
     assert got == sorted(got) and len(got) > 0
     want = [r[0] for r in duck_rows(data_dir, searches.STYLE_LISTING_SQL)]
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_name_count_estimates_within_stated_error(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    got = {r.style: r.n_names for r in jobs.style_name_counts_approx(spark, data_dir).collect()}
+    exact = dict(duck_rows(data_dir, analytics.STYLE_NAME_COUNTS_EXACT_SQL))
+    assert set(got) == set(exact)
+    assert all(abs(got[s] - n) <= 0.05 * n + 1 for s, n in exact.items())
