@@ -7,7 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mashtun.functions.brewing import in_band
 from mashtun.schema import BUCKETS
 
 
@@ -16,11 +15,6 @@ def in_buckets(column: str = "clustering_id", buckets: Iterable[int] = BUCKETS)
     return F.col(column).isin(*list(buckets))
 
 
-def in_range(column: str, lower: float | None, upper: float | None) -> Column:
-    """Half-open range [lower, upper); None leaves that side open."""
-    return in_band(F.col(column), lower, upper)
-
-
 def starts_with(column: str, prefix: str) -> Column:
     """Case-sensitive prefix test (LIKE 'x%')."""
     return F.col(column).startswith(prefix)

@@ -118,14 +118,3 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a written table, restoring the column order the writer had."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
-
-
-def snapshot_path(table_root: str, step: str) -> str:
-    """Folder of one named state of a table, e.g. after a given delete."""
-    return f"{table_root.rstrip('/')}/{step}"
