@@ -29,6 +29,7 @@ def keyed_table_path(root: str, spec: KeyedTableSpec, state: str = "loaded") ->
     then one folder per delete or merge step."""
     return f"{root}/keyed/{spec.name}/{state}"
 
+
 # ---------------------------------------------------------------- analytics
 
 
