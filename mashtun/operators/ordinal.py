@@ -54,8 +54,9 @@ def number_by_integer_key(
     ``bounds`` (lowest, highest key) may be taken from a cheaper source, such
     as the unfiltered table; any range covering the keys works.
 
-    The block sizes are read off the numbered rows themselves, so both uses
-    of the block shuffle share one exchange and ``df`` is computed once.
+    The block sizes come from a second, narrow pass: Catalyst prunes it to
+    the key and whatever ``df``'s filters need, so wide rows and expensive
+    projections are computed only once, in the numbering pass.
     """
     lo, hi = bounds if bounds is not None else df.agg(F.min(key), F.max(key)).first()
     if lo is None:
