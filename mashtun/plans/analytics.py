@@ -15,9 +15,12 @@ from mashtun.functions.brewing import (
     REAL_ATTENUATION_FACTOR,
     apparent_attenuation,
     color_id,
+    gravity_band,
+    in_band,
     is_double_malt,
     real_attenuation,
 )
+from mashtun.schema import GRAVITY_BANDS
 from mashtun.operators.aggregates import closest_pair, mean_stddev, most_frequent
 from mashtun.operators.joins import broadcast_if_small
 
@@ -247,3 +250,36 @@ FROM beer_recipes r LEFT JOIN color_names c ON c.color_id = CAST(trunc(r.color)
 WHERE r.color IS NOT NULL
 GROUP BY c.color_name
 """
+
+
+def _band_column(name: str) -> str:
+    return "n_" + name.replace(" ", "_")
+
+
+def style_strength_profile(recipes: DataFrame) -> DataFrame:
+    """Per style: recipes in each boil-gravity strength class, plus those with
+    no class (gravity missing or below the first class), from one pass.
+
+    Every class is its own count column, so the groupBy keeps one small
+    buffer per style and aggregates on the map side.
+    """
+    g = F.col("boil_gravity")
+    counts = [
+        F.count_if(F.coalesce(in_band(g, lo, hi), F.lit(False))).alias(_band_column(name))
+        for name, lo, hi in GRAVITY_BANDS
+    ]
+    unclassed = F.count_if(gravity_band(g).isNull()).alias("n_unclassed")
+    return recipes.groupBy("style").agg(F.count(F.lit(1)).alias("n_recipes"), *counts, unclassed)
+
+
+STYLE_STRENGTH_PROFILE_SQL = (
+    "SELECT style, count(*) AS n_recipes, "
+    + ", ".join(
+        f"count(*) FILTER (WHERE boil_gravity >= {lo!r}"
+        + (f" AND boil_gravity < {hi!r}" if hi is not None else "")
+        + f") AS {_band_column(name)}"
+        for name, lo, hi in GRAVITY_BANDS
+    )
+    + f", count(*) FILTER (WHERE boil_gravity IS NULL OR boil_gravity < {GRAVITY_BANDS[0][1]!r}) AS n_unclassed"
+    + " FROM beer_recipes GROUP BY style"
+)

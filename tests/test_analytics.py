@@ -82,3 +82,10 @@ def test_style_method_counts(spark):
     df = recipes(spark, [dict(style="A", brew_method="BIAB")] * 2 + [dict(style="A", brew_method="Extract")])
     got = {(r.style, r.brew_method): r.n_recipes for r in analytics.style_method_counts(df).collect()}
     assert got == {("A", "BIAB"): 2, ("A", "Extract"): 1}
+
+
+def test_style_strength_profile(spark):
+    rows = [dict(style="S", boil_gravity=g) for g in [2.9, 3.0, 7.99, 8.0, 12.5, 14.5, 99.0, None]]
+    out = analytics.style_strength_profile(recipes(spark, rows)).first().asDict()
+    assert out == {"style": "S", "n_recipes": 8, "n_non_alcoholic": 2, "n_light": 1, "n_normal": 0,
+                   "n_special": 1, "n_double_malt": 2, "n_unclassed": 2}
