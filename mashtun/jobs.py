@@ -85,6 +85,10 @@ def style_strength_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.style_strength_profile(tables.beer_recipes(spark, data_dir))
 
 
+def method_color_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.method_color_profile(tables.beer_recipes(spark, data_dir))
+
+
 def color_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.color_name_counts(tables.beer_recipes(spark, data_dir), tables.color_names(spark, data_dir))
 

@@ -14,13 +14,14 @@ from mashtun.functions.brewing import (
     DOUBLE_MALT_GRAVITY,
     REAL_ATTENUATION_FACTOR,
     apparent_attenuation,
+    color_band,
     color_id,
     gravity_band,
     in_band,
     is_double_malt,
     real_attenuation,
 )
-from mashtun.schema import GRAVITY_BANDS
+from mashtun.schema import COLOR_BANDS, GRAVITY_BANDS
 from mashtun.operators.aggregates import closest_pair, mean_stddev, most_frequent
 from mashtun.operators.joins import broadcast_if_small
 
@@ -283,3 +284,28 @@ STYLE_STRENGTH_PROFILE_SQL = (
     + f", count(*) FILTER (WHERE boil_gravity IS NULL OR boil_gravity < {GRAVITY_BANDS[0][1]!r}) AS n_unclassed"
     + " FROM beer_recipes GROUP BY style"
 )
+
+
+def method_color_profile(recipes: DataFrame) -> DataFrame:
+    """Per brewing method: recipes in each colour band, plus those with no
+    band (colour missing or below the first band), from one pass."""
+    c = F.col("color")
+    counts = [
+        F.count_if(F.coalesce(in_band(c, lo, hi), F.lit(False))).alias(_band_column(name).lower())
+        for name, lo, hi in COLOR_BANDS
+    ]
+    unbanded = F.count_if(color_band(c).isNull()).alias("n_unbanded")
+    return recipes.groupBy("brew_method").agg(F.count(F.lit(1)).alias("n_recipes"), *counts, unbanded)
+
+
+METHOD_COLOR_PROFILE_SQL = (
+    "SELECT brew_method, count(*) AS n_recipes, "
+    + ", ".join(
+        f"count(*) FILTER (WHERE color >= {lo!r}"
+        + (f" AND color < {hi!r}" if hi is not None else "")
+        + f") AS {_band_column(name).lower()}"
+        for name, lo, hi in COLOR_BANDS
+    )
+    + f", count(*) FILTER (WHERE color IS NULL OR color < {COLOR_BANDS[0][1]!r}) AS n_unbanded"
+    + " FROM beer_recipes GROUP BY brew_method"
+)

@@ -89,3 +89,10 @@ def test_style_strength_profile(spark):
     out = analytics.style_strength_profile(recipes(spark, rows)).first().asDict()
     assert out == {"style": "S", "n_recipes": 8, "n_non_alcoholic": 2, "n_light": 1, "n_normal": 0,
                    "n_special": 1, "n_double_malt": 2, "n_unclassed": 2}
+
+
+def test_method_color_profile(spark):
+    rows = [dict(brew_method="BIAB", color=c) for c in [1.9, 2.0, 3.5, 40.0, 200.0]]
+    out = analytics.method_color_profile(recipes(spark, rows)).first().asDict()
+    assert out["n_recipes"] == 5 and out["n_pale_straw"] == 1 and out["n_straw"] == 1
+    assert out["n_black"] == 2 and out["n_unbanded"] == 1

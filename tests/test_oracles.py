@@ -25,6 +25,7 @@ ORACLES = {
     "style_method_counts": (jobs.style_method_counts, analytics.STYLE_METHOD_COUNTS_SQL),
     "color_name_counts": (jobs.color_name_counts, analytics.COLOR_NAME_COUNTS_SQL),
     "style_strength_profile": (jobs.style_strength_profile, analytics.STYLE_STRENGTH_PROFILE_SQL),
+    "method_color_profile": (jobs.method_color_profile, analytics.METHOD_COLOR_PROFILE_SQL),
     "clean_recipes": (jobs.clean_recipes, cleaning.CLEAN_RECIPES_SQL),
     "clean_rejects": (jobs.clean_rejects, cleaning.CLEAN_REJECTS_SQL),
     "ml_dataset": (jobs.ml_dataset, cleaning.ML_DATASET_SQL),
