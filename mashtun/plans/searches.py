@@ -173,7 +173,6 @@ def style_contains(recipes: DataFrame, text: str = DEFAULT_STYLE_TEXT) -> DataFr
     return table.filter(contains("style", text))
 
 
-_ALL_COLUMNS = ", ".join(BY_ALL.columns)
 NAME_PREFIX_SQL = f"SELECT * FROM ({keyed_table_sql(BY_ALL)}) WHERE starts_with(name, 'Summer')"
 STYLE_CONTAINS_SQL = f"SELECT * FROM ({keyed_table_sql(BY_ALL)}) WHERE contains(style, 'Exp')"
 
