@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -52,6 +52,39 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     return rows.join(hot, key).unionByName(spread)
 
 
+def in_blocks(rows: DataFrame, key: str, weight: str, limit: int) -> DataFrame:
+    """Give rows a column ``unit`` such that any two rows of a key meet in one
+    unit, and no unit's weight goes far beyond ``limit``.
+
+    ``weight`` is the sum over all rows of the key. A heavier key is
+    cut into parts by a hash of doc_id, and each pair of parts is a unit.
+    """
+    parts = F.when(F.col(weight) <= limit, 1).otherwise(F.ceil(F.col(weight) * 2 / limit)).cast("int")
+    part = F.pmod(F.xxhash64("doc_id", F.lit(7)), parts)
+    other = F.explode(F.sequence(F.lit(0), parts - 1))
+    rows = rows.select("*", part.alias("_part"), other.alias("_other"))
+    unit = F.xxhash64(key, F.least("_part", "_other"), F.greatest("_part", "_other"))
+    return rows.withColumn("unit", unit).drop("_part", "_other")
+
+
+def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, np.ndarray]]:
+    """A spanning forest of the graph over 0..n-1 in which ``near(i, others)``
+    says which of ``others`` are linked with ``i``. Returns (i, its new
+    neighbours). Nodes already reached are not compared again."""
+    links, waiting, left = [], [], np.arange(n)
+    while len(left):
+        if waiting:
+            i = waiting.pop()
+        else:
+            i, left = int(left[0]), left[1:]
+        hit = near(i, left) if len(left) else np.zeros(0, bool)
+        if hit.any():
+            links.append((i, left[hit]))
+            waiting.extend(left[hit].tolist())
+            left = left[~hit]
+    return links
+
+
 def each_group(batches: Iterable[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Cut batches sorted by ``key`` into one frame per key, also where a key's
     rows continue in the next batch. Only the open group is held."""

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mashtun.llm import bpe, exact_dedup, language, mixing, token_codes, token_counts
+from mashtun.llm import bpe, exact_dedup, language, markov_scores, mixing, sketch_join, token_codes, token_counts, vector_dedup
+from mashtun.llm import personal_data as pii
 from mashtun.llm.common import new_folder
 
 END_ID = 2
@@ -68,3 +69,28 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_file: str | None =
     token_codes.write_token_files(documents(spark, data_dir), tokenizer_file or tokenizer_path("word_bpe_49k.json"), path, END_ID)
     return token_codes.read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of the embeddings that nearly coincide."""
+    return vector_dedup.near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return sketch_join.near_duplicates(documents(spark, data_dir), width=3, percent=90)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the spans that
+    the strict patterns find, and all spans."""
+    found = pii.find_personal_data(documents(spark, data_dir))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(pii.span_text(F.col("base")), 256).alias("base_sha256"),
+                        pii.span_text(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from those that are not held out."""
+    scores = markov_scores.score_documents(documents(spark, data_dir), "crc32(binary(string(doc_id))) % 7 != 2")
+    return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
