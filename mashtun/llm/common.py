@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/mashtun/llm/{label}-{uuid.uuid4().hex}"
 
 
+def some_rows(df: DataFrame, key: Sequence[str], n: int) -> DataFrame:
+    """At most ``n`` rows, the same ones whenever the rows are the same: those
+    with the smallest hash of ``key``. A first cut by hash leaves about twice as
+    many, so that tasks do not each send their own ``n`` rows to the driver."""
+    total, place = df.count(), F.xxhash64(*key)
+    if total > 2 * n:
+        df = df.filter(F.pmod(place, F.lit(1 << 40)) < int((1 << 40) * 2 * n / total))
+    return df.orderBy(F.pmod(place, F.lit(1 << 40)), *key).limit(n)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     x = (x ^ (x >> np.uint64(30))) * _MIX[0]
@@ -85,6 +95,13 @@ def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> lis
     return links
 
 
+def in_slices(batches: Iterable[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """Smaller batches, for work that needs many times the memory of its texts."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]
+
+
 def each_group(batches: Iterable[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Cut batches sorted by ``key`` into one frame per key, also where a key's
     rows continue in the next batch. Only the open group is held."""

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mashtun.llm.common import mix
+from mashtun.llm.common import in_slices, mix
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 64
@@ -116,7 +116,7 @@ def fit_language_filters(training: DataFrame, docs_per_language: int = TRAINING_
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for language, texts in batch.groupby("lang")["text"]:
                 grams, n = np.unique(np.concatenate([ngrams(t) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": language, "gram": grams.view(np.int64), "n": n})

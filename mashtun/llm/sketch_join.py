@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from mashtun.llm.common import each_group, in_blocks, join_groups, mix, settled, spanning_links
+from mashtun.llm.common import each_group, in_blocks, in_slices, join_groups, mix, settled, spanning_links
 from mashtun.llm.components import connected_components
 from mashtun.operators.joins import broadcast_if_small
 
@@ -136,7 +136,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     texts = docs.filter("doc_id is not null").select("doc_id", "text")
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingles(t, width) for t in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
@@ -190,7 +190,7 @@ def _verified_links(texts: DataFrame, groups: DataFrame, width: int, percent: in
     """Links inside the groups, by the full sets of shingles."""
 
     def hash_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingles(t, width) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "component": batch["component"],
                                 "n": [len(s) for s in sets], "hashes": [s.tobytes() for s in sets]})

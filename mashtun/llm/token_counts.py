@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from mashtun.llm.bpe import CHUNK_BOUNDARY, REMEMBERED_CHUNKS, REMEMBERED_LENGTH
+from mashtun.llm.common import in_slices
 
 RULES = ("first", "last", "most")
 COUNT_SCHEMA = "doc_id long, section int, start long, end long, n_tokens long"
@@ -90,7 +91,7 @@ def count_section_tokens(docs: DataFrame, tokenizer_file: str, separator: str =
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.encode_special_tokens = True
         spans = TokenSpans(tokenizer)
-        for batch in batches:
+        for batch in in_slices(batches):
             found = []
             for text in batch["text"]:
                 text = text or ""
