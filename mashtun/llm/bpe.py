@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import re
+import struct
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -20,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from mashtun.llm.common import mix
+from mashtun.llm.common import in_slices, mix
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -94,6 +95,7 @@ class ByteTokenizer:
     """Encodes text to ids and ids back to bytes for one vocabulary of ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        self.ranks = ranks
         self.table = PerfectHash(ranks)
         self.longest = max(map(len, ranks), default=0)
         self.tokens = {i: token for token, i in ranks.items()}
@@ -111,30 +113,29 @@ class ByteTokenizer:
         return [whole] if whole is not None else self._merge(piece)
 
     def _merge(self, piece: bytes) -> list[int]:
-        n = len(piece)
-        after = [*range(1, n + 1), n + 1]  # start of the next token, for each token's start
+        rank, n = self.ranks.get, len(piece)
+        after = list(range(1, n + 2))  # start of the next token, for each token's start
         before = list(range(-1, n))
-
-        def pair(left: int) -> tuple[int, int, int, int] | None:
-            middle = after[left]
-            if middle >= n or after[middle] - left > self.longest:
-                return None
-            rank = self.table.get(piece[left:after[middle]])
-            return None if rank is None else (rank, left, middle, after[middle])
-
-        heap = [p for p in map(pair, range(n - 1)) if p]
+        # A heap entry is one number: the rank of a pair, its start and its end.
+        bits = (n + 1).bit_length()
+        mask = (1 << bits) - 1
+        heap = [(r << bits | i) << bits | i + 2 for i in range(n - 1) if (r := rank(piece[i:i + 2])) is not None]
         heapify(heap)
         while heap:
-            _, left, middle, end = heappop(heap)
-            if after[left] != middle or after[middle] != end:
+            pair = heappop(heap)
+            left, end = pair >> bits & mask, pair & mask
+            middle = after[left]
+            if after[middle] != end:
                 continue  # one of the two has been joined with another token
             after[left], after[middle], before[end] = end, -1, left
-            for start in (before[left], left):
-                if start >= 0 and (p := pair(start)):
-                    heappush(heap, p)
+            if end < n and (r := rank(piece[left:after[end]])) is not None:
+                heappush(heap, (r << bits | left) << bits | after[end])
+            start = before[left]
+            if start >= 0 and (r := rank(piece[start:end])) is not None:
+                heappush(heap, (r << bits | start) << bits | end)
         ids, at = [], 0
         while at < n:
-            ids.append(self.table.get(piece[at:after[at]]))
+            ids.append(rank(piece[at:after[at]]))
             at = after[at]
         return ids
 
@@ -150,17 +151,25 @@ class ByteTokenizer:
 
 
 class _Chunks(dict):
-    """Ids, as bytes, of the chunks met most recently; others are worked out."""
+    """Ids, as bytes, of the chunks met most recently; others are worked out.
+
+    When it is full, its items become the older half, from which those that are
+    met again come back.
+    """
 
     def __init__(self, tokenizer: ByteTokenizer):
         self.tokenizer = tokenizer
+        self.older: dict[str, bytes] = {}
         self.split = regex.compile(tokenizer.pattern).findall
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = [i for p in self.split(chunk) for i in self.tokenizer.piece(p.encode())]
-        packed = np.array(ids, "<u4").tobytes()
+        packed = self.older.get(chunk)
+        if packed is None:
+            ids = [i for p in self.split(chunk) for i in self.tokenizer.piece(p.encode())]
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_CHUNKS:
+                self.older = dict(self)
                 self.clear()
             self[chunk] = packed
         return packed
@@ -177,7 +186,7 @@ def encode_documents(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunks = shared.value.chunk_encoder()
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [chunks.encode(t or "") for t in batch["text"]]})
 
     return docs.filter("doc_id is not null").select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
@@ -188,7 +197,7 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield batch.assign(decoded=[shared.value.decode(ids) for ids in batch["ids"]])
 
     return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, ids binary, decoded binary")
