@@ -164,7 +164,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def _sketch_links(profiles: DataFrame, percent: int) -> DataFrame:
     """Links between documents that share a segment and whose sketches are close
     enough, as a spanning forest per bucket."""
-    rows = profiles.select(F.explode("keys").alias("key"), "doc_id").repartition("key")
+    # The filter is what the join below would add; with it there, both uses of
+    # these rows have the same plan and Spark shuffles them once.
+    rows = profiles.select(F.explode("keys").alias("key"), "doc_id").filter("key IS NOT NULL").repartition("key")
     buckets = rows.groupBy("key").agg(
         F.count("*").alias("members"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
         F.bit_xor(F.xxhash64("doc_id")).alias("who"),
