@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No pre-token of the pattern above reaches from a printed character over the
 # blank or line break that follows it, so texts may be cut there.
 CHUNK_BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
-REMEMBERED_CHUNKS = 200_000
+REMEMBERED_CHUNKS = 100_000
 REMEMBERED_LENGTH = 64
 
 
