@@ -21,7 +21,7 @@ from mashtun.plans.searches import Search
 from mashtun.sources import tables
 from mashtun.sources.points import parse_points
 from mashtun.sources.csv import write_csv
-from mashtun.sources.storage import is_complete, output_root, write_table
+from mashtun.sources.storage import input_version, is_complete, output_root, write_table
 
 
 def keyed_table_path(root: str, spec: KeyedTableSpec, state: str = "loaded") -> str:
@@ -352,7 +352,7 @@ def ml_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 # ---------------------------------------------------------------- clustering
 
-# Fitted models by (application, input folder, algorithm, settings), so the
+# Fitted models by (application, state of the input files, algorithm, settings), so the
 # five outputs of one fit share it within an application.
 _FITS: dict[tuple, object] = {}
 
@@ -371,14 +371,14 @@ def parse_points_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _kmeans_centers(spark: SparkSession, data_dir: str, k: int, max_iter: int, seed: int) -> clustering.Centers:
-    key = (spark.sparkContext.applicationId, data_dir, "kmeans", k, max_iter, seed)
+    key = (spark.sparkContext.applicationId, input_version(spark, data_dir), "kmeans", k, max_iter, seed)
     if key not in _FITS:
         _FITS[key] = clustering.fit_kmeans(_points(spark, data_dir), k, max_iter, seed)
     return _FITS[key]
 
 
 def _bisecting_model(spark: SparkSession, data_dir: str, k: int, seed: int):
-    key = (spark.sparkContext.applicationId, data_dir, "bisecting", k, seed)
+    key = (spark.sparkContext.applicationId, input_version(spark, data_dir), "bisecting", k, seed)
     if key not in _FITS:
         _FITS[key] = clustering.fit_bisecting(_points(spark, data_dir), k, seed)
     return _FITS[key]
@@ -468,14 +468,14 @@ def _tree_search(spark: SparkSession, data_dir: str, parallelism: int):
 
     Returns the grid, the best trial and the training rows' class count.
     """
-    key = (spark.sparkContext.applicationId, data_dir, "tree")
+    key = (spark.sparkContext.applicationId, input_version(spark, data_dir), "tree")
     if key in _FITS:
         return _FITS[key]
     n_classes = classification.class_count(tables.style_codes(spark, data_dir))
     train, test = classification.split(_labelled(spark, data_dir))
     train = classification.as_training_rows(train, n_classes)
-    n_parts = classification.training_partitions(train.count())
-    train = train.repartition(n_parts).persist(StorageLevel.MEMORY_AND_DISK)
+    n_parts = classification.TRAINING_PARTITIONS
+    train = classification.laid_out(train).persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     fits, histogram_mb = classification.fit_budget(spark, n_parts, parallelism)
     try:
@@ -508,6 +508,7 @@ def tree_predictions(
     _, best, n_classes = _tree_search(spark, data_dir, parallelism)
     train, test = classification.split(_labelled(spark, data_dir))
     trial = classification.Trial(best.trial, best.impurity, best.max_depth, best.max_bins)
-    _, histogram_mb = classification.fit_budget(spark, classification.MIN_TRAINING_PARTITIONS, 1)
-    model = classification.fit_trial(classification.as_training_rows(train, n_classes), trial, histogram_mb=histogram_mb)
+    _, histogram_mb = classification.fit_budget(spark, classification.TRAINING_PARTITIONS, 1)
+    train = classification.laid_out(classification.as_training_rows(train, n_classes))
+    model = classification.fit_trial(train, trial, histogram_mb=histogram_mb)
     return classification.predictions(classification.as_training_rows(test, n_classes), model)

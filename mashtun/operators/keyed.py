@@ -131,7 +131,11 @@ def write(
     num_partitions: int | None = None,
     already_clustered: bool = False,
 ) -> None:
-    """Store a keyed table partitioned by its partition key, sorted by its key.
+    """Store a keyed table in files that hold disjoint, sorted ranges of its key.
+
+    Rows of one partition key lie together, and file statistics let a search
+    skip the others. The key stays inside the files: as folder names, empty text
+    would come back as null, and a table could not consist of key columns alone.
 
     ``already_clustered`` says the rows come from a stored table of the same
     key with rows removed (a delete): its files already hold disjoint key
@@ -139,9 +143,9 @@ def write(
     """
     rows = table.select(*spec.columns)
     if already_clustered:
-        rows.sortWithinPartitions(*spec.key).write.mode("overwrite").partitionBy(*spec.partition_key).parquet(path)
+        write_table(rows.sortWithinPartitions(*spec.key), path)
         return
-    write_table(rows, path, partition_by=spec.partition_key, sort_by=spec.key, num_partitions=num_partitions)
+    write_table(rows, path, sort_by=spec.key, num_partitions=num_partitions)
 
 
 def write_with_order(table: DataFrame, spec: KeyedTableSpec, path: str, num_partitions: int | None = None) -> None:

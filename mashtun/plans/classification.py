@@ -38,10 +38,8 @@ IMPURITIES = ("gini", "entropy")
 MAX_DEPTHS = (3, 5, 7, 10, 12)
 MAX_BINS = (16, 32, 64, 128, 256)
 DEFAULT_PARALLELISM = 4
-# Tree fitting merges one class histogram per node per partition on every
-# pass, so partitions beyond what the data needs only add merge work.
-ROWS_PER_TRAINING_PARTITION = 1_000_000
-MIN_TRAINING_PARTITIONS = 2
+# Partitions of the training rows, whatever their number; part of what defines a tree.
+TRAINING_PARTITIONS = 4
 
 SPLIT_TRAIN = "train"
 SPLIT_TEST = "test"
@@ -103,9 +101,14 @@ def as_training_rows(labelled: DataFrame, n_classes: int) -> DataFrame:
     return assembled.select("row_id", *MEASURES, label, "features")
 
 
-def training_partitions(n_rows: int, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> int:
-    """Partitions for the persisted training rows: enough for the data, no more."""
-    return max(MIN_TRAINING_PARTITIONS, -(-n_rows // rows_per_partition))
+def laid_out(train: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Training rows in an order that depends on their row_id alone.
+
+    Spark samples split points partition by partition, so the tree depends on
+    how the rows lie. Every fit uses this layout; raise ``partitions`` for large
+    tables, and use the same number wherever trees are to be compared.
+    """
+    return train.repartition(partitions, "row_id").sortWithinPartitions("row_id")
 
 
 DEFAULT_HISTOGRAM_MB = 256  # Spark's default per-task budget for split statistics

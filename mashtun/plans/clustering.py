@@ -27,17 +27,19 @@ DEFAULT_SEED = 42
 # are fitted and the one with the lowest cost is kept.
 DEFAULT_RESTARTS = 10
 DEFAULT_FIT_PARALLELISM = 4
-# Each k-means iteration is one Spark job; for small inputs, fewer partitions
-# mean less scheduling per iteration, while large inputs keep ~1M points each.
-POINTS_PER_PARTITION = 1_000_000
+# Partitions of the points in a fit, whatever their number: the start of k-means
+# is sampled per partition, so the layout is part of what defines the result.
+FIT_PARTITIONS = 8
 PREVIEW_OFFSET = 151
 PREVIEW_ROWS = 98
 
 Centers = list[list[float]]
 
 
-def _vectors(points: DataFrame) -> DataFrame:
-    return points.select("row_id", "features", array_to_vector("features").alias("vector"))
+def _vectors(points: DataFrame, partitions: int) -> DataFrame:
+    """Vectors of the points, in an order that depends on their row_id alone."""
+    rows = points.select("row_id", "features", array_to_vector("features").alias("vector"))
+    return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
 
 
 def fit_kmeans(
@@ -47,6 +49,7 @@ def fit_kmeans(
     seed: int = DEFAULT_SEED,
     restarts: int = DEFAULT_RESTARTS,
     parallelism: int = DEFAULT_FIT_PARALLELISM,
+    partitions: int = FIT_PARTITIONS,
 ) -> Centers:
     """Fit k-means (k-means|| initialisation) and return the centres.
 
@@ -55,9 +58,7 @@ def fit_kmeans(
     earlier seed). The parsed vectors are kept in memory (spilling to disk if
     needed) for all iterations of all fits, then released.
     """
-    n_points = points.count()
-    n_parts = max(2, -(-n_points // POINTS_PER_PARTITION))
-    vectors = _vectors(points).repartition(n_parts, "row_id").persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = _vectors(points, partitions).persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(s: int) -> tuple[float, Centers]:
         model = KMeans(k=k, maxIter=max_iter, seed=s, featuresCol="vector").fit(vectors)
@@ -72,9 +73,9 @@ def fit_kmeans(
     return min(fits, key=lambda f: f[0])[1] if fits else []
 
 
-def fit_bisecting(points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> BisectingKMeansModel:
+def fit_bisecting(points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED, partitions: int = FIT_PARTITIONS) -> BisectingKMeansModel:
     """Fit bisecting k-means with k leaves; other settings at their defaults."""
-    vectors = _vectors(points).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = _vectors(points, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return BisectingKMeans(k=k, seed=seed, featuresCol="vector").fit(vectors)
     finally:

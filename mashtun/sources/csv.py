@@ -54,14 +54,15 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return ordered.select("row_id", *RAW_TEXT_COLUMNS)
 
 
-def read_recipes_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """The clean recipe file as CSV; ``N/A`` reads as null."""
-    return (
-        spark.read.schema(RECIPE_SCHEMA)
-        .option("header", header)
-        .option("nullValue", MISSING_TOKEN)
-        .csv(path)
-    )
+def read_recipes_csv(spark: SparkSession, path: str, header: bool = True, numbered: bool = True) -> DataFrame:
+    """The clean recipe file as CSV; ``N/A`` reads as null.
+
+    A file that does not start with a ``row_id`` column is read with
+    ``numbered=False``; its line positions become the row_id.
+    """
+    schema = RECIPE_SCHEMA if numbered else T.StructType([f for f in RECIPE_SCHEMA if f.name != "row_id"])
+    rows = spark.read.schema(schema).option("header", header).option("nullValue", MISSING_TOKEN).csv(path)
+    return rows if numbered else with_file_order(rows).select(*RECIPE_SCHEMA.names)
 
 
 def read_lookup(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

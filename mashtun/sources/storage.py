@@ -35,6 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     its executor.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if not configured and spark.sparkContext.applicationId not in _LOCAL_FALLBACK:
+        configured = spark.sparkContext.getCheckpointDir()  # set by the caller
     if configured:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
@@ -53,11 +55,12 @@ def output_root(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Folder for the tables a job derives from ``data_dir``.
 
     ``out_dir`` wins when given; otherwise a folder under the shared folder,
-    named by a digest of the input folder so two inputs never share outputs.
+    named by a digest of the input folder and the state of its files, so two
+    inputs never share outputs and a replaced input starts afresh.
     """
     if out_dir:
         return out_dir.rstrip("/")
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    tag = input_version(spark, data_dir)[:12]
     return f"{shared_dir(spark)}/mashtun/{tag}"
 
 
@@ -77,6 +80,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """Digest of the names, sizes and times of all files of some tables: it
+    changes when an input is replaced, so that nothing derived from the old one is used."""
+    seen = [(path.rstrip("/"), 0, 0) for path in paths]
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        if not fs.exists(hpath):
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this process created itself moments before.
 
@@ -114,7 +132,8 @@ def write_table(
     if sort_by:
         n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         out = out.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by)
-    writer = out.write.mode("overwrite")
+    # Static: a rerun also removes partitions that have no rows any more.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
