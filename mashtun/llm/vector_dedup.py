@@ -23,12 +23,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mashtun.llm.common import each_group, join_groups, settled
+from mashtun.llm.common import each_group, in_slices, join_groups, settled, some_rows
 from mashtun.llm.components import connected_components
 
 THRESHOLD = 0.95
-TARGET_RECALL = 0.998
-VECTORS_PER_CELL = 64
+TARGET_RECALL = 0.98
+VECTORS_PER_CELL = 256
 MAX_CODEWORDS = 1024
 # The codebooks are fitted on this many vectors per codeword; all are indexed.
 SAMPLE_PER_CODEWORD = 64
@@ -126,7 +126,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, rec
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), nothing.alias("component_id"), F.lit(True).alias("kept"))
 
     codewords = min(MAX_CODEWORDS, int(np.ceil(np.sqrt(total / VECTORS_PER_CELL))))
-    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(codewords * SAMPLE_PER_CODEWORD).select("embedding").collect()
+    sample = some_rows(distinct, ["vec_id"], codewords * SAMPLE_PER_CODEWORD).select("embedding").collect()
     index = MultiIndex.fit(_unit(r[0] for r in sample), codewords, threshold, recall)
 
     found = settled(_compare(_blocks(_visits(distinct, index)), threshold))
@@ -149,12 +149,10 @@ def _visits(distinct: DataFrame, index: MultiIndex) -> DataFrame:
     shared = distinct.sparkSession.sparkContext.broadcast(index)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 1000):
-                rows = batch.iloc[start:start + 1000]
-                cells = [shared.value.cells(a, b) for a, b in zip(*shared.value.distances(_unit(rows["embedding"])))]
-                repeated = rows.loc[rows.index.repeat([len(c) for c in cells])]
-                yield repeated.assign(cell=np.concatenate(cells), stored=np.concatenate([np.arange(len(c)) == 0 for c in cells]))
+        for rows in in_slices(batches):
+            cells = [shared.value.cells(a, b) for a, b in zip(*shared.value.distances(_unit(rows["embedding"])))]
+            repeated = rows.loc[rows.index.repeat([len(c) for c in cells])]
+            yield repeated.assign(cell=np.concatenate(cells), stored=np.concatenate([np.arange(len(c)) == 0 for c in cells]))
 
     schema = "vec_id long, copies long, embedding array<float>, cell long, stored boolean"
     return settled(distinct.select("vec_id", "copies", "embedding").mapInPandas(visit, schema))
