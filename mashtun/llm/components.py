@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns[:2]
     edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    edges = edges.filter("a != b").distinct()
+    edges = settled(edges.filter("a != b").distinct())
     before = None
     while True:
         edges = settled(_star(_star(edges, upward=True), upward=False))

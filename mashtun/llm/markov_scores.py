@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mashtun.llm.common import settled
+from mashtun.llm.common import in_slices, settled, some_rows
 
 STATES = 8
 SYMBOL_PARTS = 10_000
@@ -192,7 +192,7 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 def train(encoded: DataFrame, n_symbols: int, states: int = STATES) -> HiddenMarkov:
     """Fit the model to ``symbols`` (binary, 16 bits each) of all rows."""
-    first = encoded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_DOCS).select("symbols").collect()
+    first = some_rows(encoded, ["doc_id"], FIRST_DOCS).select("symbols").collect()
     sample = [np.frombuffer(r[0], "<u2").astype(np.int64) for r in first]
     model = HiddenMarkov.first(np.concatenate(sample) if sample else np.zeros(0, np.int64), n_symbols, states)
     for _ in range(FIRST_PASSES if sample else 0):
@@ -237,7 +237,7 @@ def score_documents(docs: DataFrame, training: str) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v = shared.value
         logs, class_logs = np.log10(v.counts + 1), np.log10(v.class_sizes)
-        for batch in batches:
+        for batch in in_slices(batches):
             out = []
             for text in batch["text"]:
                 symbols, places, rare = v.encode(text)
@@ -275,15 +275,13 @@ def _rare_words(rows: DataFrame, shared, counts: DataFrame, tokens: int) -> Data
 
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places = shared.value.places
-        for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.iloc[start:start + 1000]
-                found = [Counter(w for w in split_words(t) if w not in places) for t in part["text"]]
-                sizes = [len(f) for f in found]
-                yield pd.DataFrame({
-                    "id": part["doc_id"].repeat(sizes).to_numpy(), "hash": part["text_hash"].repeat(sizes).to_numpy(),
-                    "word": [w for f in found for w in f], "times": [n for f in found for n in f.values()],
-                })
+        for batch in in_slices(batches):
+            found = [Counter(w for w in split_words(t) if w not in places) for t in batch["text"]]
+            sizes = [len(f) for f in found]
+            yield pd.DataFrame({
+                "id": batch["doc_id"].repeat(sizes).to_numpy(), "hash": batch["text_hash"].repeat(sizes).to_numpy(),
+                "word": [w for f in found for w in f], "times": [n for f in found for n in f.values()],
+            })
 
     words = rows.select("doc_id", "text_hash", "text").mapInPandas(rare, "id long, hash long, word binary, times long")
     n = F.coalesce("n", F.lit(0))

@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mashtun.llm.common import settled
+from mashtun.llm.common import settled, some_rows
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -173,8 +173,9 @@ def fit_span_model(proposals: DataFrame, precision: float = PRECISION, examples:
     kept aside to find the lowest score at which each kind is as precise as
     asked. Kinds that never are add nothing, nor does a corpus without examples
     of both sorts."""
-    place = F.xxhash64("row", "start", "kind")
-    sample = settled(proposals.select("kind", "label", "weight", "features", place.alias("place")).orderBy("place").limit(examples))
+    place = F.xxhash64("row", "start", "end", "kind").alias("place")
+    sample = some_rows(proposals.select("kind", "label", "weight", "features", place), ["place"], examples)
+    sample = settled(sample)
     aside = F.pmod(F.col("place"), F.lit(5)) == 0
     if sample.filter(~aside).agg(F.count_distinct("label")).first()[0] < 2:
         return SpanModel()
