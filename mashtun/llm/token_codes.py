@@ -107,13 +107,16 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({c for chunks in split for c in chunks}.difference(self))
-        if len(self) + len(new) > REMEMBERED_CHUNKS:
+        if len(self) > REMEMBERED_CHUNKS:
+            self.older = dict(self)
             self.clear()
-            new = list({c for chunks in split for c in chunks})
+        missing = {c for chunks in split for c in chunks}.difference(self)
+        self.update((c, self.older[c]) for c in missing if c in self.older)
+        new = list(missing.difference(self.older))
         for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[chunk] = np.array(found.ids, "<u4").tobytes()
         out = [b"".join(map(self.__getitem__, chunks)) for chunks in split]
