@@ -10,7 +10,6 @@ pair is in the vocabulary.
 from __future__ import annotations
 
 import base64
-import re
 import struct
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
@@ -25,10 +24,7 @@ from mashtun.llm.common import in_slices, mix
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No pre-token of the pattern above reaches from a printed character over the
-# blank or line break that follows it, so texts may be cut there.
-CHUNK_BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
-REMEMBERED_CHUNKS = 100_000
+REMEMBERED_PIECES = 150_000
 REMEMBERED_LENGTH = 64
 
 
@@ -139,19 +135,19 @@ class ByteTokenizer:
             at = after[at]
         return ids
 
-    def chunk_encoder(self) -> _Chunks:
-        return _Chunks(self)
+    def encoder(self) -> _Pieces:
+        return _Pieces(self)
 
     def encode(self, text: str) -> list[int]:
-        return np.frombuffer(self.chunk_encoder().encode(text), "<u4").tolist()
+        return np.frombuffer(self.encoder().encode(text), "<u4").tolist()
 
     def decode(self, ids: bytes) -> bytes:
         """Bytes of ids given as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-class _Chunks(dict):
-    """Ids, as bytes, of the chunks met most recently; others are worked out.
+class _Pieces(dict):
+    """Ids, as bytes, of the pre-tokens met most recently; others are worked out.
 
     When it is full, its items become the older half, from which those that are
     met again come back.
@@ -162,20 +158,20 @@ class _Chunks(dict):
         self.older: dict[str, bytes] = {}
         self.split = regex.compile(tokenizer.pattern).findall
 
-    def __missing__(self, chunk: str) -> bytes:
-        packed = self.older.get(chunk)
+    def __missing__(self, piece: str) -> bytes:
+        packed = self.older.get(piece)
         if packed is None:
-            ids = [i for p in self.split(chunk) for i in self.tokenizer.piece(p.encode())]
+            ids = self.tokenizer.piece(piece.encode())
             packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(chunk) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_CHUNKS:
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_PIECES:
                 self.older = dict(self)
                 self.clear()
-            self[chunk] = packed
+            self[piece] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, CHUNK_BOUNDARY.split(text)))
+        return b"".join(map(self.__getitem__, self.split(text)))
 
 
 def encode_documents(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
@@ -185,9 +181,9 @@ def encode_documents(docs: DataFrame, tokenizer: ByteTokenizer) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunks = shared.value.chunk_encoder()
+        pieces = shared.value.encoder()
         for batch in in_slices(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [chunks.encode(t or "") for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [pieces.encode(t or "") for t in batch["text"]]})
 
     return docs.filter("doc_id is not null").select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mashtun.llm.bpe import REMEMBERED_CHUNKS, REMEMBERED_LENGTH
+from mashtun.llm.bpe import REMEMBERED_LENGTH, REMEMBERED_PIECES
 
 RANK_BLOCK = 64  # bytes of bitmap for each entry of the rank directory
 IDS_PER_SEGMENT = 500_000
@@ -111,7 +111,7 @@ class WordIds(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self) > REMEMBERED_CHUNKS:
+        if len(self) > REMEMBERED_PIECES:
             self.older = dict(self)
             self.clear()
         missing = {c for chunks in split for c in chunks}.difference(self)

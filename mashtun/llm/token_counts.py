@@ -13,6 +13,7 @@ sections would not. A token that reaches over a boundary is allocated by a rule:
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from mashtun.llm.bpe import CHUNK_BOUNDARY, REMEMBERED_CHUNKS, REMEMBERED_LENGTH
+from mashtun.llm.bpe import REMEMBERED_LENGTH, REMEMBERED_PIECES
 from mashtun.llm.common import in_slices
 
+# No pre-token reaches from a printed character over the blank or line break
+# that follows it, so texts may be cut there.
+CHUNK_BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
 RULES = ("first", "last", "most")
 COUNT_SCHEMA = "doc_id long, section int, start long, end long, n_tokens long"
 
@@ -42,7 +46,7 @@ class TokenSpans(dict):
         steps = np.diff(spans[:, 1], prepend=0)
         packed = np.stack([steps, spans[:, 1] - spans[:, 0]], axis=1).astype("<i4").tobytes()
         if len(chunk) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_CHUNKS:
+            if len(self) >= REMEMBERED_PIECES:
                 self.clear()
             self[chunk] = packed
         return packed
