@@ -21,7 +21,7 @@ from mashtun.plans.searches import Search
 from mashtun.sources import tables
 from mashtun.sources.points import parse_points
 from mashtun.sources.csv import write_csv
-from mashtun.sources.storage import input_version, is_complete, output_root, write_table
+from mashtun.sources.storage import input_version, is_complete, list_children, output_root, write_table
 
 
 def keyed_table_path(root: str, spec: KeyedTableSpec, state: str = "loaded") -> str:
@@ -203,14 +203,23 @@ gravity_delete_low = _delete_job(keyed_tables.BY_GRAVITY, searches.GRAVITY_DELET
 def _merge_job(spec: KeyedTableSpec, name: str):
     def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
         root = output_root(spark, data_dir, out_dir)
-        table = _load_table(spark, tables.beer_recipes(spark, data_dir), spec, root)
-        merged = keyed.merge(table, tables.recipe_batch(spark, data_dir), spec)
-        path = keyed_table_path(root, spec, "merged")
-        keyed.write(merged, spec, path)
+        # Merges into tables loaded from other recipes stay apart.
+        loaded_from = input_version(spark, tables.table_path(data_dir, "beer_recipes"))[:12]
+        folder = keyed_table_path(root, spec, f"merged-{loaded_from}")
+        done = [n for n in list_children(spark, folder) if is_complete(spark, f"{folder}/{n}")]
+        if done:
+            table = keyed.read(spark, spec, f"{folder}/{done[-1]}")
+        else:
+            table = _load_table(spark, tables.beer_recipes(spark, data_dir), spec, root)
+        path = f"{folder}/{int(done[-1]) + 1 if done else 0:09d}"
+        keyed.write(keyed.merge(table, tables.recipe_batch(spark, data_dir), spec), spec, path)
         return keyed.read(spark, spec, path)
 
     job.__name__ = name
-    job.__doc__ = f"Load {spec.name}, upsert the later delivery into it and store the result."
+    job.__doc__ = (
+        f"Upsert the later delivery into {spec.name} as the last merge under the same output folder left it, or as "
+        "loaded before the first. Each merge writes a new snapshot; a merge that stopped part way is written again."
+    )
     return job
 
 

@@ -18,14 +18,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup(
-    df: DataFrame,
-    table: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Equi-join a fact table with a lookup, broadcasting it when small."""
-    return df.join(broadcast_if_small(table, max_rows), on, how)

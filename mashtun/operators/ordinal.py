@@ -64,8 +64,9 @@ def number_by_integer_key(
     width = max(min_block_width, math.ceil((hi - lo + 1) / max_blocks))
     block = F.expr(f"(CAST(`{key}` AS BIGINT) - {int(lo)}) div {int(width)}")
     within = F.row_number().over(Window.partitionBy("_block").orderBy(key))
-    numbered = df.withColumn("_block", block).withColumn("_within", within)
-    counts = numbered.groupBy("_block").agg(F.max("_within").alias("_size"))
+    blocks = df.withColumn("_block", block)
+    counts = blocks.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
+    numbered = blocks.withColumn("_within", within)
     offsets = _running_offsets(counts, "_block", "_size", "_offset")
     # The offsets table has at most max_blocks rows: a proven bound for broadcast.
     return (

@@ -6,9 +6,6 @@ latest row per key wins. They serve the searches in ``mashtun.plans.searches``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from mashtun.operators import keyed
 from mashtun.operators.keyed import KeyedTableSpec
 from mashtun.schema import MEASURES
 
@@ -38,16 +35,6 @@ STANDARD_TABLES = (BY_ALL, BY_ABV, BY_IBU, BY_COLOR, BY_GRAVITY, BY_STYLE)
 CUSTOM_EXAMPLE = KeyedTableSpec("table_custom", ("style", "brew_method", "name", "abv"), n_key=3, n_partition=2)
 
 
-def build_table(recipes: DataFrame, spec: KeyedTableSpec) -> DataFrame:
-    """The keyed table ``spec`` loaded from the recipe rows in row_id order."""
-    return keyed.build(recipes, spec)
-
-
-def merge_batch(table: DataFrame, batch: DataFrame, spec: KeyedTableSpec) -> DataFrame:
-    """Upsert a later delivery; re-sent recipes replace their earlier versions."""
-    return keyed.merge(table, batch, spec)
-
-
 def keyed_table_sql(spec: KeyedTableSpec, source: str = "beer_recipes") -> str:
     """What a keyed table holds, as SQL over the recipe view."""
     cols = ", ".join(spec.columns)

@@ -66,3 +66,19 @@ def test_clean_file_without_row_numbers(spark, scratch_dir):
     back = read_recipes_csv(spark, f"{scratch_dir}/clean", numbered=False)
     assert back.columns == rows.columns
     assert [(r.row_id, r.name, r.clustering_id) for r in back.orderBy("row_id").collect()] == [(0, "B", 2), (1, "A", 1)]
+
+
+def test_later_merges_keep_earlier_ones(spark, scratch_dir):
+    row = lambda name, abv: {"style": "Stout", "name": name, "abv": abv}
+    data, out = f"{scratch_dir}/data", f"{scratch_dir}/out"
+
+    def merged(*batch):
+        write_tables(data, recipe_batch=recipes(spark, list(batch)))
+        return {r["name"]: r["abv"] for r in jobs.merge_batch_by_style(spark, data, out).collect()}
+
+    write_tables(data, beer_recipes=recipes(spark, [row("A", 1.0), row("B", 1.0)]))
+    assert merged(row("A", 2.0)) == {"A": 2.0, "B": 1.0}
+    assert merged(row("B", 3.0), row("C", 3.0)) == {"A": 2.0, "B": 3.0, "C": 3.0}
+    assert merged(row("B", 3.0), row("C", 3.0)) == {"A": 2.0, "B": 3.0, "C": 3.0}
+    write_tables(data, beer_recipes=recipes(spark, [row("A", 5.0), row("D", 5.0)]))
+    assert merged(row("C", 4.0)) == {"A": 5.0, "C": 4.0, "D": 5.0}
