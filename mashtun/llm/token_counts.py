@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,9 +43,11 @@ class TokenSpans(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, chunk: str) -> bytes:
-        spans = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).offsets, np.int32).reshape(-1, 2)
-        steps = np.diff(spans[:, 1], prepend=0)
-        packed = np.stack([steps, spans[:, 1] - spans[:, 0]], axis=1).astype("<i4").tobytes()
+        steps, last = [], 0
+        for start, end in self.tokenizer.encode(chunk, add_special_tokens=False).offsets:
+            steps += end - last, end - start
+            last = end
+        packed = struct.pack(f"<{len(steps)}i", *steps)
         if len(chunk) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_PIECES:
                 self.clear()
