@@ -66,17 +66,20 @@ def start(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start cleaning the raw export files landing in ``source_dir``.
 
     ``checkpoint_dir`` keeps the stream's progress; restarting with the same
     folders resumes after the last committed batch. With ``available_now``
-    the query processes what is there and stops.
+    the query processes what is there and stops. A batch takes
+    ``files_per_batch`` files, or all that have arrived if it is None; deliveries
+    of several files, whose rows interleave, need None.
     """
     progress_dir = f"{table_dir}/_progress"
-    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    stream = spark.readStream.schema(RAW_SCHEMA).options(**limit).parquet(source_dir)
     writer = (
         stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, table_dir, progress_dir))
         .option("checkpointLocation", checkpoint_dir)

@@ -1,14 +1,12 @@
 """Keep the style-and-name keyed table up to date from a recipe stream.
 
-Each micro-batch reduces its rows to the latest per (style, name), merges
-them with the table as of the previous batch, keeping per key the row with
-the largest row_id, and writes the result as a new snapshot named after the
-batch id. Readers take the newest finished snapshot. Because the merge keeps
-the largest row_id, a replayed or late batch can never let an older row
-replace a newer one, and replaying a batch rewrites only its own snapshot.
-
-Each batch rewrites the whole table, so batches should be large relative to
-the table (a longer trigger interval) when the table is big.
+Each micro-batch reduces its rows to the latest per (style, name) and stores
+them, with their row_id, as a folder of changes named after the batch id, so a
+batch writes in proportion to its own size. Every ``COMPACT_EVERY`` batches the
+changes since the last snapshot are merged with it into a new one. Readers take
+the newest finished snapshot and the later changes, and keep per key the row
+with the largest row_id. A replayed or late batch can therefore never let an
+older row replace a newer one, and replaying a batch rewrites only its own folders.
 """
 
 from __future__ import annotations
@@ -22,38 +20,39 @@ from mashtun.schema import RECIPE_SCHEMA, schema_for
 from mashtun.sources.storage import is_complete, list_children
 
 SNAPSHOT_PREFIX = "snapshot="
+CHANGES_PREFIX = "changes="
+COMPACT_EVERY = 20
 
 
-def _snapshot(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/{SNAPSHOT_PREFIX}{batch_id:012d}"
+def _finished(spark: SparkSession, table_dir: str, prefix: str) -> dict[int, str]:
+    """Folders of finished writes by batch id."""
+    folders = {int(name.removeprefix(prefix)): f"{table_dir}/{name}"
+               for name in list_children(spark, table_dir) if name.startswith(prefix)}
+    return {batch_id: path for batch_id, path in folders.items() if is_complete(spark, path)}
 
 
-def latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    """Newest finished snapshot folder, optionally older than batch ``before``."""
-    ids = []
-    for child in list_children(spark, table_dir):
-        if child.startswith(SNAPSHOT_PREFIX):
-            bid = int(child[len(SNAPSHOT_PREFIX) :])
-            if (before is None or bid < before) and is_complete(spark, f"{table_dir}/{child}"):
-                ids.append(bid)
-    return _snapshot(table_dir, max(ids)) if ids else None
+def _rows(spark: SparkSession, table_dir: str, replacing: int | None = None) -> DataFrame:
+    """Latest row per key, with its row_id. The snapshot of batch ``replacing``
+    is not read, so that a replay of that batch can write it again."""
+    snapshots = _finished(spark, table_dir, SNAPSHOT_PREFIX)
+    snapshots.pop(replacing, None)
+    changes = _finished(spark, table_dir, CHANGES_PREFIX)
+    newest = max(snapshots, default=-1)
+    paths = [path for i, path in changes.items() if i > newest]
+    if snapshots:
+        paths.append(snapshots[newest])
+    schema = schema_for((*BY_STYLE.columns, "row_id"))
+    stored = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return keyed.build(stored, BY_STYLE, keep_order=True)
 
 
-def _stored_schema():
-    return schema_for((*BY_STYLE.columns, "row_id"))
-
-
-def process_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Upsert one micro-batch into the table and store the new snapshot."""
-    spark = batch.sparkSession
-    latest = keyed.build(batch, BY_STYLE, keep_order=True)
-    previous = latest_snapshot(spark, table_dir, before=batch_id)
-    if previous is not None:
-        stored = spark.read.schema(_stored_schema()).parquet(previous)
-        latest = keyed.latest_per_key(
-            stored.unionByName(latest), BY_STYLE.key, BY_STYLE.other_columns, "row_id", keep=("row_id",)
-        )
-    keyed.write_with_order(latest, BY_STYLE, _snapshot(table_dir, batch_id))
+def process_batch(batch: DataFrame, batch_id: int, table_dir: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Store the latest rows of one micro-batch, and a new snapshot when it is due."""
+    changes = keyed.build(batch, BY_STYLE, keep_order=True)
+    keyed.write_with_order(changes, BY_STYLE, f"{table_dir}/{CHANGES_PREFIX}{batch_id:012d}")
+    if (batch_id + 1) % compact_every == 0:
+        rows = _rows(batch.sparkSession, table_dir, replacing=batch_id)
+        keyed.write_with_order(rows, BY_STYLE, f"{table_dir}/{SNAPSHOT_PREFIX}{batch_id:012d}")
 
 
 def start(
@@ -61,11 +60,15 @@ def start(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start maintaining the style table from recipe files landing in ``source_dir``."""
-    stream = spark.readStream.schema(RECIPE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    """Start maintaining the style table from recipe files landing in ``source_dir``.
+
+    A batch takes ``files_per_batch`` files, or all that have arrived if it is None.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    stream = spark.readStream.schema(RECIPE_SCHEMA).options(**limit).parquet(source_dir)
     writer = stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, table_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
@@ -74,8 +77,5 @@ def start(
 
 
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table as of the newest finished snapshot (empty before the first)."""
-    path = latest_snapshot(spark, table_dir)
-    if path is None:
-        return spark.createDataFrame([], schema_for(BY_STYLE.columns))
-    return spark.read.schema(_stored_schema()).parquet(path).select(*BY_STYLE.columns)
+    """The table as of the last finished batch (empty before the first)."""
+    return _rows(spark, table_dir).select(*BY_STYLE.columns)
