@@ -62,15 +62,15 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     return rows.join(hot, key).unionByName(spread)
 
 
-def in_blocks(rows: DataFrame, key: str, weight: str, limit: int) -> DataFrame:
+def in_blocks(rows: DataFrame, key: str, weight: str, limit: int, member: str = "doc_id") -> DataFrame:
     """Give rows a column ``unit`` such that any two rows of a key meet in one
     unit, and no unit's weight goes far beyond ``limit``.
 
     ``weight`` is the sum over all rows of the key. A heavier key is
-    cut into parts by a hash of doc_id, and each pair of parts is a unit.
+    cut into parts by a hash of ``member``, and each pair of parts is a unit.
     """
     parts = F.when(F.col(weight) <= limit, 1).otherwise(F.ceil(F.col(weight) * 2 / limit)).cast("int")
-    part = F.pmod(F.xxhash64("doc_id", F.lit(7)), parts)
+    part = F.pmod(F.xxhash64(member, F.lit(7)), parts)
     other = F.explode(F.sequence(F.lit(0), parts - 1))
     rows = rows.select("*", part.alias("_part"), other.alias("_other"))
     unit = F.xxhash64(key, F.least("_part", "_other"), F.greatest("_part", "_other"))

@@ -130,8 +130,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``percent`` / 100: doc_id, n_shingles and component_id, the smallest doc_id
     reachable by links.
 
-    Every row with a doc_id gives one row. A null text counts as empty; a text
-    without words is linked with nothing.
+    Every row with a doc_id gives one row, also where a doc_id is repeated. A
+    null text counts as empty; a text without words is linked with nothing.
     """
     texts = docs.filter("doc_id is not null").select("doc_id", "text")
 
@@ -144,10 +144,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                 "sketch": [parity_sketch(s).tobytes() for s in sets], "keys": [segment_keys(s, percent) for s in sets],
             })
 
-    profiles = settled(texts.mapInPandas(profile, PROFILE_SCHEMA))
-    sets = profiles.filter("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    sets = settled(sets)
-    distinct = profiles.join(broadcast_if_small(sets.select("doc_id")), "doc_id", "left_semi")
+    profiles = settled(texts.mapInPandas(profile, PROFILE_SCHEMA).withColumn("row", F.monotonically_increasing_id()))
+    sets = settled(profiles.filter("n_shingles > 0").groupBy("set_digest").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("row", "doc_id").alias("row"), F.count("*").alias("copies")))
+    distinct = profiles.join(broadcast_if_small(sets.select("row")), "row", "left_semi")
 
     candidates = _sketch_links(distinct, percent)
     groups = settled(connected_components(candidates).withColumnRenamed("id", "doc_id"))
@@ -163,19 +163,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 def _sketch_links(profiles: DataFrame, percent: int) -> DataFrame:
     """Links between documents that share a segment and whose sketches are close
-    enough, as a spanning forest per bucket."""
+    enough, as a spanning forest per bucket. Members are told apart by ``row``,
+    since a doc_id may stand for several texts."""
     # The filter is what the join below would add; with it there, both uses of
     # these rows have the same plan and Spark shuffles them once.
-    rows = profiles.select(F.explode("keys").alias("key"), "doc_id").filter("key IS NOT NULL").repartition("key")
+    rows = profiles.select(F.explode("keys").alias("key"), "row").filter("key IS NOT NULL").repartition("key")
     buckets = rows.groupBy("key").agg(
-        F.count("*").alias("members"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("who"),
+        F.count("*").alias("members"), F.min("row").alias("least"), F.max("row").alias("most"),
+        F.bit_xor(F.xxhash64("row")).alias("who"),
     ).filter("least < most")
     # Similar documents share many segments; one bucket per set of members will do.
     buckets = buckets.groupBy("who", "members").agg(F.min("key").alias("key")).select("key", "members")
     shared = settled(rows.join(buckets.hint("shuffle_hash"), "key"))
-    shared = in_blocks(shared, "key", "members", BUCKET_DOCS).select("unit", "doc_id")
-    shared = shared.join(profiles.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    shared = in_blocks(shared, "key", "members", BUCKET_DOCS, "row").select("unit", "row")
+    shared = shared.join(profiles.select("row", "doc_id", "n_shingles", "sketch"), "row")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for bucket in each_group(batches, "unit"):
@@ -216,8 +217,12 @@ def _verified_links(texts: DataFrame, groups: DataFrame, width: int, percent: in
                 yield _links(group["doc_id"].to_numpy(), found)
 
     members = texts.join(broadcast_if_small(groups), "doc_id")
-    members = settled(members.mapInPandas(hash_texts, "doc_id long, component long, n long, hashes binary"))
-    weights = members.groupBy("component").agg(F.sum("n").alias("weight"))
+    members = members.mapInPandas(hash_texts, "doc_id long, component long, n long, hashes binary")
+    members = settled(members.withColumn("row", F.monotonically_increasing_id()))
+    # Of a repeated row, one is enough.
+    once = settled(members.groupBy("component", "doc_id", "n", F.xxhash64("hashes")).agg(F.min("row").alias("row")).select("component", "n", "row"))
+    weights = once.groupBy("component").agg(F.sum("n").alias("weight"))
+    members = members.join(broadcast_if_small(once.select("row")), "row", "left_semi")
     members = in_blocks(members.join(weights, "component"), "component", "weight", GROUP_SHINGLES)
     members = members.select("unit", "doc_id", "n", "hashes").repartition("unit").sortWithinPartitions("unit")
     return members.mapInPandas(verify, "a long, b long")

@@ -66,6 +66,16 @@ def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
     assert {r.component_id for r in rows} == {0}
 
 
+def test_repeated_rows_keep_their_links(spark):
+    texts = edited_texts(6)
+    docs = documents(spark, texts)
+    once = {r.doc_id: r.component_id for r in sketch_join.near_duplicates(docs).collect()}
+    twice = sketch_join.near_duplicates(docs.union(docs)).collect()
+    assert len(set(once.values())) < len({" ".join(t.lower().split()) for t in texts})
+    assert len(twice) == 2 * len(texts)
+    assert {(r.doc_id, r.component_id) for r in twice} == set(once.items())
+
+
 def test_no_documents(spark):
     assert sketch_join.near_duplicates(documents(spark, [None]).limit(0)).count() == 0
 
