@@ -50,6 +50,19 @@ def test_no_usable_vector(spark):
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_searches_reach_partners_at_the_threshold():
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    sample, new = unit(rng.normal(size=(6000, 16))), unit(rng.normal(size=(3000, 16)))
+    aside = rng.normal(size=new.shape)
+    aside = unit(aside - (aside * new).sum(1, keepdims=True) * new)
+    partners = 0.95 * new + np.sqrt(1 - 0.95**2) * aside
+    index = vector_dedup.MultiIndex.fit(sample, 8)
+    cells = lambda vectors: [index.cells(a, b) for a, b in zip(*index.distances(vectors))]
+    found = [other[0] in visited for visited, other in zip(cells(new), cells(partners))]
+    assert np.mean(found) >= 0.994
+
+
 def test_cells_are_visited_from_the_nearest_on():
     rng = np.random.default_rng(4)
     sample = rng.normal(size=(300, 8))
