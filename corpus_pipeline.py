@@ -23,7 +23,11 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are in no language: without a text or any letter."""
-    found = language.identify_languages(docs, language.fit_language_filters(docs))
+    filters = language.fit_language_filters(docs)
+    if not filters.languages:
+        # Without labels, all texts with letters count as one unnamed language.
+        filters = language.LanguageFilters.build({"": language.ngrams("")})
+    found = language.identify_languages(docs, filters)
     return _without(docs, found.filter(F.col("lang_pred") == language.UNDETERMINED))
 
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 from helpers_llm import documents, stock_of_texts
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -36,6 +37,12 @@ def test_stages_drop_what_they_reject_and_keep_the_rest(spark, data_dir):
     assert sorted(digests) == sorted(hashlib.sha256(t.encode()).hexdigest() for t in texts)
 
 
+def test_unlabelled_documents_with_letters_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.keep_languages(spark, docs, data_dir)
+    assert {r.doc_id for r in left.collect()} == set(range(67)) - {60, 61, 62}
+
+
 def test_run_gives_token_ids(spark, data_dir):
     rows = corpus_pipeline.run(spark, data_dir).collect()
     assert rows and all(len(r.ids) == 4 * r.n_tokens for r in rows)
