@@ -2,7 +2,8 @@
 
 Every language has a Bloom filter of the n-grams that are typical of it. The
 filters are stored sliced: position i holds bit i of all of them as one mask,
-so looking up an n-gram once returns every language that contains it. The
+so looking up an n-gram once returns every language that contains it. A mask
+has as many 64-bit words as the number of languages needs. The
 n-grams of a text are counted per language, the counts are corrected for each
 filter's rate of false positives, and the highest share decides.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from mashtun.llm.common import in_slices, mix
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 64
+WORD_BITS = 64
 NGRAM = 3
 HASHES = 3
 FILTER_POSITIONS = 1 << 20
@@ -63,17 +64,18 @@ def _positions(grams: np.ndarray, n: int) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Sliced filters: bit l of ``masks[i]`` is position i of language l's filter."""
+    """Sliced filters: bit l of ``masks[i]``, counted through its words, is
+    position i of language l's filter."""
 
     languages: tuple[str, ...]
     masks: np.ndarray
 
     @classmethod
     def build(cls, grams: dict[str, np.ndarray], positions: int = FILTER_POSITIONS) -> LanguageFilters:
-        masks = np.zeros(positions, np.uint64)
+        masks = np.zeros((positions, -(-len(grams) // WORD_BITS)), np.uint64)
         for bit, language in enumerate(grams):
             for at in _positions(grams[language], positions):
-                masks[at] |= np.uint64(1 << bit)
+                masks[at, bit // WORD_BITS] |= np.uint64(1 << bit % WORD_BITS)
         return cls(tuple(grams), masks)
 
     def false_positives(self) -> np.ndarray:
@@ -81,15 +83,16 @@ class LanguageFilters:
         return (self._counts(self.masks) / len(self.masks)) ** HASHES
 
     def _counts(self, masks: np.ndarray) -> np.ndarray:
-        bits = np.unpackbits(masks.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        return bits[:, :len(self.languages)].sum(axis=0, dtype=np.int64)
+        counts = [np.unpackbits(word.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+                  for word in masks.T]
+        return np.concatenate([*counts, np.empty(0, np.int64)])[:len(self.languages)]
 
     def decide(self, text: str | None, false_positives: np.ndarray) -> tuple[str, float]:
         """Language and score; ties go to the language listed first."""
         grams = ngrams(text or "")
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
-        found = np.full(len(grams), np.uint64(0xFFFFFFFFFFFFFFFF))
+        found = np.full((len(grams), self.masks.shape[1]), np.uint64(0xFFFFFFFFFFFFFFFF))
         for at in _positions(grams, len(self.masks)):
             found &= self.masks[at]
         shares = np.maximum(0.0, (self._counts(found) / len(grams) - false_positives) / (1.0 - false_positives))
@@ -106,13 +109,10 @@ def fit_language_filters(training: DataFrame, docs_per_language: int = TRAINING_
     """
     rows = training.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{len(sizes)} languages; a mask holds {MAX_LANGUAGES}")
     if not sizes:
-        return LanguageFilters((), np.zeros(1, np.uint64))
-    wanted = F.lit(0.0)
-    for language, n in sizes.items():
-        wanted = F.when(F.col("lang") == language, min(1.0, docs_per_language / n)).otherwise(wanted)
+        return LanguageFilters.build({}, positions=1)
+    wanted = [(language, docs_per_language / n) for language, n in sizes.items()]
+    wanted = F.broadcast(training.sparkSession.createDataFrame(wanted, "lang string, wanted double"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,7 +121,7 @@ def fit_language_filters(training: DataFrame, docs_per_language: int = TRAINING_
                 grams, n = np.unique(np.concatenate([ngrams(t) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": language, "gram": grams.view(np.int64), "n": n})
 
-    counts = rows.filter(draw < wanted).select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
+    counts = rows.join(wanted, "lang").filter(draw < F.col("wanted")).select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     common = counts.join(F.broadcast(totals), "lang").withColumn("share", F.col("n") / F.col("total"))
@@ -129,7 +129,8 @@ def fit_language_filters(training: DataFrame, docs_per_language: int = TRAINING_
     counts.unpersist()
     typical = found[found["share"] >= TYPICAL * found.groupby("gram")["share"].transform("max")]
     order = sorted(sizes, key=lambda x: (-sizes[x], x))
-    return LanguageFilters.build({x: typical["gram"][typical["lang"] == x].to_numpy().view(np.uint64) for x in order})
+    grams = {x: g.to_numpy().view(np.uint64) for x, g in typical.groupby("lang")["gram"]}
+    return LanguageFilters.build({x: grams.get(x, np.empty(0, np.uint64)) for x in order})
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:

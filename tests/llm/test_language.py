@@ -35,6 +35,14 @@ def test_no_training_rows_learn_no_language(spark):
     assert identify_languages(documents(spark, ["text"]), filters).first().lang_pred == "und"
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    # Made-up languages, each with a letter of its own.
+    known = {f"x{i}": " ".join(chr(0x4E00 + i) * n for n in range(1, 9)) for i in range(130)}
+    docs = documents(spark, list(known.values()), lang=list(known))
+    rows = identify_languages(docs, fit_language_filters(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in rows} == dict(enumerate(known))
+
+
 def test_a_filter_reports_all_its_ngrams():
     grams = {"a": ngrams("one two three"), "b": ngrams("three four")}
     filters = LanguageFilters.build(grams, positions=4096)
