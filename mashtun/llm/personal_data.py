@@ -5,14 +5,15 @@ generators of high recall propose spans, each as every kind it might be. A
 model of boosted trees scores the proposals by their format and context. It
 learns from the corpus itself: a proposal is an example of a kind if a base
 span confirms it, and the features leave out the marks that the strict patterns
-insist on, such as a leading plus. A threshold per kind, calibrated on examples
-kept aside, selects what is added.
+insist on, such as a leading plus. A threshold per kind, calibrated on all
+proposals of the corpus, selects what is added.
 
 Everything is made of DataFrame functions and Spark's own trees.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -22,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mashtun.llm.common import settled, some_rows
+from mashtun.llm.common import settled
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -168,22 +169,39 @@ class SpanModel:
         return best.select("row", F.struct("kind", "start", "end").alias("span"))
 
 
+def _even_shares(sizes: dict, total: int) -> dict:
+    """Share of each group to take for about ``total`` rows, as evenly as the sizes allow."""
+    shares = {}
+    for i, group in enumerate(sorted(sizes, key=sizes.get)):
+        taken = min(sizes[group], total // (len(sizes) - i))
+        shares[group], total = taken / sizes[group], total - taken
+    return shares
+
+
 def fit_span_model(proposals: DataFrame, precision: float = PRECISION, examples: int = TRAINING_EXAMPLES) -> SpanModel:
-    """Fit on at most ``examples`` proposals, chosen by hash; every fifth is
-    kept aside to find the lowest score at which each kind is as precise as
-    asked. Kinds that never are add nothing, nor does a corpus without examples
-    of both sorts."""
-    place = F.xxhash64("row", "start", "end", "kind").alias("place")
-    sample = some_rows(proposals.select("kind", "label", "weight", "features", place), ["place"], examples)
-    sample = settled(sample)
-    aside = F.pmod(F.col("place"), F.lit(5)) == 0
-    if sample.filter(~aside).agg(F.count_distinct("label")).first()[0] < 2:
+    """Fit the trees on about ``examples`` proposals, chosen by hash and spread
+    over kinds and labels, so that rare ones are among them. All proposals then
+    tell the lowest score at which each kind is as precise as asked. Kinds that
+    never are add nothing, nor does a corpus without examples of both sorts."""
+    sizes = {(r["kind"], r["label"]): r["count"] for r in proposals.groupBy("kind", "label").count().collect()}
+    if len({label for _, label in sizes}) < 2:
         return SpanModel()
-    model = SpanModel(GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="weight").fit(sample.filter(~aside)))
-    steps = F.explode(F.sequence(F.lit(50), F.lit(95), F.lit(5))).alias("percent")
-    rows = model.score(sample.filter(aside)).select("kind", "label", "weight", "score", steps).filter("score * 100 >= percent")
-    rows = rows.groupBy("kind", "percent").agg((F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("precision")).filter(F.col("precision") >= precision)
-    return SpanModel(model.trees, {r["kind"]: r["percent"] / 100 for r in rows.groupBy("kind").agg(F.min("percent").alias("percent")).collect()})
+    share = F.lit(0.0)
+    for (kind, label), part in _even_shares(sizes, examples).items():
+        share = F.when((F.col("kind") == kind) & (F.col("label") == label), part).otherwise(share)
+    draw = F.pmod(F.xxhash64("row", "start", "end", "kind"), F.lit(1 << 40)) / (1 << 40)
+    sample = settled(proposals.filter(draw < share).select("label", "weight", "features"))
+    model = SpanModel(GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="weight").fit(sample))
+    percent = F.least(F.floor(F.col("score") * 20) * 5, F.lit(95)).alias("percent")
+    steps = model.score(proposals).filter("score >= 0.5").groupBy("kind", percent).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
+    thresholds, right, every = {}, Counter(), Counter()
+    for r in sorted(steps.collect(), key=lambda r: -r["percent"]):
+        right[r["kind"]] += r["right"]
+        every[r["kind"]] += r["all"]
+        if right[r["kind"]] >= precision * every[r["kind"]]:
+            thresholds[r["kind"]] = r["percent"] / 100
+    return SpanModel(model.trees, thresholds)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

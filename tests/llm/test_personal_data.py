@@ -71,6 +71,27 @@ def test_model_adds_what_the_patterns_miss(spark):
     assert wrong <= 12
 
 
+def fitted_on(spark, monkeypatch, texts, **settings):
+    """The proposals made for the texts and the model fitted on them."""
+    seen, fit = [], personal_data.fit_span_model
+
+    def keep(proposals):
+        seen.extend([proposals, fit(proposals, **settings)])
+        return seen[1]
+
+    monkeypatch.setattr(personal_data, "fit_span_model", keep)
+    personal_data.find_personal_data(documents(spark, texts))
+    return seen
+
+
+def test_a_rare_kind_has_a_threshold(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [f"{words(rng, 3)} {rng.randrange(1000, 9999)}-{rng.randrange(10, 99)}-{rng.randrange(10, 99)}" for _ in range(3000)]
+    texts += [f"{words(rng, 3)} card 4539 1488 0343 6467 {words(rng, 2)}" for _ in range(12)]
+    _, model = fitted_on(spark, monkeypatch, texts, examples=200)
+    assert "card" in model.thresholds
+
+
 def test_redaction_and_empty_table(spark):
     docs = documents(spark, ["🙂 mail a@b.de or +1 (846) 555-5432!", "none", ""])
     out = docs.withColumn("spans", personal_data.base_spans(F.col("text")))
