@@ -38,9 +38,10 @@ BASE_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 NUMBER = r"(?<![0-9A-Za-z])[(+]?[0-9](?:[\x20().:/-]{0,3}[0-9]){6,}+"
-ADDRESS = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++(?:\x20?@\x20?|\x20?[\[(]at[\])]\x20?|\x20at\x20)"
+# Every address has this, and every number a digit; other texts are not searched.
+AT = r"(?:\x20?@\x20?|\x20?[\[(]at[\])]\x20?|\x20at\x20)"
+ADDRESS = (rf"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++{AT}"
            r"[A-Za-z0-9-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?|\x20dot\x20)[A-Za-z0-9-]++)++")
-ADDRESS_MARK = r"@|[\[(]dot[\])]|\x20dot\x20"
 CONTEXT = {
     "email": r"mail|contact|write to", "ip": r"\bip\b|address|host|server",
     "card": r"card|visa|credit|debit|payment", "phone": r"phone|tel|call|fax|mobile|cell",
@@ -120,8 +121,8 @@ def base_spans(text: Column) -> Column:
 def _proposals(rows: DataFrame) -> DataFrame:
     """One row per proposed span and kind, with its features."""
     text, none = F.col("text"), F.array().cast(f"array<{FOUND}>")
-    numbers = F.when(text.rlike("[0-9]{2}"), _matches(text, NUMBER))
-    addresses = F.when(text.rlike(ADDRESS_MARK), _matches(text, ADDRESS))
+    numbers = F.when(text.rlike("[0-9]"), _matches(text, NUMBER))
+    addresses = F.when(text.rlike(AT), _matches(text, ADDRESS))
     as_kinds = lambda found, kinds: F.flatten(F.transform(F.coalesce(found, none), lambda m: F.array(*[
         F.struct(F.lit(k).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value")) for k in kinds])))
     spans = F.explode(F.concat(as_kinds(numbers, KINDS[1:]), as_kinds(addresses, KINDS[:1])))
@@ -214,7 +215,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.filter("doc_id is not null").select("doc_id", text.alias("text"))
     rows = rows.withColumns({"base": base_spans(F.col("text")), "row": F.struct("doc_id", F.xxhash64("text").alias("text"))})
-    marked = rows.filter(F.col("text").rlike(f"[0-9]{{2}}|{ADDRESS_MARK}"))
+    marked = rows.filter(F.col("text").rlike(f"[0-9]|{AT}"))
     proposals = settled(_proposals(marked).distinct())
     model = fit_span_model(proposals)
     if not model.thresholds:

@@ -92,6 +92,13 @@ def test_a_rare_kind_has_a_threshold(spark, monkeypatch):
     assert "card" in model.thresholds
 
 
+def test_spelled_out_addresses_and_spaced_digits_are_proposed(spark, monkeypatch):
+    texts = ["jane (at) example.com", "jane at example.com", "0 1 7 1 5 5 5 0 1 2"]
+    proposals, _ = fitted_on(spark, monkeypatch, texts)
+    found = {(r.row.doc_id, r.kind, r.start, r.end) for r in proposals.collect()}
+    assert found == {(0, "email", 0, 21), (1, "email", 0, 19), *((2, k, 0, 19) for k in ("ip", "card", "phone"))}
+
+
 def test_redaction_and_empty_table(spark):
     docs = documents(spark, ["🙂 mail a@b.de or +1 (846) 555-5432!", "none", ""])
     out = docs.withColumn("spans", personal_data.base_spans(F.col("text")))
