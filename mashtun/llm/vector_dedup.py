@@ -145,16 +145,19 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, rec
 
 
 def _visits(distinct: DataFrame, index: MultiIndex) -> DataFrame:
-    """A row for each cell that a vector visits; ``stored`` in the first."""
+    """A row for each cell that a vector visits; ``stored`` in the first, its
+    ``home``. The stored row lists all cells that the vector visits."""
     shared = distinct.sparkSession.sparkContext.broadcast(index)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in in_slices(batches):
             cells = [shared.value.cells(a, b) for a, b in zip(*shared.value.distances(_unit(rows["embedding"])))]
             repeated = rows.loc[rows.index.repeat([len(c) for c in cells])]
-            yield repeated.assign(cell=np.concatenate(cells), stored=np.concatenate([np.arange(len(c)) == 0 for c in cells]))
+            yield repeated.assign(cell=np.concatenate(cells), stored=np.concatenate([np.arange(len(c)) == 0 for c in cells]),
+                                  home=np.repeat([c[0] for c in cells], [len(c) for c in cells]),
+                                  visited=[x for c in cells for x in [c, *[None] * (len(c) - 1)]])
 
-    schema = "vec_id long, copies long, embedding array<float>, cell long, stored boolean"
+    schema = "vec_id long, copies long, embedding array<float>, cell long, stored boolean, home long, visited array<long>"
     return settled(distinct.select("vec_id", "copies", "embedding").mapInPandas(visit, schema))
 
 
@@ -166,15 +169,27 @@ def _blocks(visits: DataFrame) -> DataFrame:
     rows = visits.join(cells, "cell")
     own = lambda n: F.pmod(F.xxhash64("vec_id", F.lit(3)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["vec_id", "copies", "embedding", "cell"]
-    stored = rows.filter("stored").select(*columns, F.lit(True).alias("stored"), own("s").alias("i"), every("v").alias("j"))
-    visitors = rows.select(*columns, F.lit(False).alias("stored"), every("s").alias("i"), own("v").alias("j"))
+    columns = ["vec_id", "copies", "embedding", "cell", "home"]
+    stored = rows.filter("stored").select(*columns, F.lit(True).alias("stored"), "visited", own("s").alias("i"), every("v").alias("j"))
+    nothing = F.lit(None).cast("array<long>").alias("visited")
+    visitors = rows.select(*columns, F.lit(False).alias("stored"), nothing, every("s").alias("i"), own("v").alias("j"))
     return stored.union(visitors).withColumn("unit", F.xxhash64("cell", "i", "j")).drop("cell", "i", "j")
 
 
+def _sees(visited: list, homes: np.ndarray) -> np.ndarray:
+    """Whether each vector, given the cells that it visits, visits each of the sorted ``homes``."""
+    owner, cells = np.repeat(np.arange(len(visited)), [len(c) for c in visited]), np.concatenate(visited)
+    at = np.minimum(np.searchsorted(homes, cells), len(homes) - 1)
+    sees, hit = np.zeros((len(visited), len(homes)), bool), homes[at] == cells
+    sees[owner[hit], at[hit]] = True
+    return sees
+
+
 def _compare(blocks: DataFrame, threshold: float) -> DataFrame:
     """For every visitor its links in the unit, and for every linked vector a
-    ``root`` that those connected within the unit have in common."""
+    ``root`` that those connected within the unit have in common. A stored
+    vector counts the visitors whose home it does not visit itself, so that each
+    link counts once for both its ends."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for unit in each_group(batches, "unit"):
@@ -185,7 +200,9 @@ def _compare(blocks: DataFrame, threshold: float) -> DataFrame:
             stored, weights, grid = ids[here], copies[here].astype(float), vectors[here]
             group = np.arange(len(stored))
             askers, links, member = [], [], []
-            asking, asked = ids[~here], vectors[~here]
+            asking, asked, asking_copies = ids[~here], vectors[~here], copies[~here]
+            homes, home = np.unique(unit["home"].to_numpy()[~here], return_inverse=True)
+            sees, unseen = _sees(unit["visited"][here].tolist(), homes), np.zeros(len(stored), np.int64)
             for start in range(0, len(asking), 512):
                 near = asked[start:start + 512] @ grid.T >= threshold
                 near &= asking[start:start + 512, None] != stored[None, :]
@@ -197,13 +214,14 @@ def _compare(blocks: DataFrame, threshold: float) -> DataFrame:
                     askers.append(asking[start + i])
                     links.append(int(weights[linked].sum()))
                     member.append(linked[0])
+                    unseen[linked[~sees[linked, home[start + i]]]] += asking_copies[start + i]
             if not askers:
                 continue
             roots = pd.Series(stored).groupby(group).transform("min").to_numpy()
-            joined = roots != stored
+            joined = (roots != stored) | (unseen > 0)
             yield pd.DataFrame({
                 "vec_id": np.r_[np.array(askers), stored[joined]],
-                "n_links": np.r_[np.array(links), np.zeros(joined.sum(), np.int64)],
+                "n_links": np.r_[np.array(links), unseen[joined]],
                 "root": np.r_[roots[np.array(member)], roots[joined]],
             })
 

@@ -44,6 +44,18 @@ def test_recall_against_all_pairs(spark, monkeypatch):
     assert len(rows) == len(vectors) + len(odd)
 
 
+def test_both_ends_count_a_link(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "VECTORS_PER_CELL", 8)
+    rng = np.random.default_rng(7)
+    first = rng.normal(size=(600, 16))
+    pairs = np.stack([first, first + rng.normal(size=first.shape) * 0.2], axis=1).reshape(-1, 16).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(pairs.tolist())), "vec_id long, embedding array<float>")
+    rows = sorted(vector_dedup.near_duplicate_vectors(table, recall=0.3).collect())
+    found = np.array([r.n_links for r in rows]).reshape(-1, 2)
+    assert found.sum() > 600
+    assert (found[:, 0] == found[:, 1]).all()
+
+
 def test_no_usable_vector(spark):
     table = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")
     assert sorted(vector_dedup.near_duplicate_vectors(table).collect()) == [(1, 0, 1, True), (2, 0, 2, True)]
