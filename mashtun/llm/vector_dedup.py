@@ -107,8 +107,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, rec
 
     Returns one row per vector: vec_id, n_links (other vectors linked directly),
     component_id (smallest vec_id reachable) and kept (it is that one). Null and
-    zero vectors, those with a null, infinite or NaN component and those whose
-    length is not the commonest are linked with nothing. Rows without a vec_id
+    zero vectors and those with a null, infinite or NaN component are linked with
+    nothing, and vectors only with others of their length. Rows without a vec_id
     are left out.
     """
     e = F.col("embedding")
@@ -116,20 +116,20 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, rec
     rows = settled(vectors.filter("vec_id is not null").select("vec_id", "embedding", key))
     finite = F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists(e, lambda x: x != 0), F.lit(False))
-    sizes = rows.filter(usable).groupBy(F.size(e).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable &= F.size(e) == (sizes["n"] if sizes else 0)
     distinct = settled(rows.filter(usable).groupBy("key").agg(F.min_by("embedding", "vec_id").alias("embedding"),
                                                  F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    total = distinct.count()
-    if not total:
+    lengths = distinct.groupBy(F.size(e).alias("length")).count().collect()
+    if not lengths:
         nothing = F.col("vec_id")
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), nothing.alias("component_id"), F.lit(True).alias("kept"))
 
-    codewords = min(MAX_CODEWORDS, int(np.ceil(np.sqrt(total / VECTORS_PER_CELL))))
-    sample = some_rows(distinct, ["vec_id"], codewords * SAMPLE_PER_CODEWORD).select("embedding").collect()
-    index = MultiIndex.fit(_unit(r[0] for r in sample), codewords, threshold, recall)
+    indexes = {}
+    for length, total in lengths:
+        codewords = min(MAX_CODEWORDS, int(np.ceil(np.sqrt(total / VECTORS_PER_CELL))))
+        sample = some_rows(distinct.filter(F.size(e) == length), ["vec_id"], codewords * SAMPLE_PER_CODEWORD).select("embedding").collect()
+        indexes[length] = MultiIndex.fit(_unit(r[0] for r in sample), codewords, threshold, recall)
 
-    found = settled(_compare(_blocks(_visits(distinct, index)), threshold))
+    found = settled(_compare(_blocks(_visits(distinct, indexes)), threshold))
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("found"))
     roots = connected_components(found.filter("root IS NOT NULL").select("vec_id", "root")).withColumnRenamed("id", "vec_id")
     groups = distinct.select("key", "vec_id", "copies").join(links, "vec_id", "left").join(roots, "vec_id", "left")
@@ -144,14 +144,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, rec
         component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
 
 
-def _visits(distinct: DataFrame, index: MultiIndex) -> DataFrame:
+def _visits(distinct: DataFrame, indexes: dict[int, MultiIndex]) -> DataFrame:
     """A row for each cell that a vector visits; ``stored`` in the first, its
-    ``home``. The stored row lists all cells that the vector visits."""
-    shared = distinct.sparkSession.sparkContext.broadcast(index)
+    ``home``. The stored row lists all cells that the vector visits. Each length
+    of vectors has an index and cells of its own."""
+    shared = distinct.sparkSession.sparkContext.broadcast(indexes)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in in_slices(batches):
-            cells = [shared.value.cells(a, b) for a, b in zip(*shared.value.distances(_unit(rows["embedding"])))]
+        for length, rows in (part for s in in_slices(batches) for part in s.groupby(s["embedding"].map(len))):
+            index, first = shared.value[length], length * MAX_CODEWORDS**2
+            cells = [[first + c for c in index.cells(a, b)] for a, b in zip(*index.distances(_unit(rows["embedding"])))]
             repeated = rows.loc[rows.index.repeat([len(c) for c in cells])]
             yield repeated.assign(cell=np.concatenate(cells), stored=np.concatenate([np.arange(len(c)) == 0 for c in cells]),
                                   home=np.repeat([c[0] for c in cells], [len(c) for c in cells]),

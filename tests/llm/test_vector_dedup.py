@@ -56,6 +56,13 @@ def test_both_ends_count_a_link(spark, monkeypatch):
     assert (found[:, 0] == found[:, 1]).all()
 
 
+def test_vectors_of_each_length_are_linked(spark):
+    vectors = [[1.0, 2.0, 3.0]] * 3 + [[1.0, 2.0], [1.0, 2.0], [1.0, 2.01], [2.0, -1.0], [5.0], [7.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    rows = sorted(vector_dedup.near_duplicate_vectors(table).collect())
+    assert [(r.n_links, r.component_id) for r in rows] == [(2, 0)] * 3 + [(2, 3)] * 3 + [(0, 6), (1, 7), (1, 7)]
+
+
 def test_no_usable_vector(spark):
     table = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")
     assert sorted(vector_dedup.near_duplicate_vectors(table).collect()) == [(1, 0, 1, True), (2, 0, 2, True)]
