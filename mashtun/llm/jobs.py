@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mashtun.llm import bpe, exact_dedup, language, markov_scores, mixing, sketch_join, token_codes, token_counts, vector_dedup
+from mashtun.llm import bpe, collocations, exact_dedup, filter_audit, language, markov_scores, mixing, packing
+from mashtun.llm import sketch_join, token_codes, token_counts, vector_dedup
 from mashtun.llm import personal_data as pii
 from mashtun.llm.common import new_folder
 
@@ -94,3 +95,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document, learned from those that are not held out."""
     scores = markov_scores.score_documents(documents(spark, data_dir), "crc32(binary(string(doc_id))) % 7 != 2")
     return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1024 tokens."""
+    path = ranks_file or tokenizer_path("byte_bpe_50k.tiktoken")
+    return packing.pack_documents(documents(spark, data_dir), path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of every language whose words belong together."""
+    return collocations.find_collocations(documents(spark, data_dir))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each of their orders, per source."""
+    return filter_audit.audit_filters(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
