@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mashtun.operators import keyed
 from mashtun.operators.keyed import KeyedTableSpec
-from mashtun.plans import analytics, classification, cleaning, clustering, keyed_tables, searches
+from mashtun.operators.stored import StoredTable
+from mashtun.plans import analytics, classification, cleaning, clustering, deliveries, keyed_tables, searches
 from mashtun.plans.searches import Search
 from mashtun.sources import tables
 from mashtun.sources.points import parse_points
-from mashtun.sources.csv import write_csv
+from mashtun.sources.csv import read_raw_csv, read_recipes_csv, write_csv, write_recipes_csv
 from mashtun.sources.storage import input_version, is_complete, list_children, output_root, write_table
 
 
@@ -227,12 +228,29 @@ merge_batch_by_style = _merge_job(keyed_tables.BY_STYLE, "merge_batch_by_style")
 merge_batch_by_gravity = _merge_job(keyed_tables.BY_GRAVITY, "merge_batch_by_gravity")
 
 
-# ---------------------------------------------------------------- searches
+def stored_table(spark: SparkSession, spec: KeyedTableSpec, root: str) -> StoredTable:
+    """The table that refreshes change and stored searches read."""
+    return StoredTable(spark, spec, keyed_table_path(root, spec, "current"))
+
 
+def refresh_keyed_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the six keyed tables, merge the later delivery into them and run the
+    deletes before and after; one row per table says what changed. Searches with
+    ``stored`` then read the refreshed tables."""
+    root = output_root(spark, data_dir, out_dir)
+    recipes, batch = tables.beer_recipes(spark, data_dir), tables.recipe_batch(spark, data_dir)
+    refresh = lambda spec: deliveries.refresh_table(stored_table(spark, spec, root), recipes, batch)
+    with ThreadPoolExecutor(max_workers=BUILD_PARALLELISM) as pool:
+        rows = list(pool.map(refresh, keyed_tables.STANDARD_TABLES))
+    return spark.createDataFrame(rows, deliveries.REFRESH_SCHEMA)
 
-def stored_state(search: Search) -> str:
-    """Name of the stored table state a search reads: after its last delete."""
-    return search.deletes[-1].step if search.deletes else "loaded"
+
+def batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns the later delivery changes in recipes that are sent again."""
+    return deliveries.batch_changes(tables.beer_recipes(spark, data_dir), tables.recipe_batch(spark, data_dir))
+
+
+# ---------------------------------------------------------------- searches
 
 
 def _search_job(search: Search, name: str):
@@ -240,18 +258,16 @@ def _search_job(search: Search, name: str):
         recipes = tables.beer_recipes(spark, data_dir)
         if not stored:
             return searches.run(recipes, search)
-        # Serve from the table the delete jobs stored (sorted by key, so range
-        # filters skip row groups); build and store it first if it is missing.
-        root = output_root(spark, data_dir, out_dir)
-        path = keyed_table_path(root, search.table, stored_state(search))
-        if not is_complete(spark, path):
-            _store_after_deletes(spark, recipes, search.table, search.deletes, root)
-        return searches.run(recipes, search, table=keyed.read(spark, search.table, path))
+        # Sorted by key, so range filters skip row groups. Loaded first if it is missing.
+        table = stored_table(spark, search.table, output_root(spark, data_dir, out_dir))
+        if table.version() is None:
+            deliveries.load_table(table, recipes)
+        return searches.run(recipes, search, table=table.read())
 
     job.__name__ = name
     job.__doc__ = (
         f"Search {search.table.name} after its deletes ({search.kind}); with ``stored`` "
-        "read the stored table state instead of recomputing it from the recipes."
+        "read the stored table, as loads and refreshes left it, instead of building it from the recipes."
     )
     return job
 
@@ -332,6 +348,19 @@ def clean_recipes(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _clean_and_store(spark, data_dir, output_root(spark, data_dir, out_dir))
 
 
+def clean_csv_export(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Clean a raw export given as a CSV file and write the clean recipe file,
+    ``<out_dir>/clean/recipes_csv``; return that file's rows, typed and in its order.
+
+    The file's records are stored once as a table, since numbering and cleaning
+    read them several times.
+    """
+    write_table(read_raw_csv(spark, csv_path), f"{out_dir}/clean/export")
+    raw = spark.read.parquet(f"{out_dir}/clean/export")
+    write_recipes_csv(cleaning.clean_recipes(raw), f"{out_dir}/clean/recipes_csv")
+    return read_recipes_csv(spark, f"{out_dir}/clean/recipes_csv", numbered=False)
+
+
 def clean_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every raw row the cleaning drops, with its reason, in a
     quarantine table and return it."""

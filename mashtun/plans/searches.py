@@ -83,6 +83,8 @@ GRAVITY_DELETES = (
     Delete("delete_low", ValueRange("boil_gravity", upper=3.0)),
 )
 
+TABLE_DELETES = {BY_ABV: ABV_DELETES, BY_IBU: IBU_DELETES, BY_COLOR: COLOR_DELETES, BY_GRAVITY: GRAVITY_DELETES}
+
 
 @dataclass(frozen=True)
 class Search:
