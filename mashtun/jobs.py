@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mashtun.operators import keyed
 from mashtun.operators.keyed import KeyedTableSpec
+from mashtun.operators.neighbors import nearest
 from mashtun.operators.stored import StoredTable
 from mashtun.plans import analytics, classification, cleaning, clustering, deliveries, keyed_tables, searches
 from mashtun.plans.searches import Search
@@ -253,6 +254,14 @@ def batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- searches
 
 
+def similar_recipes(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = ("abv", "ibu", "color"), n: int = 5
+) -> DataFrame:
+    """For every recipe of the later delivery, the ``n`` known recipes closest to it in some measures."""
+    known = keyed.build(tables.beer_recipes(spark, data_dir), keyed_tables.BY_STYLE)
+    return nearest(tables.recipe_batch(spark, data_dir), known, measures, "row_id", ("style", "name"), n)
+
+
 def _search_job(search: Search, name: str):
     def job(spark: SparkSession, data_dir: str, out_dir: str | None = None, stored: bool = False) -> DataFrame:
         recipes = tables.beer_recipes(spark, data_dir)
