@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from mashtun.operators import keyed
 from mashtun.operators.keyed import KeyedTableSpec
 from mashtun.operators.neighbors import nearest
+from mashtun.operators.partitioning import spread
 from mashtun.operators.stored import StoredTable
 from mashtun.plans import analytics, classification, cleaning, clustering, deliveries, keyed_tables, searches
 from mashtun.plans.searches import Search
 from mashtun.sources import tables
-from mashtun.sources.points import parse_points
+from mashtun.sources.points import parse_points, read_lines
 from mashtun.sources.csv import read_raw_csv, read_recipes_csv, write_csv, write_recipes_csv
 from mashtun.sources.storage import input_version, is_complete, list_children, output_root, write_table
 
@@ -467,6 +468,26 @@ def kmeans_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.preview(assigned)
 
 
+def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost, centres and sizes of k-means with two to ten clusters."""
+    return clustering.compare_cluster_counts(_points(spark, data_dir))
+
+
+def cluster_points(spark: SparkSession, text_path: str, out_dir: str) -> DataFrame:
+    """Cluster a headerless text file of points; return (position, cluster) of its
+    valid lines, counted from 0 over all lines.
+
+    Writes the clusters alone, one line each in file order, to ``<out_dir>/clusters``
+    and the invalid lines with their position to ``<out_dir>/quarantine``.
+    """
+    write_table(read_lines(spark, text_path), f"{out_dir}/lines")
+    points, rejected = parse_points(spark.read.parquet(f"{out_dir}/lines"))
+    write_table(rejected, f"{out_dir}/quarantine", sort_by=["row_id"])
+    assigned = clustering.kmeans_assignments(points, clustering.fit_kmeans(points))
+    write_csv(assigned.repartitionByRange("row_id").sortWithinPartitions("row_id").select("cluster"), f"{out_dir}/clusters")
+    return assigned.withColumnRenamed("row_id", "position")
+
+
 def bisect_centers(
     spark: SparkSession, data_dir: str, k: int = clustering.DEFAULT_K, seed: int = clustering.DEFAULT_SEED
 ) -> DataFrame:
@@ -513,31 +534,41 @@ def tree_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tree_search(spark: SparkSession, data_dir: str, parallelism: int):
     """Fit and score the fifty settings once per application and input.
 
-    Returns the grid, the best trial and the training rows' class count.
+    Returns the grid and the tree of the best trial.
     """
     key = (spark.sparkContext.applicationId, input_version(spark, data_dir), "tree")
     if key in _FITS:
         return _FITS[key]
     n_classes = classification.class_count(tables.style_codes(spark, data_dir))
     train, test = classification.split(_labelled(spark, data_dir))
-    train = classification.as_training_rows(train, n_classes)
-    n_parts = classification.TRAINING_PARTITIONS
-    train = classification.laid_out(train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(classification.as_training_rows(train, n_classes), "row_id").persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    fits, histogram_mb = classification.fit_budget(spark, n_parts, parallelism)
+    fits, histogram_mb = classification.fit_budget(spark, train.rdd.getNumPartitions(), parallelism)
     try:
         trials = classification.trial_grid()
-        models = classification.fit_grid(train, trials, fits, histogram_mb)
-        rows = classification.score_trials(spark, test, trials, models).collect()
+        trees = classification.fit_grid(train, trials, fits, histogram_mb)
+        rows = classification.score_trials(spark, test, trials, trees).collect()
     finally:
         train.unpersist()
         test.unpersist()
     grid = spark.createDataFrame(rows, "trial INT, impurity STRING, max_depth INT, max_bins INT, accuracy DOUBLE, error DOUBLE")
     best = max(rows, key=lambda r: (r.accuracy if r.accuracy is not None else float("-inf"), -r.trial))
-    _FITS[key] = (grid, best, n_classes)
+    _FITS[key] = (grid, trees[best.impurity, best.max_bins].cut(best.max_depth))
     return _FITS[key]
 
 
+def style_tree(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, parallelism: int = classification.DEFAULT_PARALLELISM
+) -> classification.StyleTree:
+    """The tree of the best setting: loaded if any application has stored it for
+    these recipes and styles, else fitted and stored."""
+    version = input_version(spark, tables.table_path(data_dir, "beer_recipes"), tables.table_path(data_dir, "style_codes"))
+    path = f"{output_root(spark, data_dir, out_dir)}/models/style_tree-{version[:12]}"
+    if not is_complete(spark, path):
+        _tree_search(spark, data_dir, parallelism)[1].save(spark, path)
+    return classification.StyleTree.load(spark, path)
+
+
 def tree_grid(spark: SparkSession, data_dir: str, parallelism: int = classification.DEFAULT_PARALLELISM) -> DataFrame:
     """Accuracy and error of the fifty tree settings on the holdout."""
     return _tree_search(spark, data_dir, parallelism)[0]
@@ -548,14 +579,19 @@ def tree_best(spark: SparkSession, data_dir: str, parallelism: int = classificat
     return classification.best_trial(_tree_search(spark, data_dir, parallelism)[0])
 
 
-def tree_predictions(
-    spark: SparkSession, data_dir: str, parallelism: int = classification.DEFAULT_PARALLELISM
-) -> DataFrame:
-    """Train the tree of the best setting and predict every test row."""
-    _, best, n_classes = _tree_search(spark, data_dir, parallelism)
-    train, test = classification.split(_labelled(spark, data_dir))
-    trial = classification.Trial(best.trial, best.impurity, best.max_depth, best.max_bins)
-    _, histogram_mb = classification.fit_budget(spark, classification.TRAINING_PARTITIONS, 1)
-    train = classification.laid_out(classification.as_training_rows(train, n_classes))
-    model = classification.fit_trial(train, trial, histogram_mb=histogram_mb)
-    return classification.predictions(classification.as_training_rows(test, n_classes), model)
+def tree_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict every test row with the tree of the best setting."""
+    _, test = classification.split(_labelled(spark, data_dir))
+    return classification.predictions(test, style_tree(spark, data_dir, out_dir))
+
+
+def predict_batch_styles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict the style of every recipe of the later delivery from its measures."""
+    tree = style_tree(spark, data_dir, out_dir)
+    return classification.predict_styles(tables.recipe_batch(spark, data_dir), tree, tables.style_codes(spark, data_dir))
+
+
+def tree_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The tree of the best setting as ranges of the measures, one row per leaf."""
+    train, _ = classification.split(_labelled(spark, data_dir))
+    return classification.rules(train, style_tree(spark, data_dir, out_dir), tables.style_codes(spark, data_dir))

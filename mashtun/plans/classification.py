@@ -11,35 +11,40 @@ rows reaching it, the impurity and the bins, never on the depth limit. A
 tree limited to depth d is therefore the deepest tree of the same impurity
 and bins cut at depth d, each cut node predicting its own majority class.
 So only one tree per (impurity, bins) is fitted, at the largest depth; the
-shallower settings are scored by cutting it. The fitted trees are read back
-from their saved form and compiled into column expressions, so all fifty
-settings are scored in one pass over the test rows, inside the JVM. The best
-setting is chosen on that same holdout, so its accuracy is a validation
-accuracy.
+shallower settings are scored by cutting it, all fifty in one pass over the
+test rows. The best setting is chosen on that same holdout, so its accuracy is
+a validation accuracy.
+
+Spark would choose the values at which a tree may split from a sample that
+depends on how the rows lie. Here they are chosen first, from a sample by row-id
+hash, and the tree is fitted on the numbers of the bins between them. All else in
+a fit is counting, so the tree is the same on any number of partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 import uuid
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mashtun.operators.sampling import DEFAULT_SEED, DEFAULT_THRESHOLD, hash_sample_flag, subtract_by_value
 from mashtun.schema import MEASURES
-from mashtun.sources.storage import remove_own_folder, shared_dir
+from mashtun.sources.storage import remove_own_folder, shared_dir, write_table
 
 IMPURITIES = ("gini", "entropy")
 MAX_DEPTHS = (3, 5, 7, 10, 12)
 MAX_BINS = (16, 32, 64, 128, 256)
 DEFAULT_PARALLELISM = 4
-# Partitions of the training rows, whatever their number; part of what defines a tree.
-TRAINING_PARTITIONS = 4
+# Training rows from which the bins are made, about.
+BIN_SAMPLE_ROWS = 1 << 16
 
 SPLIT_TRAIN = "train"
 SPLIT_TEST = "test"
@@ -92,23 +97,50 @@ def class_count(styles: DataFrame) -> int:
 
 
 def as_training_rows(labelled: DataFrame, n_classes: int) -> DataFrame:
-    """Assemble the feature vector and mark the label as nominal with
-    ``n_classes`` values, so the tree knows every class even when some are
-    absent from the sample (and beyond the 100 it would otherwise infer)."""
+    """Mark the label as nominal with ``n_classes`` values, so the tree knows
+    every class even when some are absent from the sample (and beyond the 100 it
+    would otherwise infer)."""
     meta = {"ml_attr": {"type": "nominal", "num_vals": n_classes, "name": "label"}}
-    assembled = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(labelled)
     label = F.col("label").cast("double").alias("label", metadata=meta)
-    return assembled.select("row_id", *MEASURES, label, "features")
+    return labelled.select("row_id", *MEASURES, label)
 
 
-def laid_out(train: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
-    """Training rows in an order that depends on their row_id alone.
+def bin_sample(train: DataFrame, n: int = BIN_SAMPLE_ROWS) -> np.ndarray:
+    """Measures of about ``n`` training rows (all of fewer), chosen by a hash of
+    their row_id and sorted one by one."""
+    share = min(1.0, n / max(train.count(), 1))
+    chosen = F.pmod(F.xxhash64("row_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    return np.sort(train.filter(chosen).select(*MEASURES).toPandas().to_numpy(float), axis=0)
 
-    Spark samples split points partition by partition, so the tree depends on
-    how the rows lie. Every fit uses this layout; raise ``partitions`` for large
-    tables, and use the same number wherever trees are to be compared.
+
+def bin_edges(values: np.ndarray, bins: int) -> list[float]:
+    """Upper limits of all but the last of at most ``bins`` bins of sorted values.
+
+    Each bin has a fair share of the values, so that none is missing where Spark
+    looks for split points in a sample of its own. All different values get a bin
+    if they are few and none is too rare.
     """
-    return train.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+    distinct, counts = np.unique(values, return_counts=True)
+    upto = np.cumsum(counts)
+    for share in (len(values) / (4 * bins), len(values) / bins):
+        edges, last = [], 0
+        while (i := int(np.searchsorted(upto, last + share))) < len(distinct) - 1 and len(values) - upto[i] >= share / 2:
+            edges.append(float(distinct[i]))
+            last = upto[i]
+        if len(edges) < bins:
+            break
+    return edges
+
+
+def in_bins(train: DataFrame, edges: Sequence[Sequence[float]]) -> DataFrame:
+    """Training rows with ``features``: the number of each measure's bin."""
+    # A bucket holds its lower limit; a bin holds its upper one.
+    limits = [[-np.inf, *(float(np.nextafter(e, np.inf)) for e in own or [0.0]), np.inf] for own in edges]
+    names = [f"_bin_{m}" for m in MEASURES]
+    binned = Bucketizer(splitsArray=limits, inputCols=list(MEASURES), outputCols=names, handleInvalid="keep").transform(train)
+    # Without their metadata, which calls them categories, bins stay ordered.
+    binned = binned.select("label", *[F.col(n).alias(n, metadata={}) for n in names])
+    return VectorAssembler(inputCols=names, outputCol="features").transform(binned).select("label", "features")
 
 
 DEFAULT_HISTOGRAM_MB = 256  # Spark's default per-task budget for split statistics
@@ -132,56 +164,98 @@ def fit_budget(spark: SparkSession, train_partitions: int, parallelism: int) ->
     return fits, per_task
 
 
+@dataclass(frozen=True)
+class StyleTree:
+    """A fitted tree as arrays over its nodes, the root first. A row goes to ``left``
+    if its ``feature`` is at most ``threshold``; a leaf has feature -1."""
+
+    prediction: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+    COLUMNS = "node INT, prediction INT, feature INT, threshold DOUBLE, left INT, right INT"
+
+    def children(self, node: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The next node of each row of ``x``; leaves stay."""
+        inner = self.feature[node] >= 0
+        values = x[np.arange(len(x)), np.where(inner, self.feature[node], 0)]
+        return np.where(inner, np.where(values <= self.threshold[node], self.left[node], self.right[node]), node)
+
+    def leaves(self, x: np.ndarray) -> np.ndarray:
+        """The leaf of each row of ``x``."""
+        node = np.zeros(len(x), np.int64)
+        while len(node) and (self.feature[node] >= 0).any():
+            node = self.children(node, x)
+        return node
+
+    def cut(self, depth: int) -> StyleTree:
+        """The tree that a depth limit would have given."""
+        feature, level = self.feature.copy(), [0]
+        for _ in range(depth):
+            level = [child for n in level if feature[n] >= 0 for child in (self.left[n], self.right[n])]
+        feature[level] = -1
+        return StyleTree(self.prediction, feature, self.threshold, self.left, self.right)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the tree as a table, replacing what is at ``path``."""
+        arrays = (self.prediction, self.feature, self.threshold, self.left, self.right)
+        rows = [(i, *row) for i, row in enumerate(zip(*(a.tolist() for a in arrays)))]
+        write_table(spark.createDataFrame(rows, self.COLUMNS).coalesce(1), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> StyleTree:
+        table = spark.read.schema(cls.COLUMNS).parquet(path).toPandas().sort_values("node")
+        return cls(*(table[c].to_numpy() for c in ("prediction", "feature", "threshold", "left", "right")))
+
+
 def fit_trial(
-    train: DataFrame, t: Trial, seed: int = DEFAULT_SEED, histogram_mb: int = DEFAULT_HISTOGRAM_MB
-) -> DecisionTreeClassificationModel:
-    """Fit one tree. ``histogram_mb`` only batches the work; the tree is the same."""
+    train: DataFrame, t: Trial, seed: int = DEFAULT_SEED, histogram_mb: int = DEFAULT_HISTOGRAM_MB, sample: np.ndarray | None = None
+) -> StyleTree:
+    """Fit one tree. ``histogram_mb`` only batches the work; the tree is the same.
+    ``sample`` is that of ``bin_sample``, for fits that share it."""
+    sample = bin_sample(train) if sample is None else sample
+    edges = [bin_edges(values, t.max_bins) for values in sample.T]
     tree = DecisionTreeClassifier(
         labelCol="label", featuresCol="features", impurity=t.impurity, maxDepth=t.max_depth, maxBins=t.max_bins,
         seed=seed, maxMemoryInMB=histogram_mb,
     )
-    return tree.fit(train)
+    return read_tree(train.sparkSession, tree.fit(in_bins(train, edges)), edges)
 
 
-def fit_trials(
-    train: DataFrame, trials: Sequence[Trial], parallelism: int = DEFAULT_PARALLELISM
-) -> dict[int, DecisionTreeClassificationModel]:
+def fit_trials(train: DataFrame, trials: Sequence[Trial], parallelism: int = DEFAULT_PARALLELISM) -> dict[int, StyleTree]:
     """Fit one tree per trial; ``parallelism`` fits run at once so small
     fits do not leave executors idle."""
+    sample = bin_sample(train)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = list(pool.map(lambda t: fit_trial(train, t), trials))
-    return {t.trial: m for t, m in zip(trials, models)}
+        trees = list(pool.map(lambda t: fit_trial(train, t, sample=sample), trials))
+    return {t.trial: tree for t, tree in zip(trials, trees)}
 
 
-@dataclass(frozen=True)
-class TreeNode:
-    prediction: float
-    feature: int  # -1 for a leaf
-    threshold: float
-    left: int
-    right: int
-
-
-def tree_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> dict[int, TreeNode]:
-    """The fitted tree as {node id: node}, read from the model's saved form.
+def read_tree(spark: SparkSession, model: DecisionTreeClassificationModel, edges: Sequence[Sequence[float]]) -> StyleTree:
+    """The tree of a model fitted on bin numbers, over the measures themselves.
 
-    A tree of depth d has fewer than 2^(d+1) nodes, so this is bounded by the
-    depth limit, not by the data.
+    A tree of depth d has fewer than 2^(d+1) nodes, so what is read back from the
+    model's saved form is bounded by the depth limit, not by the data.
     """
     path = f"{shared_dir(spark)}/models/tree-{uuid.uuid4().hex}"
     model.write().save(path)
     try:
-        rows = spark.read.parquet(f"{path}/data").select(
+        nodes = spark.read.parquet(f"{path}/data").select(
             "id", "prediction", "leftChild", "rightChild", "split.featureIndex", "split.leftCategoriesOrThreshold"
-        ).collect()
+        ).orderBy("id").collect()
     finally:
         remove_own_folder(spark, path)
-    nodes = {}
-    for r in rows:
-        leaf = r.leftChild < 0
-        threshold = float("nan") if leaf else float(r.leftCategoriesOrThreshold[0])
-        nodes[r.id] = TreeNode(r.prediction, -1 if leaf else r.featureIndex, threshold, r.leftChild, r.rightChild)
-    return nodes
+    place = {n.id: i for i, n in enumerate(nodes)}  # the root has the smallest id
+    inner = [n.leftChild >= 0 for n in nodes]
+    return StyleTree(
+        np.array([int(n.prediction) for n in nodes]),
+        np.array([n.featureIndex if i else -1 for n, i in zip(nodes, inner)]),
+        np.array([edges[n.featureIndex][int(n.leftCategoriesOrThreshold[0])] if i else np.nan for n, i in zip(nodes, inner)]),
+        np.array([place[n.leftChild] if i else 0 for n, i in zip(nodes, inner)]),
+        np.array([place[n.rightChild] if i else 0 for n, i in zip(nodes, inner)]),
+    )
 
 
 def fit_grid(
@@ -189,7 +263,7 @@ def fit_grid(
     trials: Sequence[Trial],
     parallelism: int = DEFAULT_PARALLELISM,
     histogram_mb: int = DEFAULT_HISTOGRAM_MB,
-) -> dict[tuple[str, int], DecisionTreeClassificationModel]:
+) -> dict[tuple[str, int], StyleTree]:
     """One tree per (impurity, bins), at the largest depth any trial asks for."""
     deepest: dict[tuple[str, int], int] = {}
     for t in trials:
@@ -198,76 +272,38 @@ def fit_grid(
     # Longest first: the cost grows with bins and depth, and the slowest fit
     # bounds the whole search, so it should not start last.
     groups.sort(key=lambda t: (-t.max_depth, -t.max_bins, t.impurity))
+    sample = bin_sample(train)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = list(pool.map(lambda t: fit_trial(train, t, histogram_mb=histogram_mb), groups))
-    return {(t.impurity, t.max_bins): m for t, m in zip(groups, models)}
-
-
-def _as_arrays(nodes: dict[int, TreeNode]) -> dict[str, list]:
-    ids = sorted(nodes)
-    pos = {node_id: i for i, node_id in enumerate(ids)}
-    root = pos[0]
-    order = [root] + [i for i in range(len(ids)) if i != root]
-    index = {old: new for new, old in enumerate(order)}
-    arr = {"prediction": [], "feature": [], "threshold": [], "left": [], "right": []}
-    for old in order:
-        n = nodes[ids[old]]
-        arr["prediction"].append(n.prediction)
-        arr["feature"].append(n.feature)
-        arr["threshold"].append(n.threshold)
-        arr["left"].append(index[pos[n.left]] if n.feature >= 0 else 0)
-        arr["right"].append(index[pos[n.right]] if n.feature >= 0 else 0)
-    return arr
-
-
-def _hit_counter(groups, features: Sequence[str]):
+        trees = list(pool.map(lambda t: fit_trial(train, t, histogram_mb=histogram_mb, sample=sample), groups))
+    return {(t.impurity, t.max_bins): tree for t, tree in zip(groups, trees)}
+
+
+def _hit_counter(groups: Sequence[tuple[StyleTree, Sequence[tuple[int, int]]]]):
     """mapInPandas function: per task, how many rows each trial predicts right.
 
-    ``groups`` is [(tree arrays, [(trial number, depth), ...]), ...]. Each
-    tree is walked level by level for the whole Arrow batch at once; the
-    prediction of the node reached at depth d is the cut tree's prediction.
+    ``groups`` is [(tree, [(trial number, depth), ...]), ...]. Each tree is walked
+    level by level for the whole Arrow batch at once; the prediction of the node
+    reached at depth d is the cut tree's prediction.
     """
 
-    def count(batches):
-        import numpy as np
-        import pandas as pd
-
-        trees = []
-        for arrays, trials in groups:
-            trees.append(({k: np.asarray(v) for k, v in arrays.items()}, trials))
-        totals: dict[int, float] = {t: 0.0 for _, trials in groups for t, _ in trials}
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {t: 0.0 for _, trials in groups for t, _ in trials}
         n_rows = 0
-        for pdf in batches:
-            x = pdf[list(features)].to_numpy(dtype="float64")
-            y = pdf["label"].to_numpy(dtype="float64")
-            rows = np.arange(len(y))
+        for batch in batches:
+            x, y = batch[list(MEASURES)].to_numpy(float), batch["label"].to_numpy(float)
             n_rows += len(y)
-            for tree, trials in trees:
-                feature, threshold = tree["feature"], tree["threshold"]
-                node = np.zeros(len(y), dtype=np.int64)
-                by_depth: dict[int, list[int]] = {}
-                for t, d in trials:
-                    by_depth.setdefault(d, []).append(t)
-                for depth in range(max(by_depth) + 1):
-                    for t in by_depth.get(depth, []):
-                        totals[t] += float(np.count_nonzero(tree["prediction"][node] == y))
-                    internal = feature[node] >= 0
-                    values = x[rows, np.where(internal, feature[node], 0)]
-                    step = np.where(values <= threshold[node], tree["left"][node], tree["right"][node])
-                    node = np.where(internal, step, node)
-        yield pd.DataFrame(
-            {"trial": list(totals), "hits": list(totals.values()), "n": [n_rows] * len(totals)}
-        )
+            for tree, trials in groups:
+                node = np.zeros(len(y), np.int64)
+                for depth in range(max(d for _, d in trials) + 1):
+                    for t in (t for t, d in trials if d == depth):
+                        totals[t] += float(np.count_nonzero(tree.prediction[node] == y))
+                    node = tree.children(node, x)
+        yield pd.DataFrame({"trial": list(totals), "hits": list(totals.values()), "n": [n_rows] * len(totals)})
 
     return count
 
 
-def score_trials(
-    spark: SparkSession,
-    test: DataFrame,
-    trials: Sequence[Trial],
-    models: dict[tuple[str, int], DecisionTreeClassificationModel],
-) -> DataFrame:
+def score_trials(spark: SparkSession, test: DataFrame, trials: Sequence[Trial], trees: dict[tuple[str, int], StyleTree]) -> DataFrame:
     """(trial, impurity, max_depth, max_bins, accuracy, error) for every trial,
     from one pass over the test rows. Percentages; null with no test rows.
 
@@ -275,16 +311,8 @@ def score_trials(
     row per trial (its hit count), so only 50 rows per task leave the
     executors; the trees shipped to the tasks are bounded by the depth limit.
     """
-    keys = list(models)
-    with ThreadPoolExecutor(max_workers=min(8, max(1, len(keys)))) as pool:
-        arrays = list(pool.map(lambda k: _as_arrays(tree_nodes(spark, models[k])), keys))
-    groups = []
-    for key, tree in zip(keys, arrays):
-        members = [(t.trial, t.max_depth) for t in trials if (t.impurity, t.max_bins) == key]
-        groups.append((tree, members))
-    partial = test.select(*MEASURES, "label").mapInPandas(
-        _hit_counter(groups, MEASURES), "trial INT, hits DOUBLE, n BIGINT"
-    )
+    groups = [(tree, [(t.trial, t.max_depth) for t in trials if (t.impurity, t.max_bins) == key]) for key, tree in trees.items()]
+    partial = test.select(*MEASURES, "label").mapInPandas(_hit_counter(groups), "trial INT, hits DOUBLE, n BIGINT")
     sums = {r.trial: (r.hits, r.n) for r in partial.groupBy("trial").agg(F.sum("hits").alias("hits"), F.sum("n").alias("n")).collect()}
     out = []
     for t in trials:
@@ -300,13 +328,56 @@ def best_trial(grid: DataFrame) -> DataFrame:
     return grid.orderBy(F.desc_nulls_last("accuracy"), F.asc("trial")).limit(1)
 
 
-def predictions(test: DataFrame, model: DecisionTreeClassificationModel) -> DataFrame:
+def with_leaves(rows: DataFrame, tree: StyleTree, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of every row, its ``leaf`` and the ``prediction`` there;
+    both are null where a measure is."""
+    columns = list(dict.fromkeys([*keep, *MEASURES]))
+    rows = rows.select(*columns)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in keep)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = batch[list(MEASURES)].to_numpy(float)
+            leaf = tree.leaves(x)
+            known = ~batch[list(MEASURES)].isna().any(axis=1).to_numpy()
+            yield batch[list(keep)].assign(
+                leaf=pd.array(leaf, "Int32").copy(), prediction=pd.array(tree.prediction[leaf], "Int32")
+            ).assign(**{c: lambda df, c=c: df[c].where(known) for c in ("leaf", "prediction")})
+
+    return rows.mapInPandas(find, f"{fields}, leaf INT, prediction INT")
+
+
+def predictions(test: DataFrame, tree: StyleTree) -> DataFrame:
     """(row_id, label, prediction) for every test row."""
-    m = model.copy()
-    m.setPredictionCol("prediction").setRawPredictionCol("").setProbabilityCol("")
-    return m.transform(test).select(
-        "row_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")
-    )
+    return with_leaves(test.withColumn("label", F.col("label").cast("int")), tree, ["row_id", "label"]).drop("leaf")
+
+
+def predict_styles(recipes: DataFrame, tree: StyleTree, styles: DataFrame) -> DataFrame:
+    """(row_id, style, predicted_style): the style as given and the one the tree
+    predicts from the measures, or null where one of these is null."""
+    names = F.broadcast(styles.select(F.col("label").alias("prediction"), F.col("style").alias("predicted_style")))  # one row per class
+    return with_leaves(recipes, tree, ["row_id", "style"]).join(names, "prediction", "left").select("row_id", "style", "predicted_style")
+
+
+def rules(train: DataFrame, tree: StyleTree, styles: DataFrame) -> DataFrame:
+    """The leaves of a tree as rules: a recipe with every measure above ``lower``
+    and at most ``upper`` (null: no limit) is of ``style``; ``n_right`` of
+    ``n_train`` training rows under the rule were."""
+    found, waiting = [], [(0, [None] * len(MEASURES), [None] * len(MEASURES))]
+    while waiting:
+        node, lower, upper = waiting.pop()
+        axis, value = int(tree.feature[node]), float(tree.threshold[node])
+        if axis < 0:
+            found.append((node, len(found), int(tree.prediction[node]), lower, upper))
+            continue
+        waiting.append((int(tree.left[node]), lower, [value if i == axis else u for i, u in enumerate(upper)]))
+        waiting.append((int(tree.right[node]), [value if i == axis else l for i, l in enumerate(lower)], upper))
+    schema = "leaf INT, rule INT, label INT, lower ARRAY<DOUBLE>, upper ARRAY<DOUBLE>"
+    limits = train.sparkSession.createDataFrame(found, schema)
+    counts = with_leaves(train, tree, ["label"]).groupBy("leaf").agg(
+        F.count("*").alias("n_train"), F.count_if(F.col("label") == F.col("prediction")).alias("n_right"))
+    return counts.join(limits, "leaf").join(styles.select("label", "style"), "label", "left").select(
+        "rule", "label", "style", "lower", "upper", "n_train", "n_right")
 
 
 TREE_SPLIT_SQL = f"""

@@ -1,6 +1,11 @@
 """k-means and bisecting k-means over recipe measures.
 
-Fitting uses ``pyspark.ml`` on unscaled features with Euclidean distance.
+k-means starts from points drawn with k-means++: each next one with a chance in
+proportion to its squared distance from those drawn before. The draws are hashes
+of the points' row ids, so a fit is the same on any number of partitions. One
+start may end in a poor optimum, so several are fitted, all in the same passes over
+the points, and the one with the lowest cost is kept.
+
 Assignment and cost are plain column arithmetic over the fitted centres (k
 of them, a handful of literals), so they run in whole-stage code generation
 and follow the stated rules exactly: nearest centre, ties to the smallest
@@ -9,73 +14,157 @@ cluster number, or for bisecting k-means the leaf the fitted tree assigns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans
+from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mashtun.operators.partitioning import spread
+
 DEFAULT_K = 5
 DEFAULT_MAX_ITER = 100
 DEFAULT_SEED = 42
-# k-means|| initialisation samples per partition, so one seed's local optimum
-# depends on how the points are partitioned; on data with outliers the optima
-# differ by tens of percent. Several initialisations (seeds seed, seed+1, ...)
-# are fitted and the one with the lowest cost is kept.
 DEFAULT_RESTARTS = 10
-DEFAULT_FIT_PARALLELISM = 4
-# Partitions of the points in a fit, whatever their number: the start of k-means
-# is sampled per partition, so the layout is part of what defines the result.
-FIT_PARTITIONS = 8
+# A fit ends when no centre moves farther than this.
+TOLERANCE = 1e-4
+CLUSTER_COUNTS = tuple(range(2, 11))
 PREVIEW_OFFSET = 151
 PREVIEW_ROWS = 98
 
 Centers = list[list[float]]
 
 
-def _vectors(points: DataFrame, partitions: int) -> DataFrame:
-    """Vectors of the points, in an order that depends on their row_id alone."""
-    rows = points.select("row_id", "features", array_to_vector("features").alias("vector"))
-    return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+def _distances_to(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances of points (rows) to centres (columns)."""
+    out = np.zeros((len(x), len(centers)))
+    for i in range(x.shape[1]):
+        out += (x[:, i, None] - centers[:, i]) ** 2
+    return out
 
 
-def fit_kmeans(
-    points: DataFrame,
-    k: int = DEFAULT_K,
-    max_iter: int = DEFAULT_MAX_ITER,
-    seed: int = DEFAULT_SEED,
-    restarts: int = DEFAULT_RESTARTS,
-    parallelism: int = DEFAULT_FIT_PARALLELISM,
-    partitions: int = FIT_PARTITIONS,
-) -> Centers:
-    """Fit k-means (k-means|| initialisation) and return the centres.
+def _chance(row_ids: np.ndarray, seed: int, draw: int) -> np.ndarray:
+    """Numbers between 0 and 1 that depend on row_id, seed and draw alone."""
+    salt = np.uint64((seed * 1_000_003 + draw) * 0x9E3779B97F4A7C15 % (1 << 64))
+    return (pd.util.hash_array(row_ids.astype(np.uint64) ^ salt) + 0.5) / 2.0**64
 
-    ``restarts`` fits with seeds seed, seed + 1, ... run a few at a time;
-    the centres with the lowest total squared distance win (ties to the
-    earlier seed). The parsed vectors are kept in memory (spilling to disk if
-    needed) for all iterations of all fits, then released.
-    """
-    vectors = _vectors(points, partitions).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def one(s: int) -> tuple[float, Centers]:
-        model = KMeans(k=k, maxIter=max_iter, seed=s, featuresCol="vector").fit(vectors)
-        centers = [[float(x) for x in c] for c in model.clusterCenters()]
-        return kmeans_cost(vectors, centers).first()[0], centers
+def fit_many(points: DataFrame, starts: Sequence[tuple[int, int]], max_iter: int = DEFAULT_MAX_ITER) -> list[tuple[float, Centers]]:
+    """Fit k-means once for each (k, seed); returns costs and centres.
+
+    All fits share their passes over the points, which stay in memory (spilling to
+    disk if needed) meanwhile. A task returns sums per centre, never points but for
+    the one it would draw next. A k above the number of different points gives as
+    many centres as there are such points.
+    """
+    width = points.select(F.max(F.size("features"))).first()[0] or 0
+    names = [f"x{i}" for i in range(width)]
+    columns = spread(points, "row_id").select("row_id", *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
+    rows = columns.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def each_task(work: Callable[[np.ndarray, np.ndarray], Iterator[tuple]], schema: str) -> list:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield pd.DataFrame(list(work(batch["row_id"].to_numpy(), batch[names].to_numpy(float))), columns=fields)
+
+        fields = [f.split()[0] for f in schema.split(", ")]
+        return rows.mapInPandas(run, schema)
+
+    def draw(centers: list[np.ndarray], number: int) -> list[np.ndarray]:
+        def best(row_ids, x):
+            for fit, (k, seed) in enumerate(starts):
+                weight = _distances_to(x, centers[fit]).min(axis=1) if len(centers[fit]) else np.ones(len(x))
+                if k > number and (weight > 0).any():
+                    # The least of exponential waiting times: a draw by weight.
+                    wait = np.divide(-np.log(_chance(row_ids, seed, number)), weight, out=np.full(len(x), np.inf), where=weight > 0)
+                    first = np.lexsort((row_ids, wait))[0]
+                    yield fit, float(wait[first]), int(row_ids[first]), x[first].tolist()
+
+        found = each_task(best, "fit int, wait double, row_id long, point array<double>")
+        drawn = found.groupBy("fit").agg(F.min_by("point", F.struct("wait", "row_id"))).collect()
+        out = list(centers)
+        for fit, point in drawn:
+            out[fit] = np.vstack([centers[fit], point])
+        return out
+
+    def move(centers: list[np.ndarray], active: set[int]) -> dict[int, tuple[float, np.ndarray]]:
+        def sums(row_ids, x):
+            for fit in active:
+                distance = _distances_to(x, centers[fit])
+                nearest = distance.argmin(axis=1)
+                n = np.bincount(nearest, minlength=len(centers[fit]))
+                cost = np.bincount(nearest, distance.min(axis=1), len(n))
+                total = np.stack([np.bincount(nearest, x[:, i], len(n)) for i in range(width)], axis=1)
+                yield from ((fit, c, int(n[c]), float(cost[c]), total[c].tolist()) for c in np.flatnonzero(n))
+
+        found = each_task(sums, "fit int, center int, n long, cost double, total array<double>")
+        totals = [F.sum(F.col("total")[i]) for i in range(width)]
+        moved = {fit: (0.0, centers[fit].copy()) for fit in active}
+        for row in found.groupBy("fit", "center").agg(F.sum("n"), F.sum("cost"), *totals).collect():
+            cost, where = moved[row[0]]
+            where[row[1]] = np.array(row[4:]) / row[2]
+            moved[row[0]] = cost + row[3], where
+        return moved
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fits = list(pool.map(one, [seed + i for i in range(max(1, restarts))]))
+        centers = [np.zeros((0, width)) for _ in starts]
+        for number in range(max(k for k, _ in starts)):
+            centers = draw(centers, number)
+        costs, active = [0.0] * len(starts), {fit for fit, c in enumerate(centers) if len(c)}
+        for _ in range(max_iter):
+            if not active:
+                break
+            for fit, (cost, where) in move(centers, active).items():
+                # The cost is that of the centres before they move.
+                costs[fit], step = cost, np.sqrt(((where - centers[fit]) ** 2).sum(axis=1)).max()
+                centers[fit] = where
+                if step <= TOLERANCE:
+                    active = active - {fit}
     finally:
-        vectors.unpersist()
-    return min(fits, key=lambda f: f[0])[1] if fits else []
+        rows.unpersist()
+    return [(cost, where.tolist()) for cost, where in zip(costs, centers)]
 
 
-def fit_bisecting(points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED, partitions: int = FIT_PARTITIONS) -> BisectingKMeansModel:
+def fit_kmeans(
+    points: DataFrame,
+    k: int = DEFAULT_K,
+    max_iter: int = DEFAULT_MAX_ITER,
+    seed: int = DEFAULT_SEED,
+    restarts: int = DEFAULT_RESTARTS,
+) -> Centers:
+    """Fit k-means from ``restarts`` starts (seeds seed, seed + 1, ...) and return the
+    centres with the lowest total squared distance (ties to the earlier seed)."""
+    return min(fit_many(points, [(k, seed + i) for i in range(max(1, restarts))], max_iter), key=lambda fit: fit[0])[1]
+
+
+def compare_cluster_counts(
+    points: DataFrame, counts: Sequence[int] = CLUSTER_COUNTS, seed: int = DEFAULT_SEED, restarts: int = DEFAULT_RESTARTS
+) -> DataFrame:
+    """(k, cost, centers, sizes) of the best fit for each number of clusters, to
+    choose one by. A k above the number of different points has no row."""
+    starts = [(k, seed + i) for k in counts for i in range(restarts)]
+    fits = fit_many(points, starts)
+    best: dict[int, tuple[float, Centers]] = {}
+    for (k, _), fit in zip(starts, fits):
+        if len(fit[1]) == k and (k not in best or fit[0] < best[k][0]):
+            best[k] = fit
+    out = points.sparkSession.createDataFrame([], "k INT, cost DOUBLE, centers ARRAY<ARRAY<DOUBLE>>, sizes ARRAY<BIGINT>")
+    for k, (_, centers) in best.items():
+        sizes = [F.count_if(F.col("cluster") == i) for i in range(k)]
+        assigned = points.select(nearest_cluster(centers).alias("cluster"), F.array_min(_distances(centers)).alias("distance"))
+        where = F.array(*[F.array(*map(F.lit, c)) for c in centers])
+        out = out.union(assigned.agg(F.sum("distance").alias("cost"), F.array(*sizes).alias("sizes")).select(
+            F.lit(k), "cost", where, "sizes"))
+    return out
+
+
+def fit_bisecting(points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> BisectingKMeansModel:
     """Fit bisecting k-means with k leaves; other settings at their defaults."""
-    vectors = _vectors(points, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = spread(points, "row_id").select(array_to_vector("features").alias("vector")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return BisectingKMeans(k=k, seed=seed, featuresCol="vector").fit(vectors)
     finally:

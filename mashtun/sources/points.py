@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mashtun.functions.text import DECIMAL_PATTERN, anchored
@@ -11,6 +11,22 @@ from mashtun.operators.partitioning import spread
 POINT_WIDTH = 10
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(row_id, line): every line of a text file, or of the files of a folder in the
+    order of their names, with its position from 0.
+
+    A line's position is the number of lines in the file splits before its own, plus
+    its place there. Only a table of one row per split is put in order.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"), F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"))
+    splits = lines.groupBy("split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("split")) - F.col("n")
+    splits = F.broadcast(splits.select("split", (before - F.col("first")).alias("shift")))
+    return lines.join(splits, "split").select((F.col("place") + F.col("shift")).alias("row_id"), "line")
+
+
 def _fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 

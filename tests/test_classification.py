@@ -1,8 +1,12 @@
+import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from mashtun import jobs
 from mashtun.plans import classification as cl
+from mashtun.schema import MEASURES
 from mashtun.sources import tables
 
 SMALL_GRID = cl.trial_grid(max_depths=(2, 4, 6), max_bins=(16, 32))
@@ -28,9 +32,9 @@ def test_cut_trees_score_like_separately_fitted_trees(spark, split_rows):
 def test_all_style_labels_are_classes(spark, split_rows):
     train, test, n_classes = split_rows
     assert n_classes == 148
-    model = cl.fit_trial(train, cl.Trial(1, "gini", 3, 16))
-    assert model.numClasses == 148
-    labels = {r.prediction for r in cl.predictions(test, model).collect()}
+    assert train.schema["label"].metadata["ml_attr"]["num_vals"] == 148
+    tree = cl.fit_trial(train, cl.Trial(1, "gini", 3, 16))
+    labels = {r.prediction for r in cl.predictions(test, tree).collect()}
     assert labels <= set(range(148))
 
 
@@ -72,3 +76,53 @@ def test_full_grid_beats_majority_and_predictions_match_best(spark, data_root, s
     share = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")) * 100.0).first()[0]
     assert share == best.accuracy
     assert pred.count() == test.count()
+
+
+def test_accuracy_is_close_to_trees_that_spark_splits_itself(spark, split_rows):
+    train, test, _ = split_rows
+    vectors = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
+    for trial in SMALL_GRID[::4]:
+        own = cl.predictions(test, cl.fit_trial(train, trial))
+        tree = DecisionTreeClassifier(impurity=trial.impurity, maxDepth=trial.max_depth, maxBins=trial.max_bins, seed=1)
+        other = tree.fit(vectors.transform(train)).transform(vectors.transform(test))
+        share = lambda df: df.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")) * 100.0).first()[0]
+        assert abs(share(own) - share(other)) < 5
+
+
+def test_bins():
+    assert cl.bin_edges(np.array([1.0, 1, 2, 2, 3, 3]), 16) == [1.0, 2.0]
+    assert cl.bin_edges(np.array([5.0] * 9), 16) == [] and cl.bin_edges(np.array([]), 16) == []
+    for bins in (16, 64, 256):
+        values = np.sort(np.r_[np.random.default_rng(bins).lognormal(size=9000), np.ones(3000)])
+        edges = cl.bin_edges(values, bins)
+        sizes = np.bincount(np.searchsorted(edges, values), minlength=len(edges) + 1)
+        assert bins / 2 < len(edges) < bins and sizes.min() >= len(values) / bins / 8
+
+
+def test_batch_predictions_and_rules_use_the_stored_tree(spark, data_root, scratch_dir, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+    predicted = jobs.tree_predictions(spark, data_dir, scratch_dir).collect()
+    monkeypatch.setattr(jobs, "_tree_search", None)  # from here on the tree is loaded
+    names = {r.label: r["style"] for r in tables.style_codes(spark, data_dir).collect()}
+    recipes = {r.row_id: r for r in tables.beer_recipes(spark, data_dir).collect()}
+    measures = lambda r: tuple(r[m] for m in MEASURES)
+    known = {measures(recipes[r.row_id]): r.prediction for r in predicted}
+
+    batch = {r.row_id: r for r in tables.recipe_batch(spark, data_dir).collect()}
+    found = jobs.predict_batch_styles(spark, data_dir, scratch_dir).collect()
+    assert sorted(r.row_id for r in found) == sorted(batch)
+    shared = 0
+    for r in found:
+        here = measures(batch[r.row_id])
+        assert r["style"] == batch[r.row_id]["style"] and (r.predicted_style is None) == (None in here)
+        if here in known:
+            shared += 1
+            assert r.predicted_style == names[known[here]]
+    assert shared
+
+    rules = jobs.tree_rules(spark, data_dir, scratch_dir).collect()
+    splits = {r.row_id for r in jobs.tree_split(spark, data_dir).filter("split = 'train'").collect()}
+    assert sum(r.n_train for r in rules) == len(splits) and all(0 < r.n_right <= r.n_train for r in rules)
+    for here, label in list(known.items())[:200]:
+        under = [r for r in rules if all((l is None or x > l) and (u is None or x <= u) for x, l, u in zip(here, r.lower, r.upper))]
+        assert [(r.label, r["style"]) for r in under] == [(label, names[label])]

@@ -1,7 +1,10 @@
+import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 
 from helpers import write_tables
 from mashtun import jobs
@@ -96,3 +99,54 @@ def test_bisecting_outputs_are_consistent(spark, data_root):
     preview = jobs.bisect_preview(spark, data_dir).collect()
     ordered = sorted(pts)[151:249]
     assert [r.row_id for r in preview] == ordered
+
+
+def test_fits_are_the_same_on_any_number_of_partitions(spark, data_root):
+    points = jobs._points(spark, f"{data_root}/sf0.001")
+    few, many = (np.array(clustering.fit_kmeans(points.repartition(n), restarts=3)) for n in (8, 80))
+    assert np.allclose(few, many, rtol=1e-3)
+    few, many = (np.array(sorted(map(list, clustering.fit_bisecting(points.repartition(n)).clusterCenters()))) for n in (8, 80))
+    assert np.allclose(few, many, rtol=1e-3)
+
+
+def test_cluster_counts(spark, data_root):
+    points = jobs._points(spark, f"{data_root}/sf0.001")
+    x = np.array([r.features for r in points.collect()])
+    rows = jobs.choose_cluster_count(spark, f"{data_root}/sf0.001").collect()
+    assert sorted(r.k for r in rows) == list(range(2, 11))
+    for r in rows:
+        distance = ((x[:, None] - np.array(r.centers)) ** 2).sum(axis=2)
+        assert r.cost == pytest.approx(distance.min(axis=1).sum())
+        assert r.sizes == np.bincount(distance.argmin(axis=1), minlength=r.k).tolist()
+    costs = [r.cost for r in sorted(rows, key=lambda r: r.k)]
+    assert costs == sorted(costs, reverse=True)
+    other = KMeans(k=7, maxIter=100, seed=5).fit(points.select(array_to_vector("features").alias("features")))
+    assert costs[5] <= 1.1 * other.summary.trainingCost
+
+
+def test_fewer_points_than_clusters(spark):
+    points = spark.createDataFrame([(i, [float(i % 3), 1.0]) for i in range(9)], "row_id BIGINT, features ARRAY<DOUBLE>")
+    assert sorted(clustering.fit_kmeans(points)) == [[0.0, 1.0], [1.0, 1.0], [2.0, 1.0]]
+    assert sorted(r.k for r in clustering.compare_cluster_counts(points).collect()) == [2, 3]
+    assert clustering.fit_kmeans(points.limit(0)) == []
+
+
+def test_point_file_from_end_to_end(spark, scratch_dir):
+    lines, _ = _blobs(n=40)
+    lines[3:3] = ["", "x,y"]
+    with open(f"{scratch_dir}/points.txt", "w") as file:
+        file.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        for _ in range(2):  # a second run replaces the first
+            found = jobs.cluster_points(spark, f"{scratch_dir}/points.txt", f"{scratch_dir}/out").orderBy("position").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r.position for r in found] == [i for i in range(202) if i not in (3, 4)]
+    assert len({(i % 5, r.cluster) for i, r in enumerate(found)}) == 5
+    bad = spark.read.parquet(f"{scratch_dir}/out/quarantine").collect()
+    assert sorted(map(tuple, bad)) == [(3, ""), (4, "x,y")]
+    files = sorted(f for f in os.listdir(f"{scratch_dir}/out/clusters") if f.endswith(".csv"))
+    written = [int(line) for f in files for line in open(f"{scratch_dir}/out/clusters/{f}")]
+    assert written == [r.cluster for r in found]

@@ -1,5 +1,6 @@
 """Results follow the input tables and not how or when they were stored."""
 
+import numpy as np
 from helpers import recipes, write_tables
 from pyspark.sql import functions as F
 
@@ -23,9 +24,11 @@ def test_fits_do_not_depend_on_the_layout_of_their_input(spark):
         F.col("id").alias("row_id"), (F.col("id") % 5).cast("int").alias("label"),
         *[(F.xxhash64("id", F.lit(i)) % 1000 + F.col("id") % 5 * 90).cast("double").alias(m) for i, m in enumerate(MEASURES)])
     trial = classification.Trial(0, "gini", 4, 16)
-    fit = lambda df: classification.fit_trial(classification.laid_out(classification.as_training_rows(df, 5)), trial)
-    trees = [fit(labelled).toDebugString, fit(labelled.repartition(9)).toDebugString]
-    assert trees[0].split("\n")[1:] == trees[1].split("\n")[1:]
+    fit = lambda df: classification.fit_trial(classification.as_training_rows(df, 5), trial)
+    trees = [fit(labelled.repartition(n)) for n in (4, 40)]
+    for part in ("prediction", "feature", "threshold", "left", "right"):
+        assert np.array_equal(getattr(trees[0], part), getattr(trees[1], part), equal_nan=part == "threshold")
+    assert (trees[0].feature >= 0).sum() > 5
 
 
 def test_replaced_input_gives_new_results(spark, scratch_dir):
