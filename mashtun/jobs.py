@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from mashtun.operators import keyed
 from mashtun.operators.keyed import KeyedTableSpec
 from mashtun.operators.neighbors import nearest
-from mashtun.operators.partitioning import spread
 from mashtun.operators.stored import StoredTable
 from mashtun.plans import analytics, classification, cleaning, clustering, deliveries, keyed_tables, searches
 from mashtun.plans.searches import Search
@@ -541,12 +540,11 @@ def _tree_search(spark: SparkSession, data_dir: str, parallelism: int):
         return _FITS[key]
     n_classes = classification.class_count(tables.style_codes(spark, data_dir))
     train, test = classification.split(_labelled(spark, data_dir))
-    train = spread(classification.as_training_rows(train, n_classes), "row_id").persist(StorageLevel.MEMORY_AND_DISK)
+    train = classification.in_tasks(classification.as_training_rows(train, n_classes)).persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    fits, histogram_mb = classification.fit_budget(spark, train.rdd.getNumPartitions(), parallelism)
     try:
         trials = classification.trial_grid()
-        trees = classification.fit_grid(train, trials, fits, histogram_mb)
+        trees = classification.fit_grid(train, trials, parallelism, classification.fit_budget(spark))
         rows = classification.score_trials(spark, test, trials, trees).collect()
     finally:
         train.unpersist()

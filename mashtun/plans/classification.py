@@ -23,6 +23,7 @@ a fit is counting, so the tree is the same on any number of partitions.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -45,6 +46,7 @@ MAX_BINS = (16, 32, 64, 128, 256)
 DEFAULT_PARALLELISM = 4
 # Training rows from which the bins are made, about.
 BIN_SAMPLE_ROWS = 1 << 16
+ROWS_PER_TASK = 1 << 15
 
 SPLIT_TRAIN = "train"
 SPLIT_TEST = "test"
@@ -105,6 +107,12 @@ def as_training_rows(labelled: DataFrame, n_classes: int) -> DataFrame:
     return labelled.select("row_id", *MEASURES, label)
 
 
+def in_tasks(train: DataFrame, rows: int = ROWS_PER_TASK) -> DataFrame:
+    """Training rows in partitions of about ``rows``. Every task of a fit sums up
+    statistics for all classes and bins, however few rows it has."""
+    return train.repartition(math.ceil(train.count() / rows) or 1)
+
+
 def bin_sample(train: DataFrame, n: int = BIN_SAMPLE_ROWS) -> np.ndarray:
     """Measures of about ``n`` training rows (all of fewer), chosen by a hash of
     their row_id and sorted one by one."""
@@ -146,22 +154,17 @@ def in_bins(train: DataFrame, edges: Sequence[Sequence[float]]) -> DataFrame:
 DEFAULT_HISTOGRAM_MB = 256  # Spark's default per-task budget for split statistics
 
 
-def fit_budget(spark: SparkSession, train_partitions: int, parallelism: int) -> tuple[int, int]:
-    """(parallel fits, histogram MB per task) that fit the memory at hand.
+def fit_budget(spark: SparkSession) -> int:
+    """MB of split statistics per task that fit the memory at hand.
 
-    Each running fit holds up to ``histogram MB`` of split statistics per
-    training partition. In local mode every task shares the driver's heap,
-    so a small heap gets fewer concurrent fits and smaller histogram batches
-    (more passes, same tree). On a cluster the statistics live in executors
-    sized by the operator, and the defaults stand.
+    In local mode all running tasks share the driver's heap, so a small heap gets
+    smaller batches of statistics (more passes, same tree). On a cluster they live in
+    executors sized by the operator, and the default stands.
     """
     if not spark.sparkContext.master.startswith("local"):
-        return parallelism, DEFAULT_HISTOGRAM_MB
+        return DEFAULT_HISTOGRAM_MB
     heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1 << 20)
-    budget_mb = heap_mb // 4
-    per_task = max(32, min(DEFAULT_HISTOGRAM_MB, budget_mb // max(1, train_partitions)))
-    fits = max(1, min(parallelism, budget_mb // (per_task * max(1, train_partitions))))
-    return fits, per_task
+    return max(32, min(DEFAULT_HISTOGRAM_MB, heap_mb // 4 // spark.sparkContext.defaultParallelism))
 
 
 @dataclass(frozen=True)

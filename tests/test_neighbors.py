@@ -42,7 +42,7 @@ def check(found, queries, candidates, k=5):
 
 @pytest.mark.parametrize("per_cell", [10, 60, 100_000])
 def test_equals_comparing_all(spark, monkeypatch, per_cell):
-    monkeypatch.setattr("mashtun.operators.neighbors.QUERIES_TOGETHER", 20)
+    monkeypatch.setattr("mashtun.operators.neighbors.QUERIES_TOGETHER", 2)
     rng = random.Random(per_cell)
     value = lambda: rng.choice([5.0, 5.0, rng.gauss(6, 2), float(rng.randrange(9)), 900.0 * rng.random(), None])
     some = lambda n: [{"name": f"n{rng.randrange(400)}", "style": rng.choice(["a", "b", "a "]), "abv": value(), "ibu": value(), "color": value()} for _ in range(n)]
