@@ -8,9 +8,10 @@ words of the one after it, so that phrases over the boundary are seen; a phrase
 belongs to the chunk in which it starts and counts once.
 
 No phrase is more frequent than a part of it. So words are counted first, then
-pairs of frequent words, then longer phrases made of frequent pairs. Which parts
-are frequent is looked up in a bitmap of bounded size; where it errs, a rare
-phrase is counted for nothing, and the counts stay exact.
+short keys of the pairs of frequent words, and only then phrases made of frequent
+pairs. Which words and pairs are frequent is looked up in bitmaps of bounded size.
+Where these or the keys err, a rare phrase is counted for nothing; the counts of
+phrases are exact.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ FOLD = bytes.maketrans(PIECE_SEPARATORS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", PIECE
 WORDS_PER_CHUNK = 32  # on average
 BYTES_AT_ONCE = 8 << 20
 BITMAP_BITS = (1 << 15, 1 << 29)  # least and most
-BITS_PER_PHRASE = 16
+BITS_PER_KEY = 16
 
 
 def parse(text: str, overlap: int) -> list[bytes]:
@@ -76,28 +77,37 @@ def chunk_dictionary(docs: DataFrame, overlap: int) -> DataFrame:
 
 
 class Bitmap:
-    """A set of phrases that may seem to hold a few more than it does."""
+    """A set of 32-bit keys that may seem to hold a few more than it does."""
 
-    def __init__(self, phrases: DataFrame):
+    def __init__(self, keys: DataFrame):
         least, most = BITMAP_BITS
-        self.size = min(max(least, 1 << (BITS_PER_PHRASE * phrases.count()).bit_length()), most)
-        place = F.crc32(F.concat(F.encode("lang", "UTF-8"), F.lit(b"\n"), "phrase")) % self.size
-        blocks = phrases.select(place.alias("place")).groupBy(F.expr(f"place div {least}").alias("block")).agg(
+        self.size = min(max(least, 1 << (BITS_PER_KEY * keys.count()).bit_length()), most)
+        place = keys.select((F.col("key") % self.size).alias("place"))
+        blocks = place.groupBy(F.expr(f"place div {least}").alias("block")).agg(
             F.bitmap_construct_agg(F.col("place") % least).alias("bits"))
         self.bits = np.zeros(self.size >> 3, np.uint8)
         for block, bits in blocks.collect():  # 4 KB each, 64 MB in all at most
             self.bits[block * least >> 3:(block + 1) * least >> 3] = np.frombuffer(bits, np.uint8)
 
-    def holds(self, lang: str, phrases: Sequence[bytes]) -> np.ndarray:
-        seed = zlib.crc32(lang.encode() + b"\n")
-        place = np.fromiter((zlib.crc32(phrase, seed) for phrase in phrases), np.int64, len(phrases)) % self.size
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        place = keys.astype(np.int64) % self.size
         return (self.bits[place >> 3] >> (place & 7) & 1).astype(bool)
 
 
+WORD_KEY = "crc32(concat(encode(lang, 'UTF-8'), x'0A', phrase))"
+
+
+def word_keys(lang: str, words: Sequence[bytes]) -> np.ndarray:
+    """WORD_KEY of some words."""
+    seed = zlib.crc32(lang.encode() + b"\n")
+    return np.fromiter((zlib.crc32(word, seed) for word in words), np.uint64, len(words))
+
+
 def phrases_in(chunks: Sequence[bytes], weights: np.ndarray, sizes: Sequence[int], lang: str,
-               frequent: Mapping[int, Bitmap]) -> Iterator[tuple[Sequence[bytes], np.ndarray]]:
-    """Phrases of each of ``sizes`` words (ascending) in some chunks, with their counts.
-    Left out are those with a part that is not frequent, where that is known."""
+               frequent: Mapping[int, Bitmap], as_keys: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Phrases of each of ``sizes`` words in some chunks, or keys made from those of
+    their words, with their counts. Left out are phrases with a part that is not
+    frequent, where that is known."""
     tokens = [PIECE_END, OWN_END, CHUNK_END, *b" ; ".join([*chunks, b""]).split()]
     codes, words = pd.factorize(np.array(tokens, object))
     codes = codes[3:]
@@ -107,24 +117,28 @@ def phrases_in(chunks: Sequence[bytes], weights: np.ndarray, sizes: Sequence[int
     codes, own, weight = codes[stays], ~borrowed[stays], weights[chunk[stays]]
     del tokens, chunk, borrowed, stays
 
-    known, phrase, texts = codes > 2, codes, words
+    known, phrase, texts, keys = codes > 2, codes, words, word_keys(lang, words)
+    of_words = keys
     for size in range(1, max(sizes) + 1):
         if size > 1:
             at = np.flatnonzero(known[:-1] & known[1:])
             found, values = pd.factorize(phrase[at] * len(words) + codes[at + size - 1])
-            texts = texts[values // len(words)] + (b" " + words)[values % len(words)]
+            start, last = values // len(words), values % len(words)
+            keys = mix(keys[start] << np.uint64(32) | of_words[last]) >> np.uint64(32)
+            texts = keys if as_keys else texts[start] + (b" " + words)[last]
             known, phrase = known[:-1] & known[1:], np.zeros(max(len(known) - 1, 0), np.int64)
             phrase[at] = found
-        if size in frequent and len(texts):
-            known = known & frequent[size].holds(lang, texts)[phrase]
+        if size in frequent and len(keys):
+            known = known & frequent[size].holds(keys)[phrase]
         if size in sizes:
             counted = known & own[:len(known)]
-            counts = np.bincount(phrase[counted], weight[:len(known)][counted], len(texts)).astype(np.int64)
+            counts = np.bincount(phrase[counted], weight[:len(known)][counted], len(keys)).astype(np.int64)
             yield texts[counts > 0], counts[counts > 0]
 
 
-def count_phrases(dictionary: DataFrame, sizes: Sequence[int], frequent: Mapping[int, Bitmap]) -> DataFrame:
-    """Occurrences of phrases of some numbers of words: lang, phrase (binary), f."""
+def count_phrases(dictionary: DataFrame, sizes: Sequence[int], frequent: Mapping[int, Bitmap], as_keys: bool = False) -> DataFrame:
+    """Occurrences ``f`` of phrases of some numbers of words, per lang and phrase
+    (binary), or per key: phrases that share a key are then counted together."""
     shared = dictionary.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,8 +146,8 @@ def count_phrases(dictionary: DataFrame, sizes: Sequence[int], frequent: Mapping
 
         def counted() -> Iterator[pd.DataFrame]:
             for lang, rows in pd.concat(held).groupby("lang"):
-                for phrases, f in phrases_in(rows["chunk"].to_list(), rows["n"].to_numpy(), sizes, lang, shared.value):
-                    yield pd.DataFrame({"lang": lang, "phrase": phrases, "f": f})
+                for found, f in phrases_in(rows["chunk"].to_list(), rows["n"].to_numpy(), sizes, lang, shared.value, as_keys):
+                    yield pd.DataFrame({"key": found.astype(np.int64), "f": f} if as_keys else {"lang": lang, "phrase": found, "f": f})
 
         n_bytes = 0
         for batch in batches:
@@ -145,8 +159,9 @@ def count_phrases(dictionary: DataFrame, sizes: Sequence[int], frequent: Mapping
         if n_bytes:
             yield from counted()
 
-    found = dictionary.mapInPandas(count, "lang string, phrase binary, f long")
-    return found.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    by = "key long" if as_keys else "lang string, phrase binary"
+    found = dictionary.mapInPandas(count, f"{by}, f long")
+    return found.groupBy(*found.columns[:-1]).agg(F.sum("f").alias("f"))
 
 
 def score_phrases(words: DataFrame, phrases: DataFrame, totals: DataFrame, longest: int) -> DataFrame:
@@ -209,12 +224,10 @@ def find_collocations(docs: DataFrame, least: int = 100, longest: int = 5, top:
     words = spark.read.parquet(counted)
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     words = words.filter(F.col("f") >= least)
-    frequent = {1: Bitmap(words)}
-    phrases = settled(count_phrases(dictionary, [2], frequent).filter(F.col("f") >= least))
-    if longest > 2:
-        frequent[2] = Bitmap(phrases)
-        longer = count_phrases(dictionary, range(3, longest + 1), frequent).filter(F.col("f") >= least)
-        phrases = settled(phrases.unionByName(longer))
+    frequent = {1: Bitmap(words.select(F.expr(WORD_KEY).alias("key")))}
+    pairs = settled(count_phrases(dictionary, [2], frequent, as_keys=True).filter(F.col("f") >= least))
+    frequent[2] = Bitmap(pairs)
+    phrases = settled(count_phrases(dictionary, range(2, longest + 1), frequent).filter(F.col("f") >= least))
 
     as_text = lambda df: df.withColumn("phrase", F.col("phrase").cast("string"))
     found = score_phrases(as_text(words), as_text(phrases), totals, longest)
