@@ -13,22 +13,26 @@ no partial file behind, and any store that Spark can reach will do.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mashtun.llm.bpe import REMEMBERED_LENGTH, REMEMBERED_PIECES
-
 RANK_BLOCK = 64  # bytes of bitmap for each entry of the rank directory
 IDS_PER_SEGMENT = 500_000
-TEXTS_AT_ONCE = 256
+ENCODED_AT_ONCE = 1 << 20  # characters
 SEGMENT_SCHEMA = "part int, segment int, doc_ids array<long>, lengths array<long>, n_ids long, codes binary"
 
 
@@ -101,29 +105,75 @@ class TokenCodes:
         return ids
 
 
-class WordIds(dict):
-    """Ids, as bytes, of the blank-separated chunks of a text, for tokenizers
-    that drop white space. The library encodes each new chunk once."""
+def _byte_of_letter() -> dict[str, int]:
+    """Byte-level vocabularies write a byte as the character with its code, or as
+    one from 256 on if that would not be printed."""
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (b for b in range(256) if b not in printed)
+    return {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _known(character: str) -> bool:
+    """Whether Python's own Unicode tables hold a character."""
+    return unicodedata.category(character) != "Cn"
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.older: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self) > REMEMBERED_PIECES:
-            self.older = dict(self)
-            self.clear()
-        missing = {c for chunks in split for c in chunks}.difference(self)
-        self.update((c, self.older[c]) for c in missing if c in self.older)
-        new = list(missing.difference(self.older))
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[chunk] = np.array(found.ids, "<u4").tobytes()
-        out = [b"".join(map(self.__getitem__, chunks)) for chunks in split]
-        for chunk in new:
-            if len(chunk) > REMEMBERED_LENGTH:
-                del self[chunk]
-        return out
+class WordIds:
+    """Ids of texts under a byte-level BPE tokenizer that lower-cases, drops white
+    space and has tokens of their own for the ends of words.
+
+    Words are marked at their end by a control character, which makes the vocabulary
+    a plain one over bytes: a letter and the mark merge first. tiktoken then encodes
+    whole texts, several times as fast as the tokenizers library. That library gets
+    the texts with the control character itself or with characters that came to
+    Unicode later than to its tables.
+    """
+
+    MARK = "\x01"
+    SUFFIX = "</w>"
+
+    def __init__(self, definition: str):
+        self.library = Tokenizer.from_str(definition)
+        self.library.encode_special_tokens = True
+        parts = json.loads(definition)
+        if parts["model"]["end_of_word_suffix"] != self.SUFFIX:
+            raise ValueError(f"words of the tokenizer must end in {self.SUFFIX}")
+        special = {token["content"] for token in parts["added_tokens"]}
+        byte_of, ranks = _byte_of_letter(), {}
+        for token, number in parts["model"]["vocab"].items():
+            if token not in special:
+                letters = token.removesuffix(self.SUFFIX)
+                ranks[bytes(map(byte_of.get, letters)) + self.MARK.encode() * (letters != token)] = number
+        self.encoding = tiktoken.Encoding("words", pat_str=rf"[^\s{self.MARK}]+{self.MARK}", mergeable_ranks=ranks, special_tokens={})
+        words = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.words = regex.compile(words.replace(r"\s", r"\p{White_Space}"))
+        # Searching for a set of characters is only fast within the first plane.
+        self.odd = re.compile(f"[{self.MARK}{''.join(c for c in map(chr, range(1 << 16)) if not _known(c))}]")
+        self.far = re.compile("[\U00010000-\U0010ffff]")
+
+    def _encode(self, text: str) -> list[int]:
+        if self.odd.search(text) or not all(map(_known, self.far.findall(text))):
+            return self.library.encode(text, add_special_tokens=False).ids
+        # A capital sigma becomes the same letter wherever it stands.
+        folded = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        return self.encoding.encode_ordinary(self.MARK.join([*self.words.findall(folded), ""]))
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text as little-endian 32-bit integers. Long texts are
+        encoded in parts, cut at blanks."""
+        parts, at = [], 0
+        while at < len(text):
+            end = text.find(" ", at + ENCODED_AT_ONCE)
+            end = len(text) if end < 0 else end
+            parts.append(np.array(self._encode(text[at:end]), "<u4").tobytes())
+            at = end
+        return b"".join(parts)
+
+
+@cache
+def word_ids(definition: str) -> WordIds:
+    """One encoder per Python process, which Spark uses for many tasks."""
+    return WordIds(definition)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -> None:
@@ -139,9 +189,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-        words, part, number = WordIds(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, number = word_ids(shared.value), TaskContext.get().partitionId(), 0
         names: list[int] = []
         ids: list[bytes] = []
 
@@ -153,15 +201,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
         held = 0
         for batch in batches:
-            for i in range(0, len(batch), TEXTS_AT_ONCE):
-                rows = batch.iloc[i:i + TEXTS_AT_ONCE]
-                for doc_id, found in zip(rows["doc_id"].to_list(), words.encode([t or "" for t in rows["text"]])):
-                    names.append(doc_id)
-                    ids.append(found + end)
-                    held += len(ids[-1]) // 4
-                    if held >= IDS_PER_SEGMENT:
-                        yield segment()
-                        names, ids, held, number = [], [], 0, number + 1
+            for doc_id, text in zip(batch["doc_id"].to_list(), batch["text"]):
+                names.append(doc_id)
+                ids.append(words.encode(text or "") + end)
+                held += len(ids[-1]) // 4
+                if held >= IDS_PER_SEGMENT:
+                    yield segment()
+                    names, ids, held, number = [], [], 0, number + 1
         if names:
             yield segment()
 

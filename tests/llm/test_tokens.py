@@ -86,3 +86,19 @@ def test_token_files_hold_the_library_ids_in_document_order(spark, scratch_dir):
         at += len(ids)
     token_codes.write_token_files(docs.limit(0), path, f"{scratch_dir}/none", end_id=2)
     assert token_codes.read_token_files(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_word_ids_equal_the_library_for_every_character(monkeypatch):
+    with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as file:
+        words = token_codes.WordIds(file.read())
+    # Every character of the first two planes, between letters and between blanks.
+    starts = [*range(0, 0xD800, 64), *range(0xE000, 0x20000, 64)]
+    texts = ["".join(f"a{chr(c)}b {chr(c)} " for c in range(start, start + 64)) for start in starts]
+    for text in [*texts, *(t or "" for t in TEXTS)]:
+        known = np.array(words.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert words.encode(text) == known
+        assert b"".join(words.encode(c) for c in text[:40]) == b"".join(
+            np.array(words.library.encode(c, add_special_tokens=False).ids, "<u4").tobytes() for c in text[:40])
+        monkeypatch.setattr(token_codes, "ENCODED_AT_ONCE", 5)
+        assert words.encode(text) == known
+        monkeypatch.undo()
