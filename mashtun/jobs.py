@@ -593,3 +593,12 @@ def tree_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """The tree of the best setting as ranges of the measures, one row per leaf."""
     train, _ = classification.split(_labelled(spark, data_dir))
     return classification.rules(train, style_tree(spark, data_dir, out_dir), tables.style_codes(spark, data_dir))
+
+
+def cross_validate_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every labelled recipe with a tree of the best setting that was fitted
+    without it, to estimate how the tree does on recipes it has not seen."""
+    best = tree_best(spark, data_dir).first()
+    trial = classification.Trial(best.trial, best.impurity, best.max_depth, best.max_bins)
+    n_classes = classification.class_count(tables.style_codes(spark, data_dir))
+    return classification.cross_validate(_labelled(spark, data_dir), trial, n_classes)

@@ -31,11 +31,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mashtun.operators.ordinal import number_in_order
 from mashtun.operators.sampling import DEFAULT_SEED, DEFAULT_THRESHOLD, hash_sample_flag, subtract_by_value
 from mashtun.schema import MEASURES
 from mashtun.sources.storage import remove_own_folder, shared_dir, write_table
@@ -47,6 +49,7 @@ DEFAULT_PARALLELISM = 4
 # Training rows from which the bins are made, about.
 BIN_SAMPLE_ROWS = 1 << 16
 ROWS_PER_TASK = 1 << 15
+DEFAULT_FOLDS = 5
 
 SPLIT_TRAIN = "train"
 SPLIT_TEST = "test"
@@ -331,6 +334,41 @@ def best_trial(grid: DataFrame) -> DataFrame:
     return grid.orderBy(F.desc_nulls_last("accuracy"), F.asc("trial")).limit(1)
 
 
+def in_folds(labelled: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """Labelled rows with their ``fold``, from 1.
+
+    Rows with equal label and measures share a fold. Such recipes are numbered in an
+    order that keeps each label together and dealt to the folds in turn, so the folds
+    get equally many of each label, to one recipe.
+    """
+    recipes = labelled.select("label", *MEASURES).distinct()
+    numbered = number_in_order(recipes, ["label", F.xxhash64(*MEASURES), *MEASURES], "number")
+    fold = (F.col("number") % folds + 1).cast("int").alias("fold")
+    return labelled.join(numbered.select("label", *MEASURES, fold), ["label", *MEASURES])
+
+
+def cross_validate(labelled: DataFrame, trial: Trial, n_classes: int, folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """(row_id, label, fold, prediction): each row as predicted by a tree that was
+    fitted with one setting on the other folds."""
+    rows = in_folds(labelled, folds).select("row_id", *MEASURES, "label", "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    memory = fit_budget(rows.sparkSession)
+
+    def fit(fold: int) -> StyleTree:
+        train = in_tasks(as_training_rows(rows.filter(F.col("fold") != fold), n_classes))
+        return fit_trial(train, trial, histogram_mb=memory)
+
+    try:
+        with ThreadPoolExecutor(max_workers=DEFAULT_PARALLELISM) as pool:
+            trees = list(pool.map(fit, range(1, folds + 1)))
+    finally:
+        rows.unpersist()
+    out = None
+    for fold, tree in enumerate(trees, 1):
+        found = with_leaves(rows.filter(F.col("fold") == fold), tree, ["row_id", "label", "fold"]).drop("leaf")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 def with_leaves(rows: DataFrame, tree: StyleTree, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep`` of every row, its ``leaf`` and the ``prediction`` there;
     both are null where a measure is."""

@@ -126,3 +126,24 @@ def test_batch_predictions_and_rules_use_the_stored_tree(spark, data_root, scrat
     for here, label in list(known.items())[:200]:
         under = [r for r in rules if all((l is None or x > l) and (u is None or x <= u) for x, l, u in zip(here, r.lower, r.upper))]
         assert [(r.label, r["style"]) for r in under] == [(label, names[label])]
+
+
+def test_cross_validation(spark, data_root):
+    labelled = jobs._labelled(spark, f"{data_root}/sf0.001")
+    rows = {r.row_id: r for r in labelled.collect()}
+    found = cl.cross_validate(labelled, cl.Trial(1, "gini", 5, 32), 148).collect()
+    assert sorted(r.row_id for r in found) == sorted(rows) and {r.fold for r in found} == {1, 2, 3, 4, 5}
+    folds, predicted = {}, {}
+    for r in found:
+        here = tuple(rows[r.row_id][m] for m in MEASURES)
+        assert r.label == rows[r.row_id].label
+        assert folds.setdefault((r.label, here), r.fold) == r.fold
+        assert predicted.setdefault((r.fold, here), r.prediction) == r.prediction
+    for label in {label for label, _ in folds}:
+        sizes = np.bincount([fold for (other, _), fold in folds.items() if other == label], minlength=6)[1:]
+        assert sizes.max() - sizes.min() <= 1
+    again = {r.row_id: r.fold for r in cl.in_folds(labelled.repartition(7)).collect()}
+    assert again == {r.row_id: r.fold for r in found}
+    labels = [r.label for r in found]
+    majority = max(labels.count(label) for label in set(labels))
+    assert sum(r.label == r.prediction for r in found) >= majority - len(found) / 100
