@@ -36,6 +36,7 @@ from mashtun.operators.joins import broadcast_if_small
 BAND_GROWTH = 1.25
 BUCKET_DOCS = 8_000
 GROUP_SHINGLES = 4_000_000
+CUTS = 8
 PROFILE_SCHEMA = "doc_id long, n_shingles long, set_digest binary, sketch binary, keys array<long>"
 
 
@@ -71,9 +72,11 @@ _EDGES = _band_edges()
 def segment_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of the sketch's segments in every size band where a partner may lie.
 
-    Segments without a shingle say little, so there are some more segments than
-    needed and the empty ones give no key, unless a document has more of them
-    than there are spare segments.
+    An empty segment is alike in unrelated documents, so it gives no key; there
+    are some more segments than needed instead. Similar documents can then miss
+    each other only if both have more empty segments than that, and every such
+    document is cut again by another hash. Very few are left after ``CUTS`` cuts;
+    these give keys for their empty segments too, so no link is ever lost.
     """
     n, keys = len(hashes), []
     if not n:
@@ -87,13 +90,22 @@ def segment_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
             continue  # only equal sets are similar
         spare = (differ + 1) // 6 + 1
         count = differ + 1 + spare
-        segment = (hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
-        starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-        parity, segment = np.bitwise_xor.reduceat(spread, starts), segment[starts]
-        if count - len(segment) > spare:
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), segment)
-            parity, segment = np.r_[parity, np.zeros(len(empty), np.uint64)], np.r_[segment, empty]
-        keys.append(mix(parity ^ mix(segment + (np.uint64(band) << np.uint64(40)))))
+        for cut in range(CUTS):
+            place, values = hashes, spread
+            if cut:
+                place = mix(hashes + np.uint64(cut))
+                order = np.argsort(place)
+                place, values = place[order], spread[order]
+            segment = (place >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+            starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
+            parity, segment = np.bitwise_xor.reduceat(values, starts), segment[starts]
+            enough = count - len(segment) <= spare
+            if not enough and cut == CUTS - 1:
+                empty = np.setdiff1d(np.arange(count, dtype=np.uint64), segment)
+                parity, segment = np.r_[parity, np.zeros(len(empty), np.uint64)], np.r_[segment, empty]
+            keys.append(mix(parity ^ mix(segment + np.uint64(band << 40 | cut << 56))))
+            if enough:
+                break
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -66,6 +67,30 @@ def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
     assert {r.component_id for r in rows} == {0}
 
 
+def test_unrelated_short_texts_share_no_bucket():
+    rng = np.random.default_rng(3)
+    for size in (4, 5, 7, 12, 30, 60):
+        keys = Counter()
+        for _ in range(4000):
+            own = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            keys.update(set(sketch_join.segment_keys(own, 80).tolist()))
+        assert max(keys.values()) == 1
+
+
+@pytest.mark.parametrize("cuts", [1, 2, 8])
+def test_similar_sets_share_a_key_after_any_number_of_cuts(monkeypatch, cuts):
+    monkeypatch.setattr(sketch_join, "CUTS", cuts)
+    rng = np.random.default_rng(cuts)
+    for _ in range(5000):
+        size = int(rng.integers(4, 40))
+        a = np.unique(rng.integers(0, 2**64, size, np.uint64))
+        changed = int(rng.integers(0, size // 9 + 1))
+        b = np.unique(np.r_[a[rng.permutation(size)[changed:]], rng.integers(0, 2**64, changed, np.uint64)])
+        same = len(np.intersect1d(a, b))
+        if same < size and 100 * same >= 80 * len(np.union1d(a, b)):
+            assert np.intersect1d(sketch_join.segment_keys(a, 80), sketch_join.segment_keys(b, 80)).size
+
+
 def test_repeated_rows_keep_their_links(spark):
     texts = edited_texts(6)
     docs = documents(spark, texts)
