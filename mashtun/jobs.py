@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mashtun.operators import keyed
 from mashtun.operators.keyed import KeyedTableSpec
 from mashtun.operators.neighbors import nearest
+from mashtun.operators.statistics import SummarizedTable
 from mashtun.operators.stored import StoredTable
 from mashtun.plans import analytics, classification, cleaning, clustering, deliveries, keyed_tables, searches
 from mashtun.plans.searches import Search
@@ -246,6 +248,21 @@ def refresh_keyed_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.createDataFrame(rows, deliveries.REFRESH_SCHEMA)
 
 
+def refresh_style_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the keyed tables that hold a measure per style, with the statistics stored beside them; return these."""
+    root = output_root(spark, data_dir, out_dir)
+    recipes, batch = tables.beer_recipes(spark, data_dir), tables.recipe_batch(spark, data_dir)
+
+    def refresh(spec: KeyedTableSpec) -> DataFrame:
+        folder = keyed_table_path(root, spec, "current")
+        table = SummarizedTable(spark, spec, folder, "style", deliveries.STYLE_MEASURES[spec])
+        return deliveries.style_statistics(table, recipes, batch)
+
+    with ThreadPoolExecutor(max_workers=BUILD_PARALLELISM) as pool:
+        found = list(pool.map(refresh, deliveries.STYLE_MEASURES))
+    return reduce(DataFrame.unionByName, found)
+
+
 def batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns the later delivery changes in recipes that are sent again."""
     return deliveries.batch_changes(tables.beer_recipes(spark, data_dir), tables.recipe_batch(spark, data_dir))

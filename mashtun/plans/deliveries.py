@@ -1,7 +1,8 @@
 """What a later delivery of recipes does to the stored keyed tables.
 
 ``refresh_table`` brings one table up to date: load, delete, upsert the delivery,
-delete again. ``batch_changes`` names the columns that a merge changes in rows that
+delete again. ``style_statistics`` does so with a table that keeps its statistics per
+style current. ``batch_changes`` names the columns that a merge changes in rows that
 are sent again.
 """
 
@@ -14,13 +15,20 @@ from pyspark.sql import functions as F
 
 from mashtun.operators import keyed
 from mashtun.operators.keyed import KeyedTableSpec
+from mashtun.operators.statistics import SummarizedTable
 from mashtun.operators.stored import StoredTable
-from mashtun.plans.keyed_tables import BY_GRAVITY, BY_STYLE, STANDARD_TABLES, keyed_table_sql
+from mashtun.plans.keyed_tables import (
+    BY_ABV, BY_COLOR, BY_GRAVITY, BY_IBU, BY_STYLE, STANDARD_TABLES, keyed_table_sql, merged_table_sql,
+)
 from mashtun.plans.searches import TABLE_DELETES
 
 REFRESH_SCHEMA = "table_name STRING, n_before BIGINT, n_added BIGINT, n_matched BIGINT, n_deleted BIGINT, n_after BIGINT"
 # Columns of a recipe that may differ when it is sent again.
 CHANGING_COLUMNS = ("abv", "brew_method", "color", "ibu")
+# Measures whose statistics per style are stored beside each table.
+STYLE_MEASURES = {
+    BY_ABV: ("abv",), BY_IBU: ("ibu",), BY_COLOR: ("color",), BY_GRAVITY: ("boil_gravity",), BY_STYLE: ("abv", "ibu", "color"),
+}
 
 
 def load_table(table: StoredTable, recipes: DataFrame) -> None:
@@ -50,6 +58,15 @@ def refresh_table(table: StoredTable, recipes: DataFrame, batch: DataFrame) -> t
     return table.spec.name, before, added, keys - added, merged - after, after
 
 
+def style_statistics(table: SummarizedTable, recipes: DataFrame, batch: DataFrame) -> DataFrame:
+    """Refresh a stored table; returns its statistics, which followed each step:
+    table_name, measure, style, n_rows, min_value, max_value, avg_value."""
+    load_table(table, recipes)
+    table.upsert(batch)
+    delete_out_of_range(table)
+    return table.statistics().select(F.lit(table.spec.name).alias("table_name"), "*")
+
+
 def batch_changes(
     recipes: DataFrame, batch: DataFrame, specs: Sequence[KeyedTableSpec] = (BY_GRAVITY, BY_STYLE), columns: Sequence[str] = CHANGING_COLUMNS
 ) -> DataFrame:
@@ -90,6 +107,17 @@ FROM (
 REFRESH_KEYED_TABLES_SQL = " UNION ALL ".join(map(_refresh_sql, STANDARD_TABLES))
 
 
+def _statistics_sql(spec: KeyedTableSpec, measure: str) -> str:
+    gone = " OR ".join(d.to_sql() for d in TABLE_DELETES.get(spec, ())) or "FALSE"
+    return (
+        f"SELECT '{spec.name}' AS table_name, '{measure}' AS measure, style, count(*) AS n_rows, min({measure}) AS min_value, "
+        f"max({measure}) AS max_value, avg({measure}) AS avg_value FROM ({merged_table_sql(spec)}) WHERE NOT ({gone}) GROUP BY style"
+    )
+
+
+REFRESH_STYLE_STATS_SQL = " UNION ALL ".join(_statistics_sql(spec, m) for spec, measures in STYLE_MEASURES.items() for m in measures)
+
+
 def _changes_sql(spec: KeyedTableSpec) -> str:
     same = " AND ".join(f"s.{c} = b.{c}" for c in spec.key)
     names = ", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in CHANGING_COLUMNS)

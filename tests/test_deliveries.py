@@ -27,6 +27,15 @@ def test_results_equal_their_sql(spark, data_root, scratch_dir, scale):
     assert sorted(map(tuple, changes)) == in_duckdb(deliveries.BATCH_CHANGES_SQL, data_dir)
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_style_statistics_equal_their_sql(spark, data_root, scratch_dir, scale):
+    data_dir = f"{data_root}/{scale}"
+    wanted = in_duckdb(deliveries.REFRESH_STYLE_STATS_SQL, data_dir)
+    found = sorted(map(tuple, jobs.refresh_style_stats(spark, data_dir, scratch_dir).collect()))
+    assert [r[:6] for r in found] == [r[:6] for r in wanted]
+    assert [r[6] for r in found] == pytest.approx([r[6] for r in wanted], rel=1e-12)
+
+
 def test_searches_read_the_refreshed_table(spark, scratch_dir):
     data, out = f"{scratch_dir}/data", f"{scratch_dir}/out"
     write_tables(data, beer_recipes=recipes(spark, [{"name": "A", "abv": 5.5}, {"name": "B", "abv": 1.0}]),
