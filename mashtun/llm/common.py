@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mashtun.operators.joins import broadcast_if_small
 from mashtun.sources.storage import shared_dir
 
 # A key that holds at least one row in this many is joined by broadcast; there
@@ -48,6 +49,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def one_per_id(docs: DataFrame, *order) -> DataFrame:
+    """One row per doc_id, the one with the greatest ``order``. Only ids are counted
+    where none is repeated; the texts of repeated ids alone are compared."""
+    repeated = settled(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    ids = broadcast_if_small(repeated)
+    best = docs.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.max_by(F.struct(*docs.columns), F.struct(*order)).alias("_row")).select("_row.*")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns).unionByName(best)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
     """Left join of ``rows`` with one row per ``key`` in ``groups``.
 

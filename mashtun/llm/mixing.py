@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mashtun.llm.common import mix, settled
+from mashtun.llm.common import mix, one_per_id, settled
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -70,6 +70,11 @@ def permute(index: np.ndarray, n: np.ndarray, key: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _size():
+    """Words of a text; none for null."""
+    return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+
+
 @dataclass(frozen=True)
 class Mix:
     """``documents``: doc_id, size, source_no and its place in the blocks;
@@ -119,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words
     taken. Raises beyond ``MAX_SOURCES`` sources, whose totals go to the driver.
     """
     spark = docs.sparkSession
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    size = _size()
     rows = docs.filter("doc_id is not null").select("doc_id", F.struct(size.alias("size"), "source").alias("d"))
     rows = settled(rows.groupBy("doc_id").agg(F.max("d").alias("d")).select("doc_id", "d.size", "d.source"))
 
@@ -180,9 +185,11 @@ def mixed_documents(docs: DataFrame, mix_: Mix) -> DataFrame:
 
     A document whose blocks are used up to n times gives n rows; the k-th holds
     the text of its blocks that are used at least k times, in order. Documents
-    of which nothing is taken are gone. ``n_chars``, where there is one, is the
+    of which nothing is taken are gone. Of rows with the same doc_id the longest
+    is the one that was mixed. ``n_chars``, where there is one, is the
     length of the new text.
     """
+    docs = one_per_id(docs.filter("doc_id is not null"), _size(), "source", "text")
     plan = mix_.uses().groupBy("doc_id").agg(F.collect_list(F.struct("first", "words", "uses")).alias("taken_pieces"))
     plan = plan.withColumnRenamed("doc_id", "taken_id")
     rows = docs.join(plan, F.col("doc_id") == F.col("taken_id")).drop("taken_id")

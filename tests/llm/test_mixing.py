@@ -52,3 +52,11 @@ def test_mixed_documents_hold_the_taken_words(spark):
         assert r.source == SOURCES[r.doc_id] and r.n_chars == len(r.text)
     assert got == wanted
     assert mixing.mix_sources(docs.limit(0)).taken().count() == 0
+
+
+def test_repeated_rows_are_mixed_once(spark):
+    docs = documents(spark, TEXTS, source=SOURCES)
+    longer = docs.limit(1).withColumn("text", mixing.F.concat("text", mixing.F.lit(" one more word")))
+    once = docs.filter("doc_id > 0").union(longer)
+    mixed = lambda d: sorted((r.doc_id, r.text) for r in mixing.mixed_documents(d, mixing.mix_sources(d, block_words=8)).collect())
+    assert mixed(docs.union(docs).union(longer)) == mixed(once)
