@@ -1,7 +1,7 @@
 """Turn a table of documents into token ids for training, in five stages.
 
-Every stage reads the table that the one before it wrote, so a run that stops
-can go on from the last table. All stages but the last return the columns of
+Every stage reads the table that the one before it wrote, so a lost executor costs
+only work of the current stage. All stages but the last return the columns of
 ``documents``.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mashtun.llm import bpe, exact_dedup, language, mixing, sketch_join
-from mashtun.llm.common import new_folder, settled
+from mashtun.llm.common import new_folder, one_per_id, settled
 from mashtun.llm.jobs import documents, tokenizer_path
 from mashtun.operators.joins import broadcast_if_small
 
@@ -32,7 +32,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents whose texts differ in white space at most, keep one."""
+    """Of documents whose texts differ in white space at most, keep one. Of rows
+    with the same doc_id, the one with the longest text counts."""
+    docs = one_per_id(docs, F.length("text"), "text")
     return _without(docs, exact_dedup.exact_duplicates(docs).filter("NOT kept"))
 
 
