@@ -139,13 +139,14 @@ def _proposals(rows: DataFrame) -> DataFrame:
         "dots": count(r"\."), "dashes": count("-"), "blanks": count(r"\x20"), "brackets": count(r"[()\[\]]"), "other": count("[:/]"),
         "luhn": passes_luhn(_digits(value)), "bytes": F.forall(groups, lambda g: F.coalesce(g.try_cast("double") <= 255, F.lit(False))),
     }
-    features |= {f"is_{k}": F.col("kind") == k for k in KINDS}
     features |= {f"near_{k}": F.col("before").rlike(p) for k, p in CONTEXT.items()}
+    # Each kind has features of its own, so that one split can speak of the format of one kind.
+    features = {f"{k}_{n}": F.when(F.col("kind") == k, c.cast("double")) for k in KINDS for n, c in features.items()}
     confirmed = F.exists("base", lambda b: (b["kind"] == F.col("kind")) & (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
     free = ~F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
     rows = rows.select("row", "kind", "start", "end", confirmed.cast("double").alias("label"), free.alias("free"),
                        F.when(free, UNCONFIRMED_WEIGHT).otherwise(1.0).alias("weight"),
-                       *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in features.items()])
+                       *[F.coalesce(c, F.lit(0.0)).alias(n) for n, c in features.items()])
     columns = list(features)
     return VectorAssembler(inputCols=columns, outputCol="features").transform(rows).drop(*columns)
 
@@ -161,13 +162,22 @@ class SpanModel:
         return self.trees.transform(proposals).withColumn("score", vector_to_array("probability")[1])
 
     def select(self, proposals: DataFrame) -> DataFrame:
-        """Proposals that clear their threshold and touch no base span. Of
-        those that overlap, the one with the best score stays."""
+        """Proposals that clear their threshold and touch no base span. From left to
+        right, one that overlaps the last one kept replaces it if its score is better."""
         limit = reduce(lambda c, k: F.when(F.col("kind") == k, self.thresholds[k]).otherwise(c), self.thresholds, F.lit(2.0))
         rows = self.score(proposals.filter("free")).filter(F.col("score") >= limit)
         rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-        best = rows.groupBy("row", "start", "end").agg(F.max_by("kind", F.struct("score", -rank)).alias("kind"))
-        return best.select("row", F.struct("kind", "start", "end").alias("span"))
+        best = rows.groupBy("row", "start", "end").agg(F.max(F.struct("score", -rank, "kind")).alias("best"))
+        spans = best.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "best.score", "best.kind"))).alias("spans"))
+
+        def keep(kept: Column, s: Column) -> Column:
+            last = F.try_element_at(kept, F.lit(-1))
+            apart = F.coalesce(last["end"] <= s["start"], F.lit(True))
+            better = F.concat(F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))), F.array(s))
+            return F.when(apart, F.concat(kept, F.array(s))).when(s["score"] > last["score"], better).otherwise(kept)
+
+        kept = F.explode(F.aggregate("spans", F.slice("spans", 1, 0), keep)).alias("s")
+        return spans.select("row", kept).select("row", F.struct("s.kind", "s.start", "s.end").alias("span"))
 
 
 def _even_shares(sizes: dict, total: int) -> dict:

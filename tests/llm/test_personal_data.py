@@ -105,3 +105,13 @@ def test_redaction_and_empty_table(spark):
     out = out.select(personal_data.redact(F.col("text"), F.col("spans")))
     assert [r[0] for r in out.collect()] == ["🙂 mail <email> or <phone>!", "none", ""]
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_added_spans_do_not_overlap(spark, monkeypatch):
+    monkeypatch.setattr(personal_data.SpanModel, "score", lambda self, p: p.withColumn("score", F.col("given")))
+    model = personal_data.SpanModel(None, {k: 0.5 for k in personal_data.KINDS})
+    given = [("a", "email", 5, 35, 0.7), ("a", "ip", 5, 15, 0.9), ("a", "card", 20, 40, 0.8), ("a", "phone", 38, 50, 0.6),
+             ("b", "phone", 0, 9, 0.4), ("b", "phone", 9, 12, 0.5), ("b", "ip", 12, 14, 0.5), ("b", "card", 12, 14, 0.5)]
+    rows = spark.createDataFrame(given, "row string, kind string, start int, end int, given double").withColumn("free", F.lit(True))
+    found = sorted((r.row, *r.span) for r in model.select(rows).collect())
+    assert found == [("a", "card", 20, 40), ("a", "ip", 5, 15), ("b", "ip", 12, 14), ("b", "phone", 9, 12)]
