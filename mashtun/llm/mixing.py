@@ -1,15 +1,17 @@
 """Mix the sources of a corpus to target weights.
 
 The words of each source are packed into blocks of a fixed length. The mix is a
-row of slots, cut into output shards. For every shard a multinomial draw says
-how many of its slots each source gets; the draws are scaled so that over all
-shards each source fills its quota. A source's slots are numbered on through
+row of slots, cut into output shards. A multinomial draw says how many slots
+each source gets in every shard, and over all shards each source fills its
+quota. A source's slots are numbered on through
 the shards, and a pseudorandom permutation of its block numbers says which
 block goes into which slot: every block is used once before any is used again.
 Everything follows from the seed and the rows, so a rerun gives the same mix.
 
 Documents are packed inside cells of about ``DOCS_PER_CELL`` documents, and
-blocks are found by (source, number); no source is gathered in one task.
+blocks are found by (source, number); no source is gathered in one task. There
+may be any number of sources: they are a table of their own, and a shard has
+rows only for the sources that got slots in it.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mashtun.llm.common import mix, one_per_id, settled
+from mashtun.llm.common import in_slices, join_groups, mix, one_per_id, settled
+from mashtun.operators.ordinal import number_in_order
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -31,26 +34,30 @@ MAX_REPEATS = 3
 BLOCK_WORDS = 128
 SLOTS_PER_SHARD = 65_536
 DOCS_PER_CELL = 1_000
-MAX_SOURCES = 100_000
+SHARDS_PER_TASK = 16
 SEED = 20_11
 
 
-def source_targets(sizes: Sequence[int], weights: Sequence[float] = WEIGHTS, most: float = MAX_REPEATS) -> np.ndarray:
-    """Words wanted of each source. ``weights`` repeat over the sources in
-    order and share out the sum of the sizes. No target exceeds ``most`` times
-    its source; what is above goes to the others by weight."""
-    sizes = np.asarray(sizes, float)
-    weight = np.resize(np.asarray(weights, float), len(sizes))
-    targets, open_ = np.zeros(len(sizes)), np.ones(len(sizes), bool)
-    while open_.any():
-        left = sizes.sum() - targets[~open_].sum()
-        targets[open_] = left * weight[open_] / weight[open_].sum()
-        above = open_ & (targets > most * sizes)
-        if not above.any():
-            break
-        targets[above] = most * sizes[above]
-        open_ &= ~above
-    return targets
+def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MAX_REPEATS) -> DataFrame:
+    """Add ``target``, the words wanted of each source, to ``source_no`` (from 0)
+    and ``source_size``. ``weights`` repeat over the sources in order and share
+    out the sum of the sizes. No target exceeds ``most`` times its source; what
+    is above goes to the others by weight.
+
+    A target is its weight times a level that all sources share. The level
+    rises until none is above; each step sums the sources once, by weight.
+    """
+    turn = F.col("source_no") % len(weights)
+    weight = F.element_at(F.array(*map(F.lit, map(float, weights))), (turn + 1).cast("int"))
+    limit, level, last = F.col("source_size") * F.lit(float(most)), 0.0, None
+    while level != last:
+        above = (weight * F.lit(level) > limit).alias("above")
+        sums = sources.groupBy(turn.alias("turn"), above).agg(F.sum("source_size").alias("size"), F.count("*").alias("n"))
+        sums = sorted(sums.collect())
+        left = sum(r["size"] for r in sums) - most * sum(r["size"] for r in sums if r["above"])
+        open_ = sum(weights[r["turn"]] * r["n"] for r in sums if not r["above"])
+        last, level = level, left / open_ if open_ else float("inf")
+    return sources.withColumn("target", F.least(weight * F.lit(level), limit))
 
 
 def permute(index: np.ndarray, n: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -77,7 +84,7 @@ def _size():
 
 @dataclass(frozen=True)
 class Mix:
-    """``documents``: doc_id, size, source_no and its place in the blocks;
+    """``documents``: doc_id, size, source_no, source_size, target and its place in the blocks;
     ``sources``: source_no, source, source_size, target, n_blocks, quota;
     ``slots``: shard, source_no, slot, block."""
 
@@ -110,7 +117,7 @@ class Mix:
     def taken(self) -> DataFrame:
         """One row per document: doc_id, size, source_size, target, taken."""
         words = self.uses().groupBy("doc_id").agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
-        rows = self.documents.join(F.broadcast(self.sources), "source_no").join(words, "doc_id", "left")
+        rows = self.documents.join(words, "doc_id", "left")
         return rows.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
 
 
@@ -121,22 +128,20 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words
     Sources are taken in code point order with null, which is a source of its
     own, last. A null text has no words. Rows without a doc_id are left out;
     of rows with the same doc_id the longest counts. Without words nothing is
-    taken. Raises beyond ``MAX_SOURCES`` sources, whose totals go to the driver.
+    taken.
     """
-    spark = docs.sparkSession
     size = _size()
     rows = docs.filter("doc_id is not null").select("doc_id", F.struct(size.alias("size"), "source").alias("d"))
-    rows = settled(rows.groupBy("doc_id").agg(F.max("d").alias("d")).select("doc_id", "d.size", "d.source"))
+    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name")  # empty for null alone
+    rows = settled(rows.groupBy("doc_id").agg(F.max("d").alias("d")).select("doc_id", "d.size", "d.source").select("*", name))
 
-    found = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    found = sorted(found, key=lambda r: (r["source"] is None, r["source"] or ""))
-    names = [(i, r["source"], r["size"], r["docs"] // DOCS_PER_CELL + 1) for i, r in enumerate(found)]
-    sources = spark.createDataFrame(names, "source_no int, source string, source_size long, cells long")
+    found = rows.groupBy("source", "name").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
+    found = number_in_order(found, [F.col("source").asc_nulls_last()], "source_no").withColumn("source_no", F.col("source_no") - 1)
+    sources = settled(source_targets(settled(found), weights))
 
-    cell = F.pmod(F.xxhash64("doc_id"), F.col("cells")).alias("cell")
-    packed = rows.join(F.broadcast(sources), rows["source"].eqNullSafe(sources["source"])).select("doc_id", "size", "source_no", cell)
+    cell = F.pmod(F.xxhash64("doc_id"), F.floor(F.col("docs") / DOCS_PER_CELL) + 1).alias("cell")
+    packed = join_groups(rows.drop("source"), sources.drop("source"), "name", "docs", rows.count())
+    packed = packed.select("doc_id", "size", "source_no", "source_size", "target", cell)
     start = F.sum("size").over(Window.partitionBy("source_no", "cell").orderBy("doc_id")) - F.col("size")
     packed = packed.withColumn("start", start)
     cells = packed.groupBy("source_no", "cell").agg(F.ceil(F.sum("size") / block_words).alias("blocks"))
@@ -144,40 +149,50 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words
     cells = settled(cells.withColumn("first_block", first))
     packed = settled(packed.join(cells.drop("blocks"), ["source_no", "cell"]))
 
-    blocks = dict(cells.groupBy("source_no").agg(F.sum("blocks")).collect())
-    n_blocks = np.array([blocks[i] for i in range(len(found))], np.int64)
-    sizes = np.array([r["size"] for r in found], np.int64)
-    targets = source_targets(sizes, weights)
-    quota = np.minimum(np.rint(targets * n_blocks / np.maximum(sizes, 1)), MAX_REPEATS * n_blocks).astype(np.int64)
-    totals = [(*n[:3], float(t), int(b), int(q)) for n, t, b, q in zip(names, targets, n_blocks, quota)]
-    sources = spark.createDataFrame(totals, "source_no int, source string, source_size long, target double, n_blocks long, quota long")
-    return Mix(packed, sources, _slots(spark, n_blocks, quota, slots_per_shard, seed), block_words)
+    n_blocks = F.col("n_blocks")
+    quota = F.least(F.rint(F.col("target") * n_blocks / F.greatest("source_size", F.lit(1))).cast("long"), n_blocks * MAX_REPEATS)
+    sources = sources.join(cells.groupBy("source_no").agg(F.sum("blocks").alias("n_blocks")), "source_no")
+    sources = settled(sources.select("source_no", "source", "source_size", "target", "n_blocks", quota.alias("quota")))
+    return Mix(packed, sources, _slots(sources, slots_per_shard, seed), block_words)
 
 
-def _slots(spark, n_blocks: np.ndarray, quota: np.ndarray, slots_per_shard: int, seed: int) -> DataFrame:
-    """Blocks in the slots of every shard."""
-    total = int(quota.sum())
+def _shards_of(quota: int, total: int, slots_per_shard: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Deal ``quota`` of ``total`` slots to the shards by their sizes: the shards
+    that get any, and how many. A multinomial draw, made slot by slot where
+    there are fewer slots than shards."""
     shards = -(-total // slots_per_shard)
+    if quota < shards:
+        return np.unique(rng.integers(total, size=quota) // slots_per_shard, return_counts=True)
+    sizes = np.full(shards, slots_per_shard)
+    sizes[-1] = total - (shards - 1) * slots_per_shard
+    drawn = rng.multinomial(quota, sizes / total)
+    return np.flatnonzero(drawn), drawn[drawn > 0]
+
+
+def _slots(sources: DataFrame, slots_per_shard: int, seed: int) -> DataFrame:
+    """Blocks in the slots of every shard."""
+    total = sources.agg(F.sum("quota")).first()[0] or 0
+    tasks = total // (slots_per_shard * SHARDS_PER_TASK) + 1
 
-    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for shard in (int(i) for batch in batches for i in batch["id"]):
-            n = min(slots_per_shard, total - shard * slots_per_shard)
-            drawn = np.random.default_rng((seed, shard)).multinomial(n, quota / total)
-            yield pd.DataFrame({"shard": shard, "source_no": np.arange(len(quota)), "quota": quota, "drawn": drawn + 1e-9})
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in in_slices(batches):
+            drawn = [_shards_of(q, total, slots_per_shard, np.random.default_rng((seed, i))) for i, q in zip(batch["source_no"], batch["quota"])]
+            rows = batch.loc[batch.index.repeat([len(n) for _, n in drawn]), ["source_no", "n_blocks"]]
+            yield rows.assign(shard=np.concatenate([s for s, _ in drawn]), first=np.concatenate([np.cumsum(n) - n for _, n in drawn]),
+                              n=np.concatenate([n for _, n in drawn]))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row in (r for batch in batches for r in batch.itertuples()):
-            slot = np.arange(row.first, row.end)
-            n = np.full(len(slot), n_blocks[row.source_no])
-            key = np.uint64(seed) << np.uint64(40) | np.uint64(row.source_no) << np.uint64(8) | (slot // np.maximum(n, 1)).astype(np.uint64)
-            yield pd.DataFrame({"shard": row.shard, "source_no": row.source_no, "slot": slot, "block": permute(slot % np.maximum(n, 1), n, mix(key))})
-
-    drawn = spark.range(shards).mapInPandas(draw, "shard long, source_no int, quota long, drawn double")
-    each = Window.partitionBy("source_no")
-    so_far = F.sum("drawn").over(each.orderBy("shard"))
-    drawn = drawn.withColumn("end", F.rint(F.col("quota") * so_far / F.sum("drawn").over(each)).cast("long"))
-    drawn = drawn.withColumn("first", F.lag("end", 1, 0).over(each.orderBy("shard"))).filter("end > first")
-    return drawn.select("shard", "source_no", "first", "end").mapInPandas(place, "shard long, source_no int, slot long, block long")
+        for batch in batches:
+            for _, rows in batch.groupby(batch["n"].cumsum() // slots_per_shard):
+                each = rows.loc[rows.index.repeat(rows["n"])]
+                slot = each["first"].to_numpy() + each.groupby(level=0).cumcount().to_numpy()
+                n, source = each["n_blocks"].to_numpy(), each["source_no"].to_numpy()
+                key = np.uint64(seed) << np.uint64(40) | source.astype(np.uint64) << np.uint64(8) | (slot // n).astype(np.uint64)
+                yield pd.DataFrame({"shard": each["shard"].to_numpy(), "source_no": source, "slot": slot, "block": permute(slot % n, n, mix(key))})
+
+    rows = sources.filter("quota > 0").select("source_no", "n_blocks", "quota").repartition(tasks, "source_no")
+    dealt = rows.mapInPandas(deal, "source_no long, n_blocks long, shard long, first long, n long")
+    return dealt.repartition(tasks, "shard", "source_no").mapInPandas(place, "shard long, source_no long, slot long, block long")
 
 
 def mixed_documents(docs: DataFrame, mix_: Mix) -> DataFrame:
