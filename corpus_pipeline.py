@@ -26,7 +26,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     filters = language.fit_language_filters(docs)
     if not filters.languages:
         # Without labels, all texts with letters count as one unnamed language.
-        filters = language.LanguageFilters.build({"": language.ngrams("")})
+        filters = language.LanguageFilters.build({"": []})
     found = language.identify_languages(docs, filters)
     return _without(docs, found.filter(F.col("lang_pred") == language.UNDETERMINED))
 

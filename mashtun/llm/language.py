@@ -10,7 +10,7 @@ filter's rate of false positives, and the highest share decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -33,6 +33,8 @@ MIN_SHARE = 2e-5
 TYPICAL = 0.5
 # Expected number of training documents per language; more are sampled by id.
 TRAINING_DOCS = 2_000
+# Long texts are worked through in pieces, so memory does not grow with them.
+PIECE_CHARS = 1 << 16
 
 
 @cache
@@ -40,19 +42,35 @@ def _is_letter() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def ngrams(text: str) -> np.ndarray:
-    """Hashed n-grams of the lower-cased letters; whatever stands between two
-    words counts as one blank. Empty for a text without letters."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), "<u4")
-    letter = _is_letter()[codes]
-    if not letter.any():
-        return np.empty(0, np.uint64)
-    keep = letter | np.r_[True, letter[:-1]]
-    codes = np.where(letter, codes, 32)[keep].astype(np.uint64)
-    grams = np.zeros(max(0, len(codes) - NGRAM + 1), np.uint64)
-    for i in range(NGRAM):
-        grams = grams << np.uint64(21) | codes[i:len(codes) - NGRAM + 1 + i]
-    return mix(grams)
+def ngrams(text: str, piece: int = PIECE_CHARS) -> Iterator[np.ndarray]:
+    """Hashed n-grams of the lower-cased letters, of ``piece`` characters at a
+    time; whatever stands between two words counts as one blank. None for a text
+    without letters."""
+    text, after_letter, codes = f" {text.lower()} ", True, np.empty(0, np.uint64)
+    for start in range(0, len(text), piece):
+        new = np.frombuffer(text[start:start + piece].encode("utf-32-le", "replace"), "<u4")
+        letter = _is_letter()[new]
+        keep = letter | np.r_[after_letter, letter[:-1]]
+        codes = np.r_[codes[-(NGRAM - 1):], np.where(letter, new, 32)[keep].astype(np.uint64)]
+        after_letter = letter[-1]
+        if len(codes) >= NGRAM:
+            grams = np.zeros(len(codes) - NGRAM + 1, np.uint64)
+            for i in range(NGRAM):
+                grams = grams << np.uint64(21) | codes[i:len(codes) - NGRAM + 1 + i]
+            yield mix(grams)
+
+
+def _together(pieces: Iterator[np.ndarray], least: int = 16 * PIECE_CHARS) -> Iterator[np.ndarray]:
+    """Join short pieces to arrays of ``least`` n-grams or a little more."""
+    held, n = [], 0
+    for piece in pieces:
+        held.append(piece)
+        n += len(piece)
+        if n >= least:
+            yield np.concatenate(held)
+            held, n = [], 0
+    if held:
+        yield np.concatenate(held)
 
 
 def _positions(grams: np.ndarray, n: int) -> Iterator[np.ndarray]:
@@ -71,10 +89,11 @@ class LanguageFilters:
     masks: np.ndarray
 
     @classmethod
-    def build(cls, grams: dict[str, np.ndarray], positions: int = FILTER_POSITIONS) -> LanguageFilters:
+    def build(cls, grams: dict[str, Iterable[np.ndarray]], positions: int = FILTER_POSITIONS) -> LanguageFilters:
+        """Filters of the n-grams of every language, given in one or more arrays."""
         masks = np.zeros((positions, -(-len(grams) // WORD_BITS)), np.uint64)
         for bit, language in enumerate(grams):
-            for at in _positions(grams[language], positions):
+            for at in (at for piece in grams[language] for at in _positions(piece, positions)):
                 masks[at, bit // WORD_BITS] |= np.uint64(1 << bit % WORD_BITS)
         return cls(tuple(grams), masks)
 
@@ -89,13 +108,16 @@ class LanguageFilters:
 
     def decide(self, text: str | None, false_positives: np.ndarray) -> tuple[str, float]:
         """Language and score; ties go to the language listed first."""
-        grams = ngrams(text or "")
-        if not len(grams) or not self.languages:
+        counts, total = np.zeros(len(self.languages), np.int64), 0
+        for grams in ngrams(text or ""):
+            found = np.full((len(grams), self.masks.shape[1]), np.uint64(0xFFFFFFFFFFFFFFFF))
+            for at in _positions(grams, len(self.masks)):
+                found &= self.masks[at]
+            counts += self._counts(found)
+            total += len(grams)
+        if not total or not self.languages:
             return UNDETERMINED, 0.0
-        found = np.full((len(grams), self.masks.shape[1]), np.uint64(0xFFFFFFFFFFFFFFFF))
-        for at in _positions(grams, len(self.masks)):
-            found &= self.masks[at]
-        shares = np.maximum(0.0, (self._counts(found) / len(grams) - false_positives) / (1.0 - false_positives))
+        shares = np.maximum(0.0, (counts / total - false_positives) / (1.0 - false_positives))
         best = int(shares.argmax())
         return self.languages[best], float(shares[best] / shares.sum()) if shares[best] else 0.0
 
@@ -118,8 +140,9 @@ def fit_language_filters(training: DataFrame, docs_per_language: int = TRAINING_
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_slices(batches):
             for language, texts in batch.groupby("lang")["text"]:
-                grams, n = np.unique(np.concatenate([ngrams(t) for t in texts]), return_counts=True)
-                yield pd.DataFrame({"lang": language, "gram": grams.view(np.int64), "n": n})
+                for found in _together(piece for t in texts for piece in ngrams(t)):
+                    grams, n = np.unique(found, return_counts=True)
+                    yield pd.DataFrame({"lang": language, "gram": grams.view(np.int64), "n": n})
 
     counts = rows.join(wanted, "lang").filter(draw < F.col("wanted")).select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist()
@@ -129,8 +152,8 @@ def fit_language_filters(training: DataFrame, docs_per_language: int = TRAINING_
     counts.unpersist()
     typical = found[found["share"] >= TYPICAL * found.groupby("gram")["share"].transform("max")]
     order = sorted(sizes, key=lambda x: (-sizes[x], x))
-    grams = {x: g.to_numpy().view(np.uint64) for x, g in typical.groupby("lang")["gram"]}
-    return LanguageFilters.build({x: grams.get(x, np.empty(0, np.uint64)) for x in order})
+    grams = {x: [g.to_numpy().view(np.uint64)] for x, g in typical.groupby("lang")["gram"]}
+    return LanguageFilters.build({x: grams.get(x, []) for x in order})
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:

@@ -48,3 +48,25 @@ def test_a_filter_reports_all_its_ngrams():
     filters = LanguageFilters.build(grams, positions=4096)
     assert (filters.false_positives() < 0.01).all()
     assert filters.decide("three four", filters.false_positives())[0] == "b"
+
+
+def test_pieces_of_a_long_text_give_the_ngrams_of_the_whole():
+    for text in [*filter(None, ODD_TEXTS), *(t for _, t in texts(3, 20))]:
+        whole = "".join(c if c.isalpha() else " " for c in f" {text.lower()} ")
+        whole = " " + " ".join(whole.split()) + " " if whole.strip() else ""
+        for piece in (1, 2, 3, 7, 1000):
+            found = [g for part in ngrams(text, piece) for g in part.tolist()]
+            assert len(found) == max(0, len(whole) - 2)
+            assert found == [g for part in ngrams(whole, len(whole) + 2) for g in part.tolist()]
+
+
+def test_filters_decide_by_most_of_the_ngrams():
+    known = {"a": "one two three four", "b": "uno due tre quattro"}
+    filters = LanguageFilters.build({x: ngrams(t) for x, t in known.items()})
+    grams = {x: {g for part in ngrams(t) for g in part.tolist()} for x, t in known.items()}
+    for text in ("three uno one", "due tre two", "two three quattro quattro quattro"):
+        own = [g for part in ngrams(text) for g in part.tolist()]
+        shares = {x: sum(g in grams[x] for g in own) for x in known}
+        lang, score = filters.decide(text, filters.false_positives())
+        assert lang == max(shares, key=shares.get)
+        assert abs(score - shares[lang] / sum(shares.values())) < 1e-3
