@@ -14,7 +14,7 @@ cluster number, or for bisecting k-means the leaf the fitted tree assigns.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -39,11 +39,11 @@ PREVIEW_ROWS = 98
 Centers = list[list[float]]
 
 
-def _distances_to(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Squared distances of points (rows) to centres (columns)."""
-    out = np.zeros((len(x), len(centers)))
-    for i in range(x.shape[1]):
-        out += (x[:, i, None] - centers[:, i]) ** 2
+def _distances_to(columns: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances of centres (rows) to points (columns)."""
+    out = np.zeros((len(centers), columns.shape[1]))
+    for i, values in enumerate(columns):
+        out += (values - centers[:, i, None]) ** 2
     return out
 
 
@@ -58,7 +58,7 @@ def fit_many(points: DataFrame, starts: Sequence[tuple[int, int]], max_iter: int
 
     All fits share their passes over the points, which stay in memory (spilling to
     disk if needed) meanwhile. A task returns sums per centre, never points but for
-    the one it would draw next. A k above the number of different points gives as
+    those it would draw next. A k above the number of different points gives as
     many centres as there are such points.
     """
     width = points.select(F.max(F.size("features"))).first()[0] or 0
@@ -66,54 +66,68 @@ def fit_many(points: DataFrame, starts: Sequence[tuple[int, int]], max_iter: int
     columns = spread(points, "row_id").select("row_id", *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
     rows = columns.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def each_task(work: Callable[[np.ndarray, np.ndarray], Iterator[tuple]], schema: str) -> list:
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def draw(drawn: dict[int, np.ndarray], number: int) -> dict[int, np.ndarray]:
+        def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                yield pd.DataFrame(list(work(batch["row_id"].to_numpy(), batch[names].to_numpy(float))), columns=fields)
-
-        fields = [f.split()[0] for f in schema.split(", ")]
-        return rows.mapInPandas(run, schema)
-
-    def draw(centers: list[np.ndarray], number: int) -> list[np.ndarray]:
-        def best(row_ids, x):
-            for fit, (k, seed) in enumerate(starts):
-                weight = _distances_to(x, centers[fit]).min(axis=1) if len(centers[fit]) else np.ones(len(x))
-                if k > number and (weight > 0).any():
-                    # The least of exponential waiting times: a draw by weight.
-                    wait = np.divide(-np.log(_chance(row_ids, seed, number)), weight, out=np.full(len(x), np.inf), where=weight > 0)
-                    first = np.lexsort((row_ids, wait))[0]
-                    yield fit, float(wait[first]), int(row_ids[first]), x[first].tolist()
-
-        found = each_task(best, "fit int, wait double, row_id long, point array<double>")
-        drawn = found.groupBy("fit").agg(F.min_by("point", F.struct("wait", "row_id"))).collect()
-        out = list(centers)
-        for fit, point in drawn:
-            out[fit] = np.vstack([centers[fit], point])
-        return out
+                row_ids, x, found = batch["row_id"].to_numpy(), batch[names].to_numpy(float), []
+                columns = np.ascontiguousarray(x.T)
+                for seed in (s for s, k in most.items() if k > number):
+                    weight = _distances_to(columns, drawn[seed]).min(axis=0) if len(drawn[seed]) else np.ones(len(x))
+                    if (weight > 0).any():
+                        # The least of exponential waiting times: a draw by weight.
+                        wait = np.divide(-np.log(_chance(row_ids, seed, number)), weight, out=np.full(len(x), np.inf), where=weight > 0)
+                        least = np.flatnonzero(wait == wait.min())
+                        first = least[row_ids[least].argmin()]
+                        found.append((seed, float(wait[first]), int(row_ids[first]), x[first].tolist()))
+                yield pd.DataFrame(found, columns=["seed", "wait", "row_id", "point"])
+
+        found = rows.mapInPandas(best, "seed long, wait double, row_id long, point array<double>")
+        points = found.groupBy("seed").agg(F.min_by("point", F.struct("wait", "row_id"))).collect()
+        return drawn | {seed: np.vstack([drawn[seed], point]) for seed, point in points}
 
     def move(centers: list[np.ndarray], active: set[int]) -> dict[int, tuple[float, np.ndarray]]:
-        def sums(row_ids, x):
-            for fit in active:
-                distance = _distances_to(x, centers[fit])
-                nearest = distance.argmin(axis=1)
-                n = np.bincount(nearest, minlength=len(centers[fit]))
-                cost = np.bincount(nearest, distance.min(axis=1), len(n))
-                total = np.stack([np.bincount(nearest, x[:, i], len(n)) for i in range(width)], axis=1)
-                yield from ((fit, c, int(n[c]), float(cost[c]), total[c].tolist()) for c in np.flatnonzero(n))
-
-        found = each_task(sums, "fit int, center int, n long, cost double, total array<double>")
-        totals = [F.sum(F.col("total")[i]) for i in range(width)]
+        # |x - c|^2 = |x|^2 + (|c|^2 - 2xc), so one matrix product finds the nearest centre.
+        # An origin amid the points keeps the products small and their differences exact.
+        origin = np.vstack(centers).mean(axis=0)
+        factors = {}
+        for fit in active:
+            c = centers[fit] - origin
+            factors[fit] = np.column_stack([-2 * c, (c * c).sum(axis=1)])
+
+        def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            cost, total = dict.fromkeys(factors, 0.0), {fit: np.zeros(f.shape) for fit, f in factors.items()}
+            for batch in batches:
+                x = np.column_stack([batch[names].to_numpy(float) - origin, np.ones(len(batch))])
+                columns, squares = np.ascontiguousarray(x.T), float((x[:, :-1] ** 2).sum())
+                for fit, factor in factors.items():
+                    distance = factor @ columns
+                    least = distance.min(axis=0)
+                    nearest = distance == least
+                    if np.count_nonzero(nearest) != len(x):  # a tie goes to the smallest number
+                        nearest = np.arange(len(factor))[:, None] == distance.argmin(axis=0)
+                    total[fit] += nearest.astype(float) @ x
+                    cost[fit] += squares + float(least.sum())
+            yield pd.DataFrame(
+                [(fit, c, cost[fit] if c == 0 else 0.0, t.tolist()) for fit, own in total.items() for c, t in enumerate(own)],
+                columns=["fit", "center", "cost", "total"])
+
+        found = rows.mapInPandas(sums, "fit int, center int, cost double, total array<double>")
+        totals = [F.sum(F.col("total")[i]) for i in range(width + 1)]
         moved = {fit: (0.0, centers[fit].copy()) for fit in active}
-        for row in found.groupBy("fit", "center").agg(F.sum("n"), F.sum("cost"), *totals).collect():
-            cost, where = moved[row[0]]
-            where[row[1]] = np.array(row[4:]) / row[2]
-            moved[row[0]] = cost + row[3], where
+        for fit, center, part, *total, n in found.groupBy("fit", "center").agg(F.sum("cost"), *totals).collect():
+            cost, where = moved[fit]
+            if n:
+                where[center] = np.array(total) / n + origin
+            moved[fit] = cost + part, where
         return moved
 
     try:
-        centers = [np.zeros((0, width)) for _ in starts]
-        for number in range(max(k for k, _ in starts)):
-            centers = draw(centers, number)
+        # Fits with one seed draw the same points, up to the k of each.
+        most = {seed: max(k for k, other in starts if other == seed) for _, seed in starts}
+        drawn = {seed: np.zeros((0, width)) for seed in most}
+        for number in range(max(most.values())):
+            drawn = draw(drawn, number)
+        centers = [drawn[seed][:k] for k, seed in starts]
         costs, active = [0.0] * len(starts), {fit for fit, c in enumerate(centers) if len(c)}
         for _ in range(max_iter):
             if not active:
@@ -152,14 +166,32 @@ def compare_cluster_counts(
     for (k, _), fit in zip(starts, fits):
         if len(fit[1]) == k and (k not in best or fit[0] < best[k][0]):
             best[k] = fit
-    out = points.sparkSession.createDataFrame([], "k INT, cost DOUBLE, centers ARRAY<ARRAY<DOUBLE>>, sizes ARRAY<BIGINT>")
-    for k, (_, centers) in best.items():
-        sizes = [F.count_if(F.col("cluster") == i) for i in range(k)]
-        assigned = points.select(nearest_cluster(centers).alias("cluster"), F.array_min(_distances(centers)).alias("distance"))
-        where = F.array(*[F.array(*map(F.lit, c)) for c in centers])
-        out = out.union(assigned.agg(F.sum("distance").alias("cost"), F.array(*sizes).alias("sizes")).select(
-            F.lit(k), "cost", where, "sizes"))
-    return out
+    found = _costs_and_sizes(points, {k: np.array(centers) for k, (_, centers) in best.items()})
+    rows = [(k, cost, best[k][1], sizes[:k]) for k, cost, sizes in found]
+    return points.sparkSession.createDataFrame(rows, "k INT, cost DOUBLE, centers ARRAY<ARRAY<DOUBLE>>, sizes ARRAY<BIGINT>")
+
+
+def _costs_and_sizes(points: DataFrame, fits: dict[int, np.ndarray]) -> list[tuple[int, float, list[int]]]:
+    """(k, cost, points per cluster) of the centres for each k, from one pass; the
+    sizes are filled up with zeros to the largest k."""
+    if not fits:
+        return []
+    most = max(fits)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cost, sizes = dict.fromkeys(fits, 0.0), {k: np.zeros(most, int) for k in fits}
+        for batch in batches:
+            columns = np.ascontiguousarray(batch.to_numpy(float).T)
+            for k, centers in fits.items():
+                distance = _distances_to(columns, centers)
+                cost[k] += float(distance.min(axis=0).sum())
+                sizes[k] += np.bincount(distance.argmin(axis=0), minlength=most)
+        yield pd.DataFrame([(k, cost[k], sizes[k].tolist()) for k in fits], columns=["k", "cost", "sizes"])
+
+    columns = [F.col("features")[i].alias(f"x{i}") for i in range(fits[most].shape[1])]
+    found = points.select(*columns).mapInPandas(measure, "k int, cost double, sizes array<long>")
+    sizes = F.array(*[F.sum(F.col("sizes")[i]) for i in range(most)])
+    return [tuple(row) for row in found.groupBy("k").agg(F.sum("cost"), sizes).collect()]
 
 
 def fit_bisecting(points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> BisectingKMeansModel:

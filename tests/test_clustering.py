@@ -150,3 +150,22 @@ def test_point_file_from_end_to_end(spark, scratch_dir):
     files = sorted(f for f in os.listdir(f"{scratch_dir}/out/clusters") if f.endswith(".csv"))
     written = [int(line) for f in files for line in open(f"{scratch_dir}/out/clusters/{f}")]
     assert written == [r.cluster for r in found]
+
+
+def test_points_are_read_once_to_compare_all_cluster_counts(spark, data_root):
+    points = jobs._points(spark, f"{data_root}/sf0.001").limit(300).localCheckpoint()
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    x = np.array([r.features for r in points.collect()])
+    fits = {k: x[:k] for k in (2, 5, 9)}
+    found = clustering._costs_and_sizes(points.mapInPandas(count, points.schema), fits)
+    assert read.value == len(x)
+    for k, cost, sizes in found:
+        distance = ((x[:, None] - x[None, :k]) ** 2).sum(axis=2)
+        assert cost == pytest.approx(distance.min(axis=1).sum()) and sum(sizes) == len(x)
+        assert sizes[:k] == np.bincount(distance.argmin(axis=1), minlength=k).tolist()
