@@ -70,11 +70,20 @@ def test_cells_cover_the_reach_of_a_point():
     rng = np.random.default_rng(1)
     points = rng.normal(size=(500, 2)).round(1)
     cells = Cells.build(points, 10)
-    rows, home = cells.near(points, np.zeros(500))
+    [(rows, home)] = cells.near(points, np.zeros(500))
     own = np.empty(500, int)
     own[rows] = home
     assert sorted(rows) == list(range(500)) and len(set(home)) == cells.leaves > 20
-    seen = set(zip(*cells.near(points, np.full(500, 0.5))))
+    [near] = cells.near(points, np.full(500, 0.5))
+    seen = set(zip(*near))
     for i in range(0, 500, 25):
         close = np.flatnonzero(((points - points[i]) ** 2).sum(axis=1) < 0.25)
         assert all((i, own[j]) in seen for j in close)
+
+
+def test_points_near_every_cell_come_in_pieces():
+    points = np.random.default_rng(2).normal(size=(600, 3))
+    cells = Cells.build(points, 5)
+    pieces = list(cells.near(points, np.full(600, np.inf), together=1000))
+    assert max(len(rows) for rows, _ in pieces) < 1000 + 600
+    assert len({pair for piece in pieces for pair in zip(*piece)}) == 600 * cells.leaves == sum(len(rows) for rows, _ in pieces)
