@@ -147,3 +147,9 @@ def test_cross_validation(spark, data_root):
     labels = [r.label for r in found]
     majority = max(labels.count(label) for label in set(labels))
     assert sum(r.label == r.prediction for r in found) >= majority - len(found) / 100
+
+
+def test_fits_have_no_more_tasks_than_slots(spark, split_rows):
+    train, _, _ = split_rows
+    assert cl.in_tasks(train, rows=10).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert cl.in_tasks(train, rows=1 << 30).rdd.getNumPartitions() == 1
