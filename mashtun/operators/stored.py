@@ -44,7 +44,7 @@ class StoredTable:
 
     def upsert(self, batch: DataFrame) -> None:
         """Add the rows of ``batch``, all later than the stored ones, or replace those with their key."""
-        self._write(keyed.merge(self.read(), batch, self.spec))
+        self._write(keyed.merge(self.read(), batch, self.spec), already_clustered=True)
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/{version:09d}"

@@ -107,3 +107,16 @@ def test_stored_search_equals_recomputed(spark, data_root, scratch_dir):
         fresh = job(spark, data_dir).collect()
         served = job(spark, data_dir, out_dir=scratch_dir, stored=True).collect()
         assert rounded(served) == rounded(fresh)
+
+
+def test_merge_shuffles_the_stored_rows_once(spark, scratch_dir):
+    spec = keyed_tables.BY_STYLE
+    names = [f"n{i % 40}" for i in range(200)]
+    keyed.write(keyed.build(recipes(spark, [dict(name=n) for n in names]), spec), spec, f"{scratch_dir}/stored")
+    merged = keyed.merge(keyed.read(spark, spec, f"{scratch_dir}/stored"), recipes(spark, [dict(name="n3"), dict(name="new")]), spec)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and plan.count("Exchange hashpartitioning") == 1  # the latter for the batch
+    keyed.write(merged, spec, f"{scratch_dir}/merged", already_clustered=True)
+    rows = keyed.read(spark, spec, f"{scratch_dir}/merged").select("style", "name", F.input_file_name().alias("file"))
+    ranges = sorted(tuple(r) for r in rows.groupBy("file").agg(F.min("name"), F.max("name")).select("min(name)", "max(name)").collect())
+    assert rows.count() == 41 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
