@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from mashtun import jobs
+from mashtun.operators import trees
 from mashtun.plans import classification as cl
 from mashtun.schema import MEASURES
 from mashtun.sources import tables
@@ -153,3 +154,24 @@ def test_fits_have_no_more_tasks_than_slots(spark, split_rows):
     train, _, _ = split_rows
     assert cl.in_tasks(train, rows=10).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert cl.in_tasks(train, rows=1 << 30).rdd.getNumPartitions() == 1
+
+
+def test_trees_do_not_depend_on_what_one_task_may_grow(spark):
+    # Measures, and labels that follow two of them for the most part, made up for the test.
+    draw = np.random.default_rng(3)
+    x = draw.integers(0, 12, (3000, 3))
+    y = np.where(draw.random(3000) < 0.8, x[:, 0] // 4 + 3 * (x[:, 2] > 5), draw.integers(0, 6, 3000))
+    rows = spark.createDataFrame([(*map(float, own), int(label)) for own, label in zip(x, y)], "a double, b double, c double, label int")
+    edges = [[float(i) for i in range(11)]] * 3
+    settings = [trees.TreeSetting("gini", 6, edges), trees.TreeSetting("entropy", 4, edges)]
+    whole = trees.fit_trees(rows, "abc", settings, 6)
+    assert whole == trees.fit_trees(rows.repartition(5), "abc", settings, 6, task_rows=200)
+    assert whole == trees.fit_trees(rows, "abc", settings, 6, task_rows=1)
+
+    features = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(rows)
+    for found, s in zip(whole, settings):
+        model = DecisionTreeClassifier(impurity=s.impurity, maxDepth=s.max_depth, seed=1).fit(features)
+        tree = cl.read_tree(found, edges)
+        assert len(tree.feature) == model.numNodes
+        expected = [r.prediction for r in model.transform(features).select("prediction").collect()]
+        assert tree.prediction[tree.leaves(x.astype(float))].tolist() == expected
