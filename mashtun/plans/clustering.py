@@ -64,21 +64,33 @@ def fit_many(points: DataFrame, starts: Sequence[tuple[int, int]], max_iter: int
     width = points.select(F.max(F.size("features"))).first()[0] or 0
     names = [f"x{i}" for i in range(width)]
     columns = spread(points, "row_id").select("row_id", *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
-    rows = columns.persist(StorageLevel.MEMORY_AND_DISK)
+
+    # Points are kept in blocks, as reading them one by one takes longer than a pass's arithmetic.
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"row_ids": [batch["row_id"].to_numpy(np.int64).tobytes()],
+                                "columns": [batch[names].to_numpy(float).T.tobytes()]})
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for row_ids, block in zip(batch["row_ids"], batch["columns"]):
+                row_ids = np.frombuffer(row_ids, np.int64)
+                yield row_ids, np.frombuffer(block, float).reshape(width, len(row_ids))
+
+    rows = columns.mapInPandas(pack, "row_ids binary, columns binary").persist(StorageLevel.MEMORY_AND_DISK)
 
     def draw(drawn: dict[int, np.ndarray], number: int) -> dict[int, np.ndarray]:
         def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                row_ids, x, found = batch["row_id"].to_numpy(), batch[names].to_numpy(float), []
-                columns = np.ascontiguousarray(x.T)
+            for row_ids, columns in unpack(batches):
+                found = []
                 for seed in (s for s, k in most.items() if k > number):
-                    weight = _distances_to(columns, drawn[seed]).min(axis=0) if len(drawn[seed]) else np.ones(len(x))
+                    weight = _distances_to(columns, drawn[seed]).min(axis=0) if len(drawn[seed]) else np.ones(len(row_ids))
                     if (weight > 0).any():
                         # The least of exponential waiting times: a draw by weight.
-                        wait = np.divide(-np.log(_chance(row_ids, seed, number)), weight, out=np.full(len(x), np.inf), where=weight > 0)
+                        wait = np.divide(-np.log(_chance(row_ids, seed, number)), weight, out=np.full(len(row_ids), np.inf), where=weight > 0)
                         least = np.flatnonzero(wait == wait.min())
                         first = least[row_ids[least].argmin()]
-                        found.append((seed, float(wait[first]), int(row_ids[first]), x[first].tolist()))
+                        found.append((seed, float(wait[first]), int(row_ids[first]), columns[:, first].tolist()))
                 yield pd.DataFrame(found, columns=["seed", "wait", "row_id", "point"])
 
         found = rows.mapInPandas(best, "seed long, wait double, row_id long, point array<double>")
@@ -88,7 +100,8 @@ def fit_many(points: DataFrame, starts: Sequence[tuple[int, int]], max_iter: int
     def move(centers: list[np.ndarray], active: set[int]) -> dict[int, tuple[float, np.ndarray]]:
         # |x - c|^2 = |x|^2 + (|c|^2 - 2xc), so one matrix product finds the nearest centre.
         # An origin amid the points keeps the products small and their differences exact.
-        origin = np.vstack(centers).mean(axis=0)
+        # It is whole, so that sums of whole numbers are exact in any order.
+        origin = np.rint(np.vstack(centers).mean(axis=0))
         factors = {}
         for fit in active:
             c = centers[fit] - origin
@@ -96,16 +109,16 @@ def fit_many(points: DataFrame, starts: Sequence[tuple[int, int]], max_iter: int
 
         def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             cost, total = dict.fromkeys(factors, 0.0), {fit: np.zeros(f.shape) for fit, f in factors.items()}
-            for batch in batches:
-                x = np.column_stack([batch[names].to_numpy(float) - origin, np.ones(len(batch))])
-                columns, squares = np.ascontiguousarray(x.T), float((x[:, :-1] ** 2).sum())
+            for row_ids, columns in unpack(batches):
+                columns = np.vstack([columns - origin[:, None], np.ones(len(row_ids))])
+                squares = float((columns[:-1] ** 2).sum())
                 for fit, factor in factors.items():
                     distance = factor @ columns
                     least = distance.min(axis=0)
                     nearest = distance == least
-                    if np.count_nonzero(nearest) != len(x):  # a tie goes to the smallest number
+                    if np.count_nonzero(nearest) != len(row_ids):  # a tie goes to the smallest number
                         nearest = np.arange(len(factor))[:, None] == distance.argmin(axis=0)
-                    total[fit] += nearest.astype(float) @ x
+                    total[fit] += nearest.astype(float) @ columns.T
                     cost[fit] += squares + float(least.sum())
             yield pd.DataFrame(
                 [(fit, c, cost[fit] if c == 0 else 0.0, t.tolist()) for fit, own in total.items() for c, t in enumerate(own)],

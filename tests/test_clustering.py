@@ -169,3 +169,13 @@ def test_points_are_read_once_to_compare_all_cluster_counts(spark, data_root):
         distance = ((x[:, None] - x[None, :k]) ** 2).sum(axis=2)
         assert cost == pytest.approx(distance.min(axis=1).sum()) and sum(sizes) == len(x)
         assert sizes[:k] == np.bincount(distance.argmin(axis=1), minlength=k).tolist()
+
+
+def test_centres_of_whole_numbers_are_the_same_in_any_layout(spark):
+    # Points made up for the test; their mean is no whole number.
+    draw = np.random.default_rng(5)
+    rows = [(i, [float(v) for v in p]) for i, p in enumerate(draw.integers(0, 50, (300, 3)))]
+    points = spark.createDataFrame(rows, "row_id long, features array<double>")
+    starts = [(4, 1), (4, 2), (7, 1)]
+    found = [[centers for _, centers in clustering.fit_many(points.repartition(n), starts, 5)] for n in (1, 3, 11)]
+    assert found[0] == found[1] == found[2]
