@@ -13,7 +13,7 @@ VALID_LABEL_MIN_LENGTH = 3
 # A decimal number after trimming: optional sign, digits with an optional
 # fraction, or a bare fraction. Exponents, thousands separators and words
 # such as NaN are not numbers here.
-DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = "^[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)$"
 
 
 def anchored(pattern: str) -> str:
@@ -34,8 +34,9 @@ def is_valid_label(c: Column, min_length: int = VALID_LABEL_MIN_LENGTH) -> Colum
     Never null: a null input gives False, so the result can drive a filter
     and its negation alike.
     """
-    ok = c.isNotNull() & (F.length(c) >= min_length) & c.rlike(anchored(VALID_LABEL_PATTERN))
-    return F.coalesce(ok, F.lit(False))
+    # One test, length included: a filter works out the text anew for each use.
+    pattern = anchored(VALID_LABEL_PATTERN).replace("*", f"{{{max(min_length - 1, 0)},}}+")
+    return F.coalesce(c.rlike(pattern), F.lit(False))
 
 
 def is_decimal(c: Column) -> Column:

@@ -4,8 +4,8 @@ Spark can split a CSV file among tasks only if no field holds a line break. Here
 tasks read plain lines from any split, and whether a line starts inside quotes
 follows from the lines before it: a first pass finds, for each file split, in which
 state it would end after either start, one row per split. These rows, taken in file
-order, give every split its true start. Only the lines of records that span several
-lines are then gathered; all others stay where they were read.
+order, give every split its true start. Only the parts of records that lie in several
+splits are then gathered, from these splits; all others stay where they were read.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_SCHEMA = "file string, block long, after_outside boolean, after_inside boolean, n_outside long, n_inside long"
-LINE_SCHEMA = "position long, split int, line long, whole boolean, text string"
+RECORD_SCHEMA = "position long, split int, whole boolean, text string"
 
 
 def ends_inside(line: str, inside: bool, separator: str = ",") -> bool:
@@ -47,12 +47,11 @@ def walk(lines: list[str], inside: bool) -> tuple[np.ndarray, np.ndarray, bool]:
     """For each line, whether it starts inside quotes and whether it starts a
     record; and the state after the last. Empty lines outside quotes are no records."""
     starts, at = np.empty(len(lines), bool), 0
-    for i, line in enumerate(lines):
-        if '"' in line:
-            starts[at:i + 1], at = inside, i + 1
-            inside = ends_inside(line, inside)
+    for i in [i for i, line in enumerate(lines) if '"' in line]:
+        starts[at:i + 1], at = inside, i + 1
+        inside = ends_inside(lines[i], inside)
     starts[at:] = inside
-    filled = np.fromiter((line not in ("", "\r") for line in lines), bool, len(lines))
+    filled = np.array([line not in ("", "\r") for line in lines], bool)
     return starts, ~starts & filled, inside
 
 
@@ -69,18 +68,43 @@ def _split_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                        columns=["file", "block", "after_outside", "after_inside", "n_outside", "n_inside"])
 
 
-def _numbered_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    states: dict[int, tuple[bool, int, int]] = {}
+def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The records of every split with their positions, without headers. One that goes
+    on in another split is not ``whole``; the part of it in this split is given."""
+    split, inside, count, header = None, False, 0, None
+    part: list[str] = []  # lines of the last record so far
+    begun = True  # whether that record starts in this split
+
+    def found(rows: list[tuple[int, bool, str]]) -> pd.DataFrame:
+        if rows and rows[0][0] == header:
+            rows = rows[1:]
+        positions, whole, texts = zip(*rows) if rows else ((), (), ())
+        return pd.DataFrame({"position": np.array(positions, np.int64), "split": split, "whole": np.array(whole, bool),
+                             "text": np.array(texts, object)})
+
     for batch in batches:
-        for split, rows in batch.groupby("split", sort=False):
-            inside, before, line = states.pop(split, (bool(rows["inside"].iloc[0]), int(rows["before"].iloc[0]), 0))
+        for number, rows in batch.groupby("split", sort=False):
+            if number != split:
+                if part:
+                    yield found([(count - 1, begun and not inside, "\n".join(part))])
+                first = rows.iloc[0]
+                split, inside, count, part = number, bool(first["inside"]), int(first["before"]), []
+                begun, header = not inside, count if first["header"] else None
             lines = rows["text"].to_list()
-            starts, records, after = walk(lines, inside)
-            position = before + np.cumsum(records)
-            states[split] = after, int(position[-1]), line + len(lines)
-            found = pd.DataFrame({"position": position - 1, "split": split, "line": np.arange(line, line + len(lines)),
-                                  "whole": ~starts & ~np.r_[starts[1:], after], "text": lines})
-            yield found[starts | records]
+            starts, records, inside = walk(lines, inside)
+            done = []
+            for line, within, record in zip(lines, starts.tolist(), records.tolist()):
+                if record:
+                    if part:
+                        done.append((count - 1, begun, part[0] if len(part) == 1 else "\n".join(part)))
+                        begun = True
+                    part = [line]
+                    count += 1
+                elif within:
+                    part.append(line)
+            yield found(done)
+    if part:
+        yield found([(count - 1, begun and not inside, "\n".join(part))])
 
 
 def read_records(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
@@ -102,18 +126,22 @@ def read_records(spark: SparkSession, path: str, header: bool = True) -> DataFra
         first = row.file != file
         file, inside = row.file, inside and not first
         before -= first and header
-        splits.append((row.file, row.block, number, inside, before, first and header))
+        after = row.after_inside if inside else row.after_outside
+        splits.append((row.file, row.block, number, inside, before, first and header, inside or after))
         before += row.n_inside if inside else row.n_outside
-        inside = row.after_inside if inside else row.after_outside
-    splits = spark.createDataFrame(splits, "file string, block long, split int, inside boolean, before long, header boolean")
-
-    # A broadcast join leaves the lines of a split in their order.
-    found = lines.join(F.broadcast(splits), ["file", "block"])
-    found = found.select("split", "inside", "before", "text").mapInPandas(_numbered_lines, LINE_SCHEMA)
-    if header:
-        headers = splits.filter("header").select(F.col("split"), F.col("before").alias("position"))
-        found = found.join(F.broadcast(headers), ["split", "position"], "left_anti")
-    parts = F.array_sort(F.collect_list(F.struct("split", "line", "text")))
-    broken = found.filter("not whole").groupBy("position").agg(F.array_join(F.transform(parts, lambda p: p["text"]), "\n").alias("text"))
-    records = found.filter("whole").select("position", "text").unionByName(broken)
-    return records.select("position", F.regexp_replace("text", "\r\\z", "").alias("record"))
+        inside = after
+    schema = "file string, block long, split int, inside boolean, before long, header boolean, crossed boolean"
+
+    def records_of(chosen: list[tuple]) -> DataFrame:
+        # A broadcast join leaves the lines of a split in their order.
+        found = lines.join(F.broadcast(spark.createDataFrame(chosen, schema)), ["file", "block"])
+        return found.select("split", "inside", "before", "header", "text").mapInPandas(_split_records, RECORD_SCHEMA)
+
+    records = records_of(splits).filter("whole").select("position", "text")
+    crossed = [split for split in splits if split[-1]]
+    if crossed:
+        parts = F.array_sort(F.collect_list(F.struct("split", "text")))
+        records = records.unionByName(records_of(crossed).filter("not whole").groupBy("position").agg(
+            F.array_join(F.transform(parts, lambda p: p["text"]), "\n").alias("text")))
+    record = F.when(F.endswith("text", F.lit("\r")), F.expr("left(text, length(text) - 1)")).otherwise(F.col("text"))
+    return records.select("position", record.alias("record"))

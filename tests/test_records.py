@@ -10,7 +10,7 @@ from mashtun import jobs
 from mashtun.plans import cleaning
 from mashtun.schema import RAW_SCHEMA, RAW_TEXT_COLUMNS
 from mashtun.sources.csv import read_raw_csv, read_recipes_csv
-from mashtun.sources.records import ends_inside
+from mashtun.sources.records import ends_inside, read_records
 
 # Made up for the test: names with everything that can confuse a reader.
 NAMES = ["Pale Ale", 'Bob "X" Ale', "a,b", "two\nlines", '"', '""', '",\n"', "\n\n\n", "tab\t", " blanks ", "é\r\nü", "\\", '5" pipe', "N/A", "#1"]
@@ -81,3 +81,10 @@ def test_empty_files(spark, scratch_dir):
         file.write(",".join(RAW_TEXT_COLUMNS) + "\n")
     assert read_raw_csv(spark, f"{scratch_dir}/none.csv").count() == 0
     assert read_recipes_csv(spark, f"{scratch_dir}/none.csv", header=False).count() == 1
+
+
+def test_lines_are_worked_through_once_if_no_record_crosses_a_split(spark, scratch_dir):
+    write_files(f"{scratch_dir}/in", [[name] * len(RAW_TEXT_COLUMNS) for name in NAMES])
+    records = read_records(spark, f"{scratch_dir}/in")
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+    assert sorted(r.position for r in records.collect()) == list(range(len(NAMES)))
