@@ -52,7 +52,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, with the digest of the text they decode to."""
     tokenizer = bpe.ByteTokenizer.from_file(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer)
+    # Settled in between: a task then holds one Python worker with a tokenizer, not two.
+    encoded = settled(bpe.encode_documents(docs, tokenizer))
+    decoded = bpe.decode_documents(encoded, tokenizer)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids",
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -47,3 +47,8 @@ def test_run_gives_token_ids(spark, data_dir):
     rows = corpus_pipeline.run(spark, data_dir).collect()
     assert rows and all(len(r.ids) == 4 * r.n_tokens for r in rows)
     assert Path(data_dir, "documents.parquet").exists()
+
+
+def test_a_task_has_one_python_worker_with_a_tokenizer(spark, data_dir):
+    encoded = corpus_pipeline.encode_texts(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
+    assert encoded._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
